@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.config import TOP_CONTRIBUTORS
+from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
 from gridpulse.functions.time import day_number, whole_hours_between
 from gridpulse.operators import advice, stress
 from gridpulse.operators import forecast as fc
@@ -55,7 +56,7 @@ def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, las
     day_loads = (
         hourly.filter((F.col("day") >= first_day) & (F.col("day") <= last_day))
         .groupBy("zone_id", "day", "hour")
-        .agg(F.sum("load_kw").alias("load_kw"))
+        .agg(exact_sum("load_kw").alias("load_kw"))
     )
     obs_events = stress.observed_stress(day_loads, cap)
     zone_days = zones.select("zone_id").distinct().select(
@@ -97,8 +98,8 @@ def assess(
     )
     loads = (
         rows.groupBy("zone_id", "day", "household_id", "archetype")
-        .agg(F.avg("load_kw").alias("mean_load_kw"))
-        .withColumn("avg_load_kw", F.round("mean_load_kw", 3))
+        .agg(exact_avg("load_kw").alias("mean_load_kw"))
+        .withColumn("avg_load_kw", round_half_away("mean_load_kw", 3))
     )
     top = rank_contributors(loads, k, keys=("zone_id", "day"))
 

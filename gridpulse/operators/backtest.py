@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.functions.numeric import round_half_away
+
 from gridpulse.config import (
     BACKTEST_CURRENT_DAY,
     BACKTEST_MIN_ACTUAL_KW,
@@ -77,8 +79,8 @@ def backtest_daily(errors: DataFrame) -> DataFrame:
     """Per zone and origin: ``hours, mape, rmse``."""
     return errors.groupBy("zone_id", "origin_day").agg(
         F.count("*").alias("hours"),
-        F.round(F.avg("ape"), 2).alias("mape"),
-        F.round(F.sqrt(F.avg("se")), 3).alias("rmse"),
+        round_half_away(F.avg("ape"), 2).alias("mape"),
+        round_half_away(F.sqrt(F.avg("se")), 3).alias("rmse"),
     )
 
 
@@ -93,8 +95,8 @@ def backtest_overall(zones: DataFrame, errors: DataFrame) -> DataFrame:
     )
     pooled = errors.groupBy("zone_id").agg(
         F.count("*").alias("hours"),
-        F.round(F.avg("ape"), 2).alias("mape"),
-        F.round(F.sqrt(F.avg("se")), 3).alias("rmse"),
+        round_half_away(F.avg("ape"), 2).alias("mape"),
+        round_half_away(F.sqrt(F.avg("se")), 3).alias("rmse"),
     )
     return (
         zones.select("zone_id")
@@ -116,3 +118,46 @@ def backtest_overall(zones: DataFrame, errors: DataFrame) -> DataFrame:
             .alias("note"),
         )
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB): needs the forecast CTEs over origins
+# first..last+1; ``errors`` keeps origins up to {last}.
+
+ERRORS_CTE_SQL = """errors AS (
+    SELECT f.zone_id, f.origin_day, f.ds, h.y AS actual, f.yhat,
+           abs(h.y - f.yhat) / h.y * 100 AS ape, power(h.y - f.yhat, 2) AS se
+    FROM forecast f JOIN hist h ON h.zone_id = f.zone_id AND h.origin_day = f.origin_day + 1 AND h.ds = f.ds
+    WHERE h.y > 0.01 AND f.origin_day <= {last}
+),
+reg_errors AS (SELECT * FROM errors WHERE zone_id IN (SELECT zone_id FROM grid_zones)),
+daily AS (
+    SELECT zone_id, origin_day, count(*) AS hours, CAST(round(CAST(avg(ape) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS mape, CAST(round(CAST(sqrt(avg(se)) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS rmse
+    FROM reg_errors GROUP BY 1, 2
+)"""
+
+FORECAST_ERRORS_SELECT = "SELECT zone_id, origin_day, ds, actual, yhat, ape, se FROM errors"
+
+BACKTEST_DAILY_SELECT = "SELECT zone_id, origin_day, hours, mape, rmse FROM daily"
+
+BACKTEST_FOLDS_SELECT = """
+SELECT z.zone_id, CAST(o.origin_day AS INTEGER) AS origin_day, coalesce(g.points, 0) AS history_points,
+       coalesce(g.points, 0) >= 24 AS forecast_ok, g.last_hour
+FROM (SELECT DISTINCT zone_id FROM grid_zones) z CROSS JOIN range({first}, {last} + 1) o(origin_day)
+LEFT JOIN gate g ON g.zone_id = z.zone_id AND g.origin_day = o.origin_day"""
+
+BACKTEST_OVERALL_SELECT = """
+SELECT z.zone_id, CAST(coalesce(d.days, 0) AS INTEGER) AS days, coalesce(p.hours, 0) AS hours, p.mape, p.rmse,
+       coalesce(d.daily, []) AS daily,
+       CASE WHEN d.days IS NULL THEN 'No backtest fold had enough history or actual load to compare.'
+            ELSE format('Pooled over {} hours in {} folds.', p.hours, d.days) END AS note
+FROM (SELECT DISTINCT zone_id FROM grid_zones) z
+LEFT JOIN (
+    SELECT zone_id, count(*) AS days,
+           list(struct_pack(origin_day := origin_day, hours := hours, mape := mape, rmse := rmse) ORDER BY origin_day) AS daily
+    FROM daily GROUP BY zone_id
+) d USING (zone_id)
+LEFT JOIN (
+    SELECT zone_id, count(*) AS hours, CAST(round(CAST(avg(ape) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS mape, CAST(round(CAST(sqrt(avg(se)) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS rmse
+    FROM reg_errors GROUP BY zone_id
+) p USING (zone_id)"""

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import FORECAST, METHOD_FULL, METHOD_LOW_DATA, ForecastSettings
+from gridpulse.functions.numeric import exact_sum
 from gridpulse.functions.time import add_hours, is_weekend
 
 KEYS = ["zone_id", "origin_day"]
@@ -50,7 +51,7 @@ def origin_history(hourly_days: DataFrame, first_origin: int, last_origin: int)
     )
     return (
         rows.groupBy("zone_id", "origin_day", F.col("hour").alias("ds"))
-        .agg(F.sum("load_kw").alias("y"))
+        .agg(exact_sum("load_kw").alias("y"))
         .filter(F.col("y").isNotNull())
     )
 
@@ -242,3 +243,95 @@ def forecast_bands(forecast_rows: DataFrame) -> DataFrame:
         F.col("yhat_lower").alias("lower"),
         F.col("yhat_upper").alias("upper"),
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB).  The template covers origins
+# {first_origin}..{last_origin} and a horizon of {periods} steps; the
+# series anchor CTE comes first.
+
+FORECAST_CTES_SQL = """hist AS (
+    SELECT zone_id, o.origin_day, date_trunc('hour', ts) AS ds, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS y
+    FROM anchored JOIN range({first_origin}, {last_origin} + 1) o(origin_day) ON anchored.day <= o.origin_day
+    GROUP BY 1, 2, 3 HAVING (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) IS NOT NULL
+),
+gate AS (
+    SELECT zone_id, CAST(origin_day AS INTEGER) AS origin_day, count(*) AS points, max(ds) AS last_hour,
+           CASE WHEN count(*) < 24 THEN NULL WHEN count(*) < 72 THEN 'seasonal_trend_low_data'
+                ELSE 'seasonal_trend' END AS method
+    FROM hist GROUP BY 1, 2
+),
+cells AS (
+    SELECT zone_id, CAST(origin_day AS INTEGER) AS origin_day, CAST(hour(ds) AS INTEGER) AS hour,
+           isodow(ds) >= 6 AS is_weekend, count(*) AS samples, avg(y) AS mean,
+           CASE WHEN count(*) = 1 THEN avg(y) * 0.15 ELSE stddev_samp(y) END AS std
+    FROM hist GROUP BY 1, 2, 3, 4
+),
+overall AS (SELECT zone_id, origin_day, avg(mean) AS o_mean, avg(std) AS o_std FROM cells GROUP BY 1, 2),
+lookup AS (
+    SELECT g.zone_id, g.origin_day, CAST(h.hour AS INTEGER) AS hour, w.is_weekend,
+           coalesce(c1.mean, c2.mean, o.o_mean) AS mean,
+           CASE WHEN c1.samples IS NOT NULL THEN c1.std WHEN c2.samples IS NOT NULL THEN c2.std ELSE o.o_std END AS std,
+           CASE WHEN c1.samples IS NOT NULL THEN 'cell' WHEN c2.samples IS NOT NULL THEN 'other_day_type'
+                ELSE 'overall' END AS source
+    FROM gate g CROSS JOIN range(24) h(hour) CROSS JOIN (VALUES (false), (true)) w(is_weekend)
+    JOIN overall o ON o.zone_id = g.zone_id AND o.origin_day = g.origin_day
+    LEFT JOIN cells c1 ON c1.zone_id = g.zone_id AND c1.origin_day = g.origin_day AND c1.hour = h.hour
+                      AND c1.is_weekend = w.is_weekend
+    LEFT JOIN cells c2 ON c2.zone_id = g.zone_id AND c2.origin_day = g.origin_day AND c2.hour = h.hour
+                      AND c2.is_weekend = NOT w.is_weekend
+),
+tail AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id, origin_day ORDER BY ds DESC) AS pos FROM hist
+),
+ratios AS (
+    SELECT t.zone_id, CAST(t.origin_day AS INTEGER) AS origin_day, t.ds, t.y, c.mean AS expected, t.y / c.mean AS ratio
+    FROM tail t JOIN cells c ON c.zone_id = t.zone_id AND c.origin_day = t.origin_day
+        AND c.hour = hour(t.ds) AND c.is_weekend = (isodow(t.ds) >= 6)
+    WHERE t.pos <= 24 AND c.mean <> 0
+),
+mult AS (
+    SELECT g.zone_id, g.origin_day, count(r.ratio) AS ratios, median(r.ratio) AS median_ratio,
+           least(greatest(coalesce(median(r.ratio), 1.0), 0.4), 3.0) AS a,
+           CASE WHEN count(r.ratio) >= 2 THEN stddev_samp(r.ratio) ELSE 0.1 END AS v
+    FROM gate g LEFT JOIN ratios r ON r.zone_id = g.zone_id AND r.origin_day = g.origin_day
+    WHERE g.points >= 24 GROUP BY 1, 2
+),
+horizon AS (
+    SELECT g.zone_id, g.origin_day, CAST(s.step AS INTEGER) AS step,
+           g.last_hour + (s.step + 1) * INTERVAL 1 HOUR AS ds, g.method
+    FROM gate g CROSS JOIN range({periods}) s(step) WHERE g.points >= 24
+),
+fc AS (
+    SELECT h.zone_id, h.origin_day, h.step, h.ds, h.method, l.std AS sigma, m.v,
+           greatest(0, l.mean * (1 + (m.a - 1) * power(0.5, h.step / 6.0))) AS yhat,
+           l.std * (1 + m.v) * (1 + h.step / {periods}.0) AS spread
+    FROM horizon h JOIN mult m ON m.zone_id = h.zone_id AND m.origin_day = h.origin_day
+    JOIN lookup l ON l.zone_id = h.zone_id AND l.origin_day = h.origin_day
+        AND l.hour = hour(h.ds) AND l.is_weekend = (isodow(h.ds) >= 6)
+),
+forecast AS (
+    SELECT zone_id, origin_day, step, ds, yhat, greatest(0, yhat - 1.28 * spread) AS yhat_lower,
+           yhat + 1.28 * spread AS yhat_upper, method, spread
+    FROM fc
+)"""
+
+HISTORY_GATE_SELECT = "SELECT zone_id, origin_day, points, last_hour, method FROM gate"
+SEASONAL_PROFILE_SELECT = "SELECT zone_id, origin_day, hour, is_weekend, samples, mean, std FROM cells"
+PROFILE_LOOKUP_SELECT = "SELECT zone_id, origin_day, hour, is_weekend, mean, std, source FROM lookup"
+ANOMALY_RATIOS_SELECT = "SELECT zone_id, origin_day, ds, y, expected, ratio FROM ratios"
+ANOMALY_MULTIPLIER_SELECT = "SELECT zone_id, origin_day, ratios, median_ratio, a, v FROM mult"
+FORECAST_HORIZON_SELECT = "SELECT zone_id, origin_day, step, ds FROM horizon"
+FORECAST_SELECT = "SELECT zone_id, origin_day, step, ds, yhat, yhat_lower, yhat_upper, method FROM forecast"
+FORECAST_BANDS_SELECT = (
+    "SELECT zone_id, origin_day, step, spread, yhat_lower AS lower, yhat_upper AS upper FROM forecast"
+)
+
+
+def reference_sql(select: str, first_origin: int, last_origin: int, periods: int = 24, extra_ctes: str = "") -> str:
+    """Assemble a reference statement: anchors, forecast CTEs, optional
+    extra CTEs, then ``select``."""
+    from gridpulse.operators.series import ANCHORED_READINGS_CTE
+
+    ctes = FORECAST_CTES_SQL.format(first_origin=first_origin, last_origin=last_origin, periods=periods)
+    return "WITH " + ANCHORED_READINGS_CTE + ",\n" + ctes + (",\n" + extra_ctes if extra_ctes else "") + "\n" + select

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import STRESS_THRESHOLD
+from gridpulse.functions.numeric import exact_sum
 from gridpulse.functions.ranking import global_position
 from gridpulse.functions.time import hour_start
 
@@ -119,7 +120,7 @@ def completeness_check(readings: DataFrame, days: int = 28) -> DataFrame:
 
 def daily_peaks(readings: DataFrame) -> DataFrame:
     """Highest zone total per UTC date; totals are per exact reading time."""
-    totals = readings.filter(F.col("load_kw").isNotNull()).groupBy("zone_id", "ts").agg(F.sum("load_kw").alias("total"))
+    totals = readings.filter(F.col("load_kw").isNotNull()).groupBy("zone_id", "ts").agg(exact_sum("load_kw").alias("total"))
     return totals.groupBy("zone_id", F.to_date("ts").alias("date")).agg(F.max("total").alias("peak_kw"))
 
 
@@ -165,7 +166,7 @@ def event_window_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
         .select("zone_id", hour_start("ts").alias("hour"), "load_kw")
         .join(wanted, ["zone_id", "hour"], "left_semi")
         .groupBy("zone_id", "hour")
-        .agg(F.sum("load_kw").alias("load"))
+        .agg(exact_sum("load_kw").alias("load"))
     )
     joined = hours.join(loads, ["zone_id", "hour"], "left").withColumn("load", F.coalesce(F.col("load"), F.lit(0.0)))
     best = joined.groupBy("event_id", "zone_id", "capacity_kw").agg(

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
 from gridpulse.functions.time import day_number, hour_start, whole_hours_between
 
 
@@ -61,7 +62,7 @@ def instant_totals(readings: DataFrame) -> DataFrame:
     ``load_kw`` sums the non-NULL loads and is NULL when all are NULL.  This
     is the partial aggregate that every hourly series starts from.
     """
-    return readings.groupBy("zone_id", "ts").agg(F.sum("load_kw").alias("load_kw"))
+    return readings.groupBy("zone_id", "ts").agg(exact_sum("load_kw").alias("load_kw"))
 
 
 def hourly_by_day(readings: DataFrame) -> DataFrame:
@@ -75,12 +76,12 @@ def hourly_by_day(readings: DataFrame) -> DataFrame:
     return (
         with_day(instant_totals(readings), anchors)
         .groupBy("zone_id", "day", hour_start("ts").alias("hour"))
-        .agg(F.sum("load_kw").alias("load_kw"))
+        .agg(exact_sum("load_kw").alias("load_kw"))
     )
 
 
 def _sum_over_days(hourly_days: DataFrame) -> DataFrame:
-    return hourly_days.groupBy("zone_id", "hour").agg(F.sum("load_kw").alias("load_kw"))
+    return hourly_days.groupBy("zone_id", "hour").agg(exact_sum("load_kw").alias("load_kw"))
 
 
 def load_through_day(readings: DataFrame, day: int) -> DataFrame:
@@ -109,7 +110,7 @@ def hourly_load(readings: DataFrame, as_of, days_back: int = 30) -> DataFrame:
     return (
         instant_totals(recent)
         .groupBy("zone_id", hour_start("ts").alias("hour"))
-        .agg(F.sum("load_kw").alias("load_kw"))
+        .agg(exact_sum("load_kw").alias("load_kw"))
     )
 
 
@@ -124,7 +125,7 @@ def chart_series(hourly: DataFrame) -> DataFrame:
         "zone_id",
         "hour",
         F.date_format("hour", "MM-dd HH:mm").alias("label"),
-        F.round("load_kw", 2).alias("load_kw"),
+        round_half_away("load_kw", 2).alias("load_kw"),
     )
 
 
@@ -156,8 +157,8 @@ def household_day_load(readings: DataFrame, day: int) -> DataFrame:
     ).filter(F.col("day") == day)
     return (
         rows.groupBy("zone_id", "household_id", "archetype")
-        .agg(F.avg("load_kw").alias("mean_load_kw"))
-        .withColumn("avg_load_kw", F.round("mean_load_kw", 3))
+        .agg(exact_avg("load_kw").alias("mean_load_kw"))
+        .withColumn("avg_load_kw", round_half_away("mean_load_kw", 3))
     )
 
 
@@ -220,7 +221,92 @@ def load_history(
             "zone_id",
             "hour",
             F.date_format("hour", "yyyy-MM-dd HH:mm").alias("label"),
-            F.round("load_kw", 2).alias("actual"),
+            round_half_away("load_kw", 2).alias("actual"),
             "predicted",
         )
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name, session time zone UTC).
+# The tests compare each job with these statements.
+
+# Readings with their zone anchor, whole elapsed hours and zone day.
+ANCHORED_READINGS_CTE = """anchored AS (
+    SELECT r.*, a.anchor,
+           date_sub('hour', a.anchor, r.ts) AS hours_elapsed,
+           CAST(date_sub('hour', a.anchor, r.ts) // 24 + 1 AS INTEGER) AS day
+    FROM meter_readings r
+    JOIN (SELECT zone_id, min(ts) AS anchor FROM meter_readings GROUP BY zone_id) a USING (zone_id)
+)"""
+
+DAY_INDEX_SQL = "WITH " + ANCHORED_READINGS_CTE + """
+SELECT seq, zone_id, ts, anchor, hours_elapsed, day FROM anchored"""
+
+HOURLY_LOAD_SQL = """
+SELECT zone_id, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load_kw
+FROM meter_readings
+WHERE ts >= (SELECT max(ts) FROM meter_readings) - INTERVAL {days_back} DAY
+GROUP BY 1, 2"""
+
+LOAD_THROUGH_DAY_SQL = "WITH " + ANCHORED_READINGS_CTE + """
+SELECT zone_id, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load_kw
+FROM anchored WHERE day <= {day} GROUP BY 1, 2"""
+
+LOAD_FOR_DAY_SQL = "WITH " + ANCHORED_READINGS_CTE + """
+SELECT zone_id, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load_kw
+FROM anchored WHERE day = {day} GROUP BY 1, 2"""
+
+HOUSEHOLD_DAY_LOAD_SQL = "WITH " + ANCHORED_READINGS_CTE + """
+SELECT zone_id, household_id, archetype, CAST(round(CAST((sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 / count(load_kw)) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS avg_load_kw
+FROM anchored WHERE day = {day} GROUP BY 1, 2, 3"""
+
+TOP_CONTRIBUTORS_SQL = "WITH " + ANCHORED_READINGS_CTE + """,
+loads AS (
+    SELECT zone_id, household_id, archetype, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 / count(load_kw)) AS mean_load
+    FROM anchored WHERE day = {day} GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id
+        ORDER BY mean_load DESC, household_id ASC, archetype ASC NULLS LAST) AS rank
+    FROM loads WHERE mean_load IS NOT NULL
+)
+SELECT zone_id, CAST(rank AS INTEGER) AS rank, household_id, archetype, CAST(round(CAST(mean_load AS DECIMAL(38, 9)), 3) AS DOUBLE) AS avg_load_kw
+FROM ranked WHERE rank <= {k}"""
+
+SERIES_TAIL_SQL = "WITH " + ANCHORED_READINGS_CTE + """,
+series AS (
+    SELECT zone_id, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load_kw
+    FROM anchored WHERE day <= {day} GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY hour DESC) AS pos
+    FROM series WHERE load_kw IS NOT NULL
+)
+SELECT zone_id, hour, load_kw, CAST(pos AS INTEGER) AS pos FROM ranked WHERE pos <= {n}"""
+
+ZONE_IDS_SQL = "SELECT DISTINCT zone_id FROM meter_readings"
+
+CHART_SERIES_SQL = """
+SELECT zone_id, date_trunc('hour', ts) AS hour, strftime(date_trunc('hour', ts), '%m-%d %H:%M') AS label,
+       CAST(round(CAST((sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS load_kw
+FROM meter_readings
+WHERE ts >= (SELECT max(ts) FROM meter_readings) - INTERVAL {days_back} DAY
+GROUP BY 1, 2, 3"""
+
+LOAD_HISTORY_SQL = "WITH " + ANCHORED_READINGS_CTE + """,
+series AS (
+    SELECT zone_id, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load_kw
+    FROM anchored WHERE day <= {day} AND zone_id IN (SELECT zone_id FROM grid_zones) GROUP BY 1, 2
+),
+tail AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY hour DESC) AS pos
+    FROM series WHERE load_kw IS NOT NULL
+),
+pred AS (
+    SELECT zone_id, date_trunc('minute', forecast_for) AS minute, max(predicted_load_kw) AS predicted
+    FROM zone_forecasts GROUP BY 1, 2
+)
+SELECT t.zone_id, t.hour, strftime(t.hour, '%Y-%m-%d %H:%M') AS label, CAST(round(CAST(t.load_kw AS DECIMAL(38, 9)), 2) AS DOUBLE) AS actual, p.predicted
+FROM tail t LEFT JOIN pred p ON p.zone_id = t.zone_id AND p.minute = date_trunc('minute', t.hour)
+WHERE t.pos <= {days} * 24"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.functions.numeric import round_half_away
+
 from gridpulse.config import STRESS_THRESHOLD
 
 STRESS_COLUMNS = [
@@ -63,7 +65,7 @@ def detect_stress(
         "hours_stressed",
         "predicted_peak_kw",
         "capacity_kw",
-        F.round(
+        round_half_away(
             (F.col("predicted_peak_kw") - F.col("capacity_kw")) / F.col("capacity_kw") * F.lit(100.0), 1
         ).alias("overage_pct"),
         F.when(F.col("predicted_peak_kw") > F.col("capacity_kw"), F.lit("critical"))
@@ -144,3 +146,91 @@ def active_event_suppression(zones: DataFrame, events: DataFrame, as_of) -> Data
             "last_window_end",
         )
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB).  STRESS_CTE_SQL expects a CTE
+# ``loads(zone_id, k, hour, load)`` and yields ``stress`` keyed by zone and k.
+
+STRESS_CTE_SQL = """stress AS (
+    SELECT l.zone_id, l.k, min(l.hour) AS window_start, max(l.hour) AS window_end,
+           CAST(count(*) AS INTEGER) AS hours_stressed, max(l.load) AS predicted_peak_kw, z.capacity_kw,
+           CAST(round(CAST((max(l.load) - z.capacity_kw) / z.capacity_kw * 100 AS DECIMAL(38, 9)), 1) AS DOUBLE) AS overage_pct,
+           CASE WHEN max(l.load) > z.capacity_kw THEN 'critical' ELSE 'moderate' END AS severity
+    FROM loads l JOIN grid_zones z ON z.zone_id = l.zone_id
+    WHERE l.load IS NOT NULL AND l.load > z.capacity_kw * CAST(0.85 AS DOUBLE)
+    GROUP BY l.zone_id, l.k, z.capacity_kw
+)"""
+
+FORECAST_LOADS_CTE_SQL = """loads AS (SELECT zone_id, origin_day AS k, ds AS hour, yhat AS load FROM forecast)"""
+
+FORECAST_STRESS_SELECT = """
+SELECT zone_id, CAST(k AS INTEGER) AS origin_day, window_start, window_end, hours_stressed, predicted_peak_kw,
+       capacity_kw, overage_pct, severity, 'point_forecast' AS confidence
+FROM stress"""
+
+OBSERVED_STRESS_SQL = """
+WITH {anchored},
+loads AS (
+    SELECT zone_id, CAST(day AS INTEGER) AS k, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load
+    FROM anchored WHERE day = {day} GROUP BY 1, 2, 3
+),
+{stress}
+SELECT zone_id, k AS day, window_start, window_end, hours_stressed, predicted_peak_kw, capacity_kw,
+       overage_pct, severity, 'observed' AS confidence
+FROM stress"""
+
+NEXT_DAY_OUTLOOK_SELECT = """
+SELECT z.zone_id, z.zone_name, z.capacity_kw, coalesce(g.method IS NOT NULL, false) AS forecast_ok,
+       s.window_start IS NOT NULL AS stress_detected, s.severity, s.window_start, s.window_end,
+       s.hours_stressed, s.predicted_peak_kw, s.overage_pct
+FROM grid_zones z LEFT JOIN gate g ON g.zone_id = z.zone_id
+LEFT JOIN stress s ON s.zone_id = z.zone_id"""
+
+ACTIVE_EVENT_SUPPRESSION_SQL = """
+WITH active AS (
+    SELECT zone_id, count(*) AS n, max(window_end) AS last_end FROM stress_events
+    WHERE window_end > (SELECT max(ts) FROM meter_readings) GROUP BY zone_id
+)
+SELECT z.zone_id, a.n IS NOT NULL AS suppressed, coalesce(a.n, 0) AS active_events, a.last_end AS last_window_end
+FROM (SELECT DISTINCT zone_id FROM grid_zones) z LEFT JOIN active a USING (zone_id)"""
+
+# Forecast stress keyed by target day, observed stress per day, and the
+# choice between them; needs the forecast CTEs for origins first-1..last-1.
+STRESS_WITH_FALLBACK_CTES_SQL = """fc_loads AS (SELECT zone_id, origin_day + 1 AS k, ds AS hour, yhat AS load FROM forecast),
+obs_loads AS (
+    SELECT zone_id, day AS k, date_trunc('hour', ts) AS hour, (sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0) AS load
+    FROM anchored WHERE day BETWEEN {first_day} AND {last_day} GROUP BY 1, 2, 3
+),
+fc_stress AS ({fc_stress}),
+obs_stress AS ({obs_stress}),
+zone_days AS (
+    SELECT z.zone_id, CAST(d.day AS INTEGER) AS day
+    FROM (SELECT DISTINCT zone_id FROM grid_zones) z CROSS JOIN range({first_day}, {last_day} + 1) d(day)
+),
+outcomes AS (
+    SELECT zd.zone_id, zd.day,
+           CASE WHEN f.zone_id IS NOT NULL THEN 'forecast' WHEN o.zone_id IS NOT NULL THEN 'observed' ELSE 'calm' END AS outcome,
+           coalesce(f.severity, o.severity) AS severity,
+           CASE WHEN f.zone_id IS NOT NULL THEN 'point_forecast' WHEN o.zone_id IS NOT NULL THEN 'observed' END AS confidence,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.window_start ELSE o.window_start END AS window_start,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.window_end ELSE o.window_end END AS window_end,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.hours_stressed ELSE o.hours_stressed END AS hours_stressed,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.predicted_peak_kw ELSE o.predicted_peak_kw END AS predicted_peak_kw,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.capacity_kw ELSE o.capacity_kw END AS capacity_kw,
+           CASE WHEN f.zone_id IS NOT NULL THEN f.overage_pct ELSE o.overage_pct END AS overage_pct
+    FROM zone_days zd
+    LEFT JOIN fc_stress f ON f.zone_id = zd.zone_id AND f.k = zd.day
+    LEFT JOIN obs_stress o ON o.zone_id = zd.zone_id AND o.k = zd.day
+)"""
+
+STRESS_WITH_FALLBACK_SELECT = """
+SELECT zone_id, day, outcome, severity, confidence, window_start, window_end, hours_stressed,
+       predicted_peak_kw, capacity_kw, overage_pct
+FROM outcomes"""
+
+
+def stress_body(loads_cte: str) -> str:
+    """The stress aggregation over a named loads CTE (for nesting)."""
+    body = STRESS_CTE_SQL[len("stress AS ("):-1]
+    return body.replace("FROM loads l", f"FROM {loads_cte} l")

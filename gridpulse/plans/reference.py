@@ -1,0 +1,91 @@
+"""Reference SQL statements (DuckDB) for the jobs in :mod:`gridpulse.plans.jobs`.
+
+Each statement computes what the job of the same name returns, with the
+job's default parameters, over the warehouse tables registered as views
+under their names (session time zone UTC).  The statements live beside the
+operators they check; this module only fills in the parameters.
+"""
+
+from __future__ import annotations
+
+from gridpulse.operators import backtest as bt
+from gridpulse.operators import forecast as fc
+from gridpulse.operators import series as se
+from gridpulse.operators import stress as st
+from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN
+
+
+def _forecast_family(origin: int) -> dict[str, str]:
+    def one(select: str) -> str:
+        return fc.reference_sql(select, origin, origin)
+
+    return {
+        "history_gate": one(fc.HISTORY_GATE_SELECT),
+        "seasonal_profile": one(fc.SEASONAL_PROFILE_SELECT),
+        "profile_lookup": one(fc.PROFILE_LOOKUP_SELECT),
+        "anomaly_ratios": one(fc.ANOMALY_RATIOS_SELECT),
+        "anomaly_multiplier": one(fc.ANOMALY_MULTIPLIER_SELECT),
+        "forecast_horizon": one(fc.FORECAST_HORIZON_SELECT),
+        "forecast": one(fc.FORECAST_SELECT),
+        "forecast_bands": one(fc.FORECAST_BANDS_SELECT),
+        "forecast_stress": fc.reference_sql(
+            st.FORECAST_STRESS_SELECT, origin, origin,
+            extra_ctes=st.FORECAST_LOADS_CTE_SQL + ",\n" + st.STRESS_CTE_SQL,
+        ),
+        "forecast_errors": fc.reference_sql(
+            bt.FORECAST_ERRORS_SELECT, origin, origin + 1,
+            extra_ctes=bt.ERRORS_CTE_SQL.format(last=origin),
+        ),
+    }
+
+
+def _backtest_family(current_day: int = 30, test_days: int = 3) -> dict[str, str]:
+    first, last = bt.fold_origins(current_day, test_days)
+    extra = bt.ERRORS_CTE_SQL.format(last=last)
+    return {
+        "backtest_folds": fc.reference_sql(bt.BACKTEST_FOLDS_SELECT.format(first=first, last=last), first, last + 1),
+        "backtest_daily": fc.reference_sql(bt.BACKTEST_DAILY_SELECT, first, last + 1, extra_ctes=extra),
+        "backtest_overall": fc.reference_sql(bt.BACKTEST_OVERALL_SELECT, first, last + 1, extra_ctes=extra),
+    }
+
+
+def _stress_family(day: int, first_day: int = 2, last_day: int = DEFAULT_DAY) -> dict[str, str]:
+    fallback = st.STRESS_WITH_FALLBACK_CTES_SQL.format(
+        first_day=first_day,
+        last_day=last_day,
+        fc_stress=st.stress_body("fc_loads"),
+        obs_stress=st.stress_body("obs_loads"),
+    )
+    return {
+        "observed_stress": st.OBSERVED_STRESS_SQL.format(
+            anchored=se.ANCHORED_READINGS_CTE, day=day, stress=st.STRESS_CTE_SQL
+        ),
+        "next_day_outlook": fc.reference_sql(
+            st.NEXT_DAY_OUTLOOK_SELECT, day - 1, day - 1,
+            extra_ctes=st.FORECAST_LOADS_CTE_SQL + ",\n" + st.STRESS_CTE_SQL,
+        ),
+        "stress_with_fallback": fc.reference_sql(
+            st.STRESS_WITH_FALLBACK_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback
+        ),
+        "active_event_suppression": st.ACTIVE_EVENT_SUPPRESSION_SQL,
+    }
+
+
+def reference_statements() -> dict[str, str]:
+    """Query name -> DuckDB statement computing the job's default result."""
+    out = {
+        "day_index": se.DAY_INDEX_SQL,
+        "hourly_load": se.HOURLY_LOAD_SQL.format(days_back=30),
+        "load_through_day": se.LOAD_THROUGH_DAY_SQL.format(day=DEFAULT_DAY),
+        "load_for_day": se.LOAD_FOR_DAY_SQL.format(day=DEFAULT_DAY),
+        "household_day_load": se.HOUSEHOLD_DAY_LOAD_SQL.format(day=DEFAULT_DAY),
+        "top_contributors": se.TOP_CONTRIBUTORS_SQL.format(day=DEFAULT_DAY, k=8),
+        "series_tail": se.SERIES_TAIL_SQL.format(day=DEFAULT_DAY, n=24),
+        "zone_ids": se.ZONE_IDS_SQL,
+        "chart_series": se.CHART_SERIES_SQL.format(days_back=3),
+        "load_history": se.LOAD_HISTORY_SQL.format(day=DEFAULT_DAY, days=3),
+    }
+    out.update(_forecast_family(DEFAULT_ORIGIN))
+    out.update(_backtest_family())
+    out.update(_stress_family(DEFAULT_DAY))
+    return out

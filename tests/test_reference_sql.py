@@ -1,0 +1,17 @@
+"""Every job with a reference statement returns the same rows as DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from gridpulse.plans import jobs
+from gridpulse.plans.reference import reference_statements
+from tests.conftest import assert_same_rows
+
+STATEMENTS = reference_statements()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_reference(name, spark, sf_dir, duck):
+    df = getattr(jobs, name)(spark, sf_dir)
+    assert_same_rows(df, duck, STATEMENTS[name])
