@@ -65,3 +65,36 @@ def batch_admission(
 def admitted_uploads(admission: DataFrame, kind: str) -> DataFrame:
     """``upload_id`` of admitted files of one kind."""
     return admission.filter((F.col("kind") == kind) & F.col("admitted")).select("upload_id")
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB): ``adm`` holds one verdict row per uploaded file.
+
+# Characters trimmed from text fields: space, tab, LF, CR, FF, VT.
+WS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+ADMISSION_CTES_SQL = """row_counts AS (
+    SELECT upload_id, 'readings' AS kind, count(*) AS n FROM reading_uploads GROUP BY 1
+    UNION ALL SELECT upload_id, 'zones', count(*) FROM zone_uploads GROUP BY 1
+    UNION ALL SELECT upload_id, 'households', count(*) FROM household_uploads GROUP BY 1
+),
+headers AS (
+    SELECT f.*, coalesce(c.n, 0) AS data_rows,
+           list_transform(string_split(f.header, ','), lambda x: lower(trim(x, __WS__))) AS names,
+           CASE f.kind WHEN 'readings' THEN ['household_id', 'zone_id', 'archetype', 'timestamp', 'load_kw']
+                       WHEN 'zones' THEN ['zone_id', 'zone_name', 'capacity_kw']
+                       WHEN 'households' THEN ['household_id', 'zone_id', 'name', 'email', 'archetype'] END AS req
+    FROM upload_files f LEFT JOIN row_counts c ON c.upload_id = f.upload_id AND c.kind = f.kind
+),
+adm AS (
+    SELECT upload_id, kind, data_rows, received_at,
+           CASE WHEN size_bytes = 0 OR header IS NULL THEN 'empty_file'
+                WHEN size_bytes > 26214400 THEN 'too_large'
+                WHEN NOT list_has_all(names, req) THEN 'missing_columns'
+                WHEN data_rows = 0 THEN 'header_only'
+                WHEN data_rows > 500000 THEN 'too_many_rows' END AS reason
+    FROM headers
+)""".replace("__WS__", WS_SQL)
+
+BATCH_ADMISSION_SQL = "WITH " + ADMISSION_CTES_SQL + """
+SELECT upload_id, kind, data_rows, reason IS NULL AS admitted, reason FROM adm"""

@@ -109,3 +109,47 @@ def dispatch_states(routed: DataFrame, flags: DataFrame) -> DataFrame:
         "sent",
         "sent_at",
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+MARK_SENT_SQL = """
+SELECT r.rec_id, coalesce(r.sent, false) OR k.last_ok IS NOT NULL AS sent,
+       CASE WHEN r.sent_at IS NULL THEN k.last_ok WHEN k.last_ok IS NULL THEN r.sent_at ELSE greatest(r.sent_at, k.last_ok) END AS sent_at
+FROM recommendations r
+LEFT JOIN (SELECT rec_id, max(sent_at) AS last_ok FROM delivery_receipts WHERE ok GROUP BY rec_id) k ON k.rec_id = r.rec_id"""
+
+ROUTING_CTE_SQL = """routing AS (
+    SELECT r.rec_id, r.target_type, r.message, r.action_suggested, r.sent,
+           CASE WHEN r.sent THEN 'already_sent'
+                WHEN r.target_type = 'household' AND h.household_id IS NULL THEN 'not_linked'
+                WHEN r.target_type = 'household' AND coalesce(trim(h.email, __WS__), '') = '' THEN 'no_email'
+                WHEN r.target_type IN ('household', 'utility') THEN NULL
+                ELSE 'unknown_target' END AS reason,
+           trim(h.email, __WS__) AS email, h.name AS hh_name, coalesce(z.zone_name, 'Unknown Zone') AS zone_name
+    FROM recommendations r
+    LEFT JOIN (SELECT household_id, first(email ORDER BY email NULLS LAST) AS email, first(name ORDER BY name NULLS LAST) AS name
+               FROM households GROUP BY household_id) h ON h.household_id = r.household_id
+    LEFT JOIN (SELECT event_id, first(zone_id) AS zone_id FROM stress_events GROUP BY event_id) e ON e.event_id = r.event_id
+    LEFT JOIN (SELECT zone_id, first(zone_name) AS zone_name FROM grid_zones GROUP BY zone_id) z ON z.zone_id = e.zone_id
+)"""
+
+DELIVERY_ROUTING_SELECT = """
+SELECT rec_id, reason IS NULL AS deliverable, reason,
+       CASE WHEN reason IS NULL THEN CASE WHEN target_type = 'household' THEN email ELSE '{operator_email}' END END AS recipient,
+       CASE WHEN target_type = 'household' THEN coalesce(nullif(trim(hh_name, __WS__), ''), 'Resident') END AS name,
+       zone_name,
+       CASE WHEN target_type = 'utility' THEN
+            CASE WHEN coalesce(trim(message, __WS__), '') <> '' THEN message
+                 WHEN coalesce(trim(action_suggested, __WS__), '') <> '' THEN action_suggested END
+            ELSE message END AS text
+FROM routing"""
+
+DISPATCH_SELECT = """
+SELECT r.rec_id,
+       CASE WHEN r.reason IS NOT NULL AND r.reason <> 'already_sent' THEN 'undeliverable'
+            WHEN m.sent THEN 'sent' ELSE 'queued' END AS state,
+       CASE WHEN r.reason IS NOT NULL AND r.reason <> 'already_sent' THEN r.reason END AS reason,
+       m.sent, m.sent_at
+FROM routing r JOIN (""" + MARK_SENT_SQL + """) m ON m.rec_id = r.rec_id"""

@@ -271,3 +271,134 @@ def context_documents(households: DataFrame, zones: DataFrame, events: DataFrame
         F.transform("rc", lambda r: r["rec_id"]).cast("array<string>").alias("recent_rec_ids"),
         digest.alias("digest"),
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+EVENT_DETAIL_SQL = """
+SELECT e.event_id, e.zone_id, z.zone_name, e.detected_at, e.window_start, e.window_end, e.severity,
+       e.predicted_peak_kw, e.capacity_kw, e.reasoning
+FROM stress_events e JOIN grid_zones z ON z.zone_id = e.zone_id"""
+
+LATEST_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY e.detected_at DESC, e.event_id) AS INTEGER) AS rank, e.event_id, e.zone_id,
+       z.zone_name, e.detected_at, e.severity, e.predicted_peak_kw, e.capacity_kw
+FROM stress_events e JOIN grid_zones z ON z.zone_id = e.zone_id
+QUALIFY rank <= {n}"""
+
+EVENT_RECOMMENDATIONS_SQL = """
+SELECT event_id,
+       CAST(row_number() OVER (PARTITION BY event_id ORDER BY target_type, created_at, rec_id) AS INTEGER) AS position,
+       rec_id, target_type, household_id, message, action_suggested, sent, sent_at, created_at
+FROM recommendations"""
+
+LATEST_RECOMMENDATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, rec_id) AS INTEGER) AS rank, rec_id, event_id, target_type,
+       household_id, message, action_suggested, sent, created_at
+FROM recommendations
+QUALIFY rank <= {n}"""
+
+RECENT_EVENTS_PER_ZONE_SQL = """
+SELECT zone_id, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY detected_at DESC, event_id) AS INTEGER) AS rank,
+       event_id, detected_at, severity, window_start, window_end, predicted_peak_kw
+FROM stress_events
+QUALIFY rank <= {n}"""
+
+RECENT_RECS_PER_HOUSEHOLD_SQL = """
+SELECT household_id, CAST(row_number() OVER (PARTITION BY household_id ORDER BY created_at DESC, rec_id) AS INTEGER) AS rank,
+       rec_id, event_id, target_type, message, action_suggested, sent, created_at
+FROM recommendations WHERE household_id IS NOT NULL
+QUALIFY rank <= {n}"""
+
+LIST_ZONES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY zone_name, zone_id) AS INTEGER) AS position,
+       zone_id, zone_name, capacity_kw, household_count
+FROM grid_zones"""
+
+ZONE_OVERVIEW_SQL = """
+SELECT z.zone_id, z.zone_name, z.capacity_kw,
+       coalesce((SELECT count(*) FROM households h WHERE h.zone_id = z.zone_id), 0) AS households,
+       coalesce((SELECT count(*) FROM stress_events e WHERE e.zone_id = z.zone_id), 0) AS events
+FROM grid_zones z"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'households' AS table_name, count(*) AS rows FROM households
+UNION ALL SELECT 'grid_zones', count(*) FROM grid_zones"""
+
+COMPLETENESS_CHECK_SQL = """
+SELECT zone_id, count(DISTINCT household_id) AS meters, count(DISTINCT household_id) * {days} * 24 AS expected_rows,
+       count(*) AS actual_rows, count(DISTINCT (household_id, ts)) AS distinct_readings,
+       count(*) = count(DISTINCT household_id) * {days} * 24 AS complete
+FROM meter_readings GROUP BY zone_id"""
+
+DAILY_PEAKS_CTE_SQL = """daily_peaks AS (
+    SELECT zone_id, CAST(ts AS DATE) AS date, max(total) AS peak_kw FROM (
+        SELECT zone_id, ts, sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 AS total
+        FROM meter_readings WHERE load_kw IS NOT NULL GROUP BY zone_id, ts
+    ) GROUP BY 1, 2
+)"""
+
+DAILY_PEAKS_SQL = "WITH " + DAILY_PEAKS_CTE_SQL + "\nSELECT zone_id, date, peak_kw FROM daily_peaks"
+
+PEAK_BREACH_STATS_SQL = "WITH " + DAILY_PEAKS_CTE_SQL + """
+SELECT p.zone_id, count(*) AS days, avg(p.peak_kw) AS mean_peak_kw, max(p.peak_kw) AS max_peak_kw,
+       100.0 * avg(CASE WHEN p.peak_kw > z.capacity_kw * CAST(0.85 AS DOUBLE) THEN 1.0 ELSE 0.0 END) AS pct_days_over
+FROM daily_peaks p JOIN grid_zones z ON z.zone_id = p.zone_id GROUP BY p.zone_id"""
+
+TEMPERATURE_RANGE_SQL = """
+SELECT zone_id, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c, count(temperature_c) AS readings_with_temp
+FROM meter_readings GROUP BY zone_id"""
+
+EVENT_WINDOW_PEAKS_SQL = """
+WITH ev AS (
+    SELECT event_id, zone_id, capacity_kw, date_trunc('hour', window_start) AS h0, date_trunc('hour', window_end) AS h1
+    FROM stress_events WHERE window_start IS NOT NULL AND window_end IS NOT NULL AND capacity_kw IS NOT NULL
+),
+hours AS (
+    SELECT event_id, zone_id, capacity_kw, unnest(generate_series(h0, greatest(h0, h1), INTERVAL 1 HOUR)) AS hour FROM ev
+),
+loads AS (
+    SELECT zone_id, date_trunc('hour', ts) AS hour, sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 AS load
+    FROM meter_readings WHERE load_kw IS NOT NULL GROUP BY 1, 2
+),
+joined AS (
+    SELECT h.*, coalesce(l.load, 0.0) AS load FROM hours h LEFT JOIN loads l ON l.zone_id = h.zone_id AND l.hour = h.hour
+),
+best AS (
+    SELECT event_id, zone_id, capacity_kw, arg_min(hour, (-load, hour)) AS peak_hour, max(load) AS peak_kw
+    FROM joined GROUP BY 1, 2, 3
+)
+SELECT event_id, zone_id, peak_hour, peak_kw, peak_kw / capacity_kw * 100 AS pct_of_capacity,
+       CASE WHEN peak_kw > capacity_kw THEN 'over' WHEN peak_kw > capacity_kw * CAST(0.85 AS DOUBLE) THEN 'warn' ELSE 'ok' END AS verdict
+FROM best"""
+
+UNREGISTERED_ZONES_SQL = """
+SELECT zone_id, count(*) AS readings, count(DISTINCT household_id) AS meters
+FROM meter_readings WHERE zone_id NOT IN (SELECT zone_id FROM grid_zones WHERE zone_id IS NOT NULL)
+GROUP BY zone_id"""
+
+INTEGRITY_AUDIT_SQL = """
+SELECT * FROM (
+    SELECT 'grid_zones' AS table_name, 'null_key' AS rule, CAST(NULL AS VARCHAR) AS key_value, count(*) AS rows
+    FROM grid_zones WHERE zone_id IS NULL HAVING count(*) > 0
+    UNION ALL SELECT 'grid_zones', 'duplicate_key', zone_id, count(*) FROM grid_zones WHERE zone_id IS NOT NULL
+    GROUP BY zone_id HAVING count(*) > 1
+    UNION ALL SELECT 'households', 'null_key', NULL, count(*) FROM households WHERE household_id IS NULL HAVING count(*) > 0
+    UNION ALL SELECT 'households', 'duplicate_key', household_id, count(*) FROM households WHERE household_id IS NOT NULL
+    GROUP BY household_id HAVING count(*) > 1
+    UNION ALL SELECT 'households', 'missing_parent', zone_id, count(*) FROM households
+    WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT zone_id FROM grid_zones WHERE zone_id IS NOT NULL) GROUP BY zone_id
+    UNION ALL SELECT 'zone_forecasts', 'duplicate_key', zone_id || '|' || strftime(forecast_for, '%Y-%m-%d %H:%M:%S'), count(*)
+    FROM zone_forecasts WHERE zone_id IS NOT NULL AND forecast_for IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+    UNION ALL SELECT 'zone_forecasts', 'missing_parent', zone_id, count(*) FROM zone_forecasts
+    WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT zone_id FROM grid_zones WHERE zone_id IS NOT NULL) GROUP BY zone_id
+    UNION ALL SELECT 'stress_events', 'duplicate_key', event_id, count(*) FROM stress_events WHERE event_id IS NOT NULL
+    GROUP BY event_id HAVING count(*) > 1
+    UNION ALL SELECT 'stress_events', 'missing_parent', zone_id, count(*) FROM stress_events
+    WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT zone_id FROM grid_zones WHERE zone_id IS NOT NULL) GROUP BY zone_id
+    UNION ALL SELECT 'recommendations', 'duplicate_key', rec_id, count(*) FROM recommendations WHERE rec_id IS NOT NULL
+    GROUP BY rec_id HAVING count(*) > 1
+    UNION ALL SELECT 'recommendations', 'missing_parent', event_id, count(*) FROM recommendations
+    WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM stress_events WHERE event_id IS NOT NULL) GROUP BY event_id
+)"""

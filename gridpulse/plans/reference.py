@@ -8,11 +8,17 @@ operators they check; this module only fills in the parameters.
 
 from __future__ import annotations
 
+from gridpulse.operators import admission as ad
+from gridpulse.operators import advice as av
 from gridpulse.operators import backtest as bt
+from gridpulse.operators import cleaning as cl
+from gridpulse.operators import dimensions as dm
+from gridpulse.operators import outbox as ob
+from gridpulse.operators import reports as rp
 from gridpulse.operators import forecast as fc
 from gridpulse.operators import series as se
 from gridpulse.operators import stress as st
-from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN
+from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN, OPERATOR_EMAIL
 
 
 def _forecast_family(origin: int) -> dict[str, str]:
@@ -88,4 +94,63 @@ def reference_statements() -> dict[str, str]:
     out.update(_forecast_family(DEFAULT_ORIGIN))
     out.update(_backtest_family())
     out.update(_stress_family(DEFAULT_DAY))
+    out.update(_ingest_family())
+    out.update(_report_family())
     return out
+
+
+def _ingest_family() -> dict[str, str]:
+    j = cl.judged_sql
+    zones_ctes = cl.CLEAN_ZONES_CTE_SQL + ",\n" + dm.LAST_ZONE_UPDATE_CTE_SQL
+    return {
+        "batch_admission": ad.BATCH_ADMISSION_SQL,
+        "drop_missing_keys": j(cl.DROP_MISSING_KEYS_SELECT),
+        "coerce_timestamps": j(cl.COERCE_TIMESTAMPS_SELECT),
+        "coerce_load": j(cl.COERCE_LOAD_SELECT),
+        "clip_load": j(cl.CLIP_LOAD_SELECT),
+        "normalise_labels": j(cl.NORMALISE_LABELS_SELECT),
+        "dedup_keep_last": j(cl.DEDUP_KEEP_LAST_SELECT),
+        "ingest_report": j(cl.REPORT_SELECT_SQL),
+        "rejected_lines": j(cl.REJECTED_LINES_SELECT),
+        "ingest_readings": j(cl.INGEST_READINGS_SELECT, skip_stored=True),
+        "readings_append": j(cl.READINGS_APPEND_SELECT, skip_stored=True),
+        "clean_zones": j("SELECT * FROM clean_zones", extra_ctes=cl.CLEAN_ZONES_CTE_SQL),
+        "clean_households": j("SELECT * FROM clean_households", extra_ctes=cl.CLEAN_HOUSEHOLDS_CTE_SQL),
+        "zones_upsert": j(dm.ZONES_UPSERT_SELECT, extra_ctes=zones_ctes),
+        "zones_insert_missing": j(dm.ZONES_INSERT_MISSING_SELECT, extra_ctes=zones_ctes),
+        "households_upsert": j(dm.HOUSEHOLDS_UPSERT_SELECT.replace("WITH upd AS (", "SELECT * FROM (WITH upd AS (") + ")",
+                               extra_ctes=cl.CLEAN_HOUSEHOLDS_CTE_SQL),
+        "ingest_zones": j(cl.INGEST_ZONES_SELECT, extra_ctes=cl.CLEAN_ZONES_CTE_SQL),
+        "ingest_households": j(cl.INGEST_HOUSEHOLDS_SELECT, extra_ctes=cl.CLEAN_HOUSEHOLDS_CTE_SQL),
+        "seed_households": dm.SEED_HOUSEHOLDS_SQL,
+        "zone_capacity": dm.ZONE_CAPACITY_SQL,
+        "roster_load": dm.ROSTER_LOAD_SQL,
+    }
+
+
+def _report_family() -> dict[str, str]:
+    routing = "WITH " + ob.ROUTING_CTE_SQL.replace("__WS__", ad.WS_SQL)
+    return {
+        "event_detail": rp.EVENT_DETAIL_SQL,
+        "latest_events": rp.LATEST_EVENTS_SQL.format(n=20),
+        "event_recommendations": rp.EVENT_RECOMMENDATIONS_SQL,
+        "latest_recommendations": rp.LATEST_RECOMMENDATIONS_SQL.format(n=50),
+        "recent_events_per_zone": rp.RECENT_EVENTS_PER_ZONE_SQL.format(n=5),
+        "recent_recs_per_household": rp.RECENT_RECS_PER_HOUSEHOLD_SQL.format(n=10),
+        "list_zones": rp.LIST_ZONES_SQL,
+        "zone_overview": rp.ZONE_OVERVIEW_SQL,
+        "table_counts": rp.TABLE_COUNTS_SQL,
+        "completeness_check": rp.COMPLETENESS_CHECK_SQL.format(days=28),
+        "daily_peaks": rp.DAILY_PEAKS_SQL,
+        "peak_breach_stats": rp.PEAK_BREACH_STATS_SQL,
+        "temperature_range": rp.TEMPERATURE_RANGE_SQL,
+        "event_window_peaks": rp.EVENT_WINDOW_PEAKS_SQL,
+        "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
+        "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
+        "mark_sent": ob.MARK_SENT_SQL,
+        "delivery_routing": routing + "\n" + ob.DELIVERY_ROUTING_SELECT.replace("__WS__", ad.WS_SQL).replace(
+            "{operator_email}", OPERATOR_EMAIL
+        ),
+        "dispatch_recommendations": routing + "\n" + ob.DISPATCH_SELECT,
+        "stress_event_brief": "WITH " + av.EVENT_CONTRIBUTORS_CTES_SQL + "\n" + av.STRESS_EVENT_BRIEF_SELECT,
+    }
