@@ -238,3 +238,48 @@ def recommendation_ids(recs: DataFrame) -> DataFrame:
             256,
         ),
     )
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB): follows the forecast CTEs (origins first-1 ..
+# last-1) and the stress-with-fallback CTEs (days first..last).
+
+ASSESSMENT_CTES_SQL = """anchors AS (SELECT zone_id, min(ts) AS anchor FROM meter_readings GROUP BY zone_id),
+latest_end AS (SELECT zone_id, max(window_end) AS latest_end FROM stress_events GROUP BY zone_id),
+states AS (
+    SELECT o.*, a.anchor IS NOT NULL AS has_readings,
+           coalesce(le.latest_end > a.anchor + (o.day - 1) * INTERVAL 24 HOUR, false) AS suppressed
+    FROM outcomes o LEFT JOIN anchors a ON a.zone_id = o.zone_id LEFT JOIN latest_end le ON le.zone_id = o.zone_id
+),
+flagged AS (SELECT *, has_readings AND NOT suppressed AND outcome <> 'calm' AS stressed FROM states),
+hh AS (
+    SELECT zone_id, day, household_id, archetype,
+           sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 / count(load_kw) AS mean_load
+    FROM anchored WHERE (zone_id, day) IN (SELECT zone_id, day FROM flagged WHERE stressed)
+    GROUP BY 1, 2, 3, 4
+),
+nudge_counts AS (
+    SELECT zone_id, day, least(count(*), 8) AS n FROM hh
+    WHERE mean_load IS NOT NULL AND household_id IS NOT NULL GROUP BY 1, 2
+)"""
+
+ASSESSMENT_SELECT = """
+SELECT f.zone_id, z.zone_name, CAST(f.day AS INTEGER) AS day,
+       CASE WHEN NOT f.has_readings THEN false WHEN f.suppressed THEN true ELSE f.outcome <> 'calm' END AS stress_detected,
+       CASE WHEN f.stressed THEN f.severity END AS severity,
+       CASE WHEN f.stressed THEN f.confidence END AS confidence,
+       CASE WHEN f.stressed THEN f.predicted_peak_kw END AS predicted_peak_kw,
+       CAST(CASE WHEN f.stressed THEN coalesce(n.n, 0) ELSE 0 END AS INTEGER) AS nudges_generated
+FROM flagged f
+LEFT JOIN (SELECT zone_id, max(zone_name) AS zone_name FROM grid_zones GROUP BY zone_id) z ON z.zone_id = f.zone_id
+LEFT JOIN nudge_counts n ON n.zone_id = f.zone_id AND n.day = f.day"""
+
+STRESS_EVENTS_APPEND_SELECT = """
+SELECT zone_id, CAST(day AS INTEGER) AS day, window_start, window_end, severity, predicted_peak_kw, capacity_kw
+FROM outcomes WHERE outcome <> 'calm'"""
+
+FORECASTS_REPLACE_SELECT = """
+SELECT zone_id, forecast_for, predicted_load_kw, actual_load_kw FROM zone_forecasts
+WHERE zone_id NOT IN (SELECT zone_id FROM grid_zones WHERE zone_id IS NOT NULL)
+UNION ALL
+SELECT zone_id, ds, yhat, CAST(NULL AS DOUBLE) FROM forecast WHERE zone_id IN (SELECT zone_id FROM grid_zones)"""

@@ -402,3 +402,13 @@ SELECT * FROM (
     UNION ALL SELECT 'recommendations', 'missing_parent', event_id, count(*) FROM recommendations
     WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM stress_events WHERE event_id IS NOT NULL) GROUP BY event_id
 )"""
+
+CSV_EXPORT_SQL = """
+SELECT 'grid_zones' AS table_name, count(*) AS rows_written FROM grid_zones
+UNION ALL SELECT 'households', count(*) FROM households
+UNION ALL SELECT 'meter_readings', count(*) FROM meter_readings"""
+
+DERIVED_RESET_SQL = """
+SELECT 'zone_forecasts' AS table_name, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM zone_forecasts
+UNION ALL SELECT 'stress_events', count(*), 0 FROM stress_events
+UNION ALL SELECT 'recommendations', count(*), 0 FROM recommendations"""

@@ -9,6 +9,7 @@ operators they check; this module only fills in the parameters.
 from __future__ import annotations
 
 from gridpulse.operators import admission as ad
+from gridpulse.operators import assessment as asm
 from gridpulse.operators import advice as av
 from gridpulse.operators import backtest as bt
 from gridpulse.operators import cleaning as cl
@@ -38,6 +39,7 @@ def _forecast_family(origin: int) -> dict[str, str]:
             st.FORECAST_STRESS_SELECT, origin, origin,
             extra_ctes=st.FORECAST_LOADS_CTE_SQL + ",\n" + st.STRESS_CTE_SQL,
         ),
+        "forecasts_replace": one(asm.FORECASTS_REPLACE_SELECT),
         "forecast_errors": fc.reference_sql(
             bt.FORECAST_ERRORS_SELECT, origin, origin + 1,
             extra_ctes=bt.ERRORS_CTE_SQL.format(last=origin),
@@ -74,9 +76,26 @@ def _stress_family(day: int, first_day: int = 2, last_day: int = DEFAULT_DAY) ->
             st.STRESS_WITH_FALLBACK_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback
         ),
         "active_event_suppression": st.ACTIVE_EVENT_SUPPRESSION_SQL,
+        "daily_assessment": _assessment_sql(day, day),
+        "assessment_backfill": _assessment_sql(first_day, last_day),
+        "stress_events_append": _assessment_sql(day, day, st_select=asm.STRESS_EVENTS_APPEND_SELECT),
     }
 
 
+def _assessment_sql(first_day: int, last_day: int, st_select: str | None = None) -> str:
+    fallback = st.STRESS_WITH_FALLBACK_CTES_SQL.format(
+        first_day=first_day,
+        last_day=last_day,
+        fc_stress=st.stress_body("fc_loads"),
+        obs_stress=st.stress_body("obs_loads"),
+    )
+    if st_select is not None:
+        return fc.reference_sql(st_select, first_day - 1, last_day - 1, extra_ctes=fallback)
+    return fc.reference_sql(
+        asm.ASSESSMENT_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback + ",\n" + asm.ASSESSMENT_CTES_SQL
+    )
+
+
 def reference_statements() -> dict[str, str]:
     """Query name -> DuckDB statement computing the job's default result."""
     out = {
@@ -147,6 +166,8 @@ def _report_family() -> dict[str, str]:
         "event_window_peaks": rp.EVENT_WINDOW_PEAKS_SQL,
         "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
+        "csv_export": rp.CSV_EXPORT_SQL,
+        "derived_reset": rp.DERIVED_RESET_SQL,
         "mark_sent": ob.MARK_SENT_SQL,
         "delivery_routing": routing + "\n" + ob.DELIVERY_ROUTING_SELECT.replace("__WS__", ad.WS_SQL).replace(
             "{operator_email}", OPERATOR_EMAIL

@@ -32,11 +32,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new ``path`` and return it read back."""
+def write_snapshot(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    sort_within: list[str] | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return it read back.
+
+    The path must be new unless ``replace`` is set (used for folders owned
+    by one streaming epoch, which a replay rewrites).
+    """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
