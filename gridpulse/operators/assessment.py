@@ -44,13 +44,21 @@ def event_id_expr(zone_col, day_col):
     return F.sha2(F.concat_ws("|", F.lit("stress"), zone_col, day_col.cast("string")), 256)
 
 
-def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, last_day: int, periods: int = 24):
-    """stress_with_fallback rows for days ``first..last`` plus the forecast rows used."""
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, last_day: int, periods: int = 24, cut=_keep):
+    """stress_with_fallback rows for days ``first..last`` plus the forecast rows used.
+
+    ``cut`` materialises the hourly table and the per-origin history, which
+    several branches of the plan read.
+    """
     if first_day < 2 or last_day < first_day:
         raise ValueError("days must satisfy 2 <= first <= last")
-    hourly = hourly_by_day(readings)
+    hourly = cut(hourly_by_day(readings))
     cap = stress.zone_capacity(zones)
-    history = fc.origin_history(hourly, first_day - 1, last_day - 1)
+    history = cut(fc.origin_history(hourly, first_day - 1, last_day - 1))
     rows = fc.forecast(history, periods).withColumn("day", (F.col("origin_day") + 1).cast("int"))
     fc_events = stress.forecast_stress(rows, cap).withColumn("day", (F.col("origin_day") + 1).cast("int"))
     day_loads = (
@@ -65,6 +73,10 @@ def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, las
     return stress.stress_with_fallback(zone_days, fc_events, obs_events), rows
 
 
+def _no_cut(df: DataFrame) -> DataFrame:
+    return df
+
+
 def assess(
     readings: DataFrame,
     zones: DataFrame,
@@ -72,10 +84,19 @@ def assess(
     first_day: int,
     last_day: int | None = None,
     k: int = TOP_CONTRIBUTORS,
+    cut=_no_cut,
 ) -> Assessment:
+    """Assess days ``first_day..last_day``.
+
+    ``cut`` materialises the shared intermediate tables (zone-day states,
+    forecast rows, contributors) so that the several outputs written from
+    them do not each recompute the forecast; jobs pass a reliable
+    checkpoint.
+    """
     last_day = first_day if last_day is None else last_day
-    outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day)
-    anchors = zone_anchors(readings)
+    outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut)
+    fc_rows = cut(fc_rows.select("zone_id", "origin_day", "day", "ds", "yhat"))
+    anchors = cut(zone_anchors(readings))
     latest_end = stored_events.groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
     names = zones.groupBy("zone_id").agg(F.first("zone_name", ignorenulls=True).alias("zone_name"))
     df = (
@@ -87,6 +108,7 @@ def assess(
         .withColumn("suppressed", F.coalesce(F.col("latest_end") > F.col("as_of"), F.lit(False)))
         .withColumn("stressed", F.col("has_readings") & ~F.col("suppressed") & (F.col("outcome") != "calm"))
     )
+    df = cut(df)
 
     stressed = df.filter("stressed")
     wanted = stressed.select("zone_id", "day")
@@ -101,7 +123,7 @@ def assess(
         .agg(exact_avg("load_kw").alias("mean_load_kw"))
         .withColumn("avg_load_kw", round_half_away("mean_load_kw", 3))
     )
-    top = rank_contributors(loads, k, keys=("zone_id", "day"))
+    top = cut(rank_contributors(loads, k, keys=("zone_id", "day")))
 
     events = stressed.select(
         event_id_expr(F.col("zone_id"), F.col("day")).alias("event_id"),

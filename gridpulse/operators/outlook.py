@@ -10,18 +10,26 @@ from gridpulse.operators import forecast as fc
 from gridpulse.operators import series, stress
 
 
-def forecast_for_origins(readings: DataFrame, first_origin: int, last_origin: int, periods: int = 24, with_parts=False):
-    """Forecast rows and gate rows for a range of origin days."""
-    history = fc.origin_history(series.hourly_by_day(readings), first_origin, last_origin)
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def forecast_for_origins(readings: DataFrame, first_origin: int, last_origin: int, periods: int = 24, with_parts=False, cut=_keep):
+    """Forecast rows and gate rows for a range of origin days.
+
+    ``cut`` materialises the per-origin history, which the profile, the
+    ratios and the gate all read.
+    """
+    history = cut(fc.origin_history(series.hourly_by_day(readings), first_origin, last_origin))
     return fc.forecast(history, periods, with_parts=with_parts), fc.history_gate(history)
 
 
-def next_day_outlook(readings: DataFrame, zones: DataFrame, day: int) -> DataFrame:
+def next_day_outlook(readings: DataFrame, zones: DataFrame, day: int, cut=_keep) -> DataFrame:
     """One row per registered zone with its forecast stress for ``day``."""
     if day < 2:
         raise ValueError("day must be >= 2")
     origin = day - 1
-    rows, gate = forecast_for_origins(readings, origin, origin)
+    rows, gate = forecast_for_origins(readings, origin, origin, cut=cut)
     events = stress.forecast_stress(rows, stress.zone_capacity(zones))
     ok = gate.filter(F.col("method").isNotNull()).select("zone_id", F.lit(True).alias("forecast_ok"))
     return (

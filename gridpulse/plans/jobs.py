@@ -26,7 +26,7 @@ from gridpulse.operators import (
 )
 from gridpulse.operators import forecast as fc
 from gridpulse.plans import ingest as ingest_plan
-from gridpulse.session import new_run_dir
+from gridpulse.session import ensure_checkpoint_dir, new_run_dir
 from gridpulse.sources import csv_files
 from gridpulse.sources.store import ReadingStore, write_snapshot
 from gridpulse.sources.tables import Tables
@@ -41,6 +41,14 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _cut(spark: SparkSession):
+    """Materialise a shared intermediate table with a reliable checkpoint in
+    the cluster's checkpoint folder, so that plans reading it several times
+    do not rescan the readings."""
+    ensure_checkpoint_dir(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- series
 
 
@@ -100,7 +108,7 @@ def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3) -> Da
 
 def _history(spark, tables_dir, origin: int) -> DataFrame:
     readings = _tables(spark, tables_dir).meter_readings
-    return fc.origin_history(series.hourly_by_day(readings), origin, origin)
+    return _cut(spark)(fc.origin_history(series.hourly_by_day(readings), origin, origin))
 
 
 def history_gate(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
@@ -151,7 +159,7 @@ def forecast_stress(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: in
 
 def next_day_outlook(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return outlook.next_day_outlook(t.meter_readings, t.grid_zones, day)
+    return outlook.next_day_outlook(t.meter_readings, t.grid_zones, day, cut=_cut(spark))
 
 
 def observed_stress(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
@@ -162,7 +170,7 @@ def observed_stress(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
 
 def stress_with_fallback(spark, tables_dir, first_day: int = 2, last_day: int = 28) -> DataFrame:
     t = _tables(spark, tables_dir)
-    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, first_day, last_day)
+    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, first_day, last_day, cut=_cut(spark))
     return outcomes
 
 
@@ -184,13 +192,13 @@ def _backtest_inputs(spark, tables_dir, current_day, test_days):
     if span is None:
         raise ValueError("no backtest origins")
     first, last = span
-    history = fc.origin_history(series.hourly_by_day(t.meter_readings), first, last + 1)
+    history = _cut(spark)(fc.origin_history(series.hourly_by_day(t.meter_readings), first, last + 1))
     return t, history, first, last
 
 
 def forecast_errors(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
     t = _tables(spark, tables_dir)
-    history = fc.origin_history(series.hourly_by_day(t.meter_readings), origin, origin + 1)
+    history = _cut(spark)(fc.origin_history(series.hourly_by_day(t.meter_readings), origin, origin + 1))
     return backtest.forecast_errors(history, origin, origin)
 
 
@@ -553,7 +561,7 @@ def forecasts_replace(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFr
 def stress_events_append(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
     """Appends the day's events (ids from zone and day) not stored yet; returns them."""
     t = _tables(spark, tables_dir)
-    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, day, day)
+    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, day, day, cut=_cut(spark))
     anchors = series.zone_anchors(t.meter_readings)
     candidates = (
         outcomes.filter(F.col("outcome") != "calm")
@@ -630,7 +638,7 @@ def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refre
         stored_events = stored_events.limit(0)
         stored_recs = stored_recs.limit(0)
         stored_forecasts = stored_forecasts.limit(0)
-    result = assessment.assess(t.meter_readings, t.grid_zones, stored_events, first_day, last_day)
+    result = assessment.assess(t.meter_readings, t.grid_zones, stored_events, first_day, last_day, cut=_cut(spark))
     results = write_snapshot(result.results, run_dir + "/results")
     forecasts = assessment.latest_forecasts(result.forecasts).join(
         result.results.select("zone_id", "day").distinct(), ["zone_id", "day"], "left_semi"
