@@ -51,15 +51,15 @@ def _keep(df: DataFrame) -> DataFrame:
 def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, last_day: int, periods: int = 24, cut=_keep):
     """stress_with_fallback rows for days ``first..last`` plus the forecast rows used.
 
-    ``cut`` materialises the hourly table and the per-origin history, which
-    several branches of the plan read.
+    ``cut`` materialises the hourly table, which several branches of the
+    plan read.
     """
     if first_day < 2 or last_day < first_day:
         raise ValueError("days must satisfy 2 <= first <= last")
     hourly = cut(hourly_by_day(readings))
     cap = stress.zone_capacity(zones)
-    history = cut(fc.origin_history(hourly, first_day - 1, last_day - 1))
-    rows = fc.forecast(history, periods).withColumn("day", (F.col("origin_day") + 1).cast("int"))
+    state = fc.forecast_state(hourly, first_day - 1, last_day - 1)
+    rows = fc.forecast(state, periods).withColumn("day", (F.col("origin_day") + 1).cast("int"))
     fc_events = stress.forecast_stress(rows, cap).withColumn("day", (F.col("origin_day") + 1).cast("int"))
     day_loads = (
         hourly.filter((F.col("day") >= first_day) & (F.col("day") <= last_day))

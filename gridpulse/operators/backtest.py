@@ -37,18 +37,18 @@ def fold_origins(current_day: int = BACKTEST_CURRENT_DAY, test_days: int = BACKT
     return (first, last) if last >= first else None
 
 
-def forecast_errors(history: DataFrame, first: int, last: int, periods: int = 24) -> DataFrame:
+def forecast_errors(state: fc.ForecastState, first: int, last: int, periods: int = 24) -> DataFrame:
     """Forecast/actual pairs for origins ``first..last``.
 
-    ``history`` must cover origins ``first..last + 1`` (see
-    :func:`gridpulse.operators.forecast.origin_history`).  Columns:
+    ``state`` must cover origins ``first..last + 1`` (see
+    :func:`gridpulse.operators.forecast.forecast_state`) so that the actual
+    load through day ``origin + 1`` is known.  Columns:
     ``zone_id, origin_day, ds, actual, yhat, ape, se``.
     """
-    rows = fc.forecast(history.filter(F.col("origin_day") <= last), periods)
-    actual = history.select(
-        "zone_id", (F.col("origin_day") - 1).alias("origin_day"), "ds", F.col("y").alias("actual")
-    ).filter(F.col("origin_day") >= first)
-    paired = rows.join(actual, ["zone_id", "origin_day", "ds"]).filter(F.col("actual") > BACKTEST_MIN_ACTUAL_KW)
+    rows = fc.forecast(state, periods).filter(
+        (F.col("origin_day") >= first) & (F.col("origin_day") <= last)
+    )
+    paired = fc.actual_next_day(state, rows).filter(F.col("actual") > BACKTEST_MIN_ACTUAL_KW)
     return paired.select(
         "zone_id",
         "origin_day",
@@ -60,9 +60,9 @@ def forecast_errors(history: DataFrame, first: int, last: int, periods: int = 24
     )
 
 
-def backtest_folds(zones: DataFrame, history: DataFrame, first: int, last: int) -> DataFrame:
+def backtest_folds(zones: DataFrame, state: fc.ForecastState, first: int, last: int) -> DataFrame:
     """One row per registered zone and origin with the fold's history size."""
-    gate = fc.history_gate(history.filter(F.col("origin_day") <= last))
+    gate = state.gate.filter(F.col("origin_day") <= last)
     origins = zones.select("zone_id").distinct().select(
         "zone_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("origin_day")
     )

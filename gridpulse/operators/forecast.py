@@ -4,7 +4,8 @@ recent-anomaly multiplier, with uncertainty bands.
 Everything is keyed by ``(zone_id, origin_day)``, so one plan forecasts all
 zones for one origin, a range of backtest origins, or a backfill.  For
 origin O the history H of a zone is its hourly load over days 1..O with
-NULL hours dropped (columns ``ds``, ``y``).
+NULL hours dropped (columns ``ds``, ``y``); :func:`forecast_state` derives
+what the forecast needs for every origin without building H per origin.
 
 * profile cell (hour of day h, weekend flag w): mean and sample std of y;
   one sample gives std = 0.15 * mean.
@@ -21,78 +22,170 @@ aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import FORECAST, METHOD_FULL, METHOD_LOW_DATA, ForecastSettings
-from gridpulse.functions.numeric import exact_sum
+from gridpulse.functions.numeric import LOAD_SCALE, micro_units
 from gridpulse.functions.time import add_hours, is_weekend
 
 KEYS = ["zone_id", "origin_day"]
 
 
-def origin_history(hourly_days: DataFrame, first_origin: int, last_origin: int) -> DataFrame:
-    """History rows for every origin in ``[first_origin, last_origin]``.
+@dataclass
+class ForecastState:
+    """Per zone and origin: everything the forecast needs, for many origins.
+
+    ``gate``: ``zone_id, origin_day, points, last_hour, method``;
+    ``cells``: profile cells (``hour, is_weekend, samples, mean, std``);
+    ``tail``: the latest ``tail_rows`` history rows (``ds, y``);
+    ``present``: one row per zone and clock hour with the day it enters the
+    history and its load before and after a split boundary hour.
+    """
+
+    gate: DataFrame
+    cells: DataFrame
+    tail: DataFrame
+    present: DataFrame
+
+
+def _running(df: DataFrame, keys: list[str], cols: dict) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("origin_day").rowsBetween(Window.unboundedPreceding, 0)
+    return df.select("*", *[agg(F.col(c)).over(w).alias(name) for name, (agg, c) in cols.items()])
+
+
+def hour_parts(hourly_days: DataFrame) -> DataFrame:
+    """Each zone-day part of a clock hour with the hour's running total.
+
+    ``cum`` is the hour's non-NULL total through that day in micro-kW (NULL
+    while every part so far is NULL) and ``prev`` the total through the
+    previous part.  A clock hour has one part, or two when the zone's
+    anchor is off the hour.
+    """
+    w = Window.partitionBy("zone_id", "hour").orderBy("day")
+    return (
+        hourly_days.select("zone_id", "day", "hour", micro_units("load_kw").alias("part"))
+        .withColumn("cum", F.sum("part").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("prev", F.lag("cum").over(w))
+    )
+
+
+def forecast_state(
+    hourly_days: DataFrame, first_origin: int, last_origin: int, s: ForecastSettings = FORECAST
+) -> ForecastState:
+    """Gate, profile cells and anomaly tails for origins ``first..last``.
 
-    ``hourly_days`` is :func:`gridpulse.operators.series.hourly_by_day`.
-    Each zone-day-hour row is copied to every origin that includes its day
-    (a generator, not a join), then summed per clock hour.  NULL loads are
-    dropped.  Columns: ``zone_id, origin_day, ds, y``.
+    The history of origin O is never materialised per origin.  Each clock
+    hour contributes, on the day it enters the history (and again when a
+    split hour grows), exact increments of (count, sum, sum of squares) in
+    integer micro-kW to its profile cell; running sums over days give every
+    origin's cells.  Because zone days follow time, the history of origin O
+    is a prefix of the zone's hours, so its latest rows are found by
+    position.  Work grows with zones x origins x 48, not with hours x
+    origins.
     """
     if first_origin < 1 or last_origin < first_origin:
         raise ValueError("origins must satisfy 1 <= first <= last")
-    rows = hourly_days.filter(F.col("day") <= last_origin).select(
+    parts = hour_parts(hourly_days.filter(F.col("day") <= last_origin))
+    present_now = F.col("cum").isNotNull()
+    prev0 = F.coalesce(F.col("prev"), F.lit(0)).cast("decimal(20,0)")
+    cum = F.col("cum").cast("decimal(20,0)")
+    inc = parts.select(
         "zone_id",
+        F.greatest(F.col("day"), F.lit(first_origin - 1)).alias("origin_day"),
+        _cell_key(F.hour("hour"), is_weekend("hour")).alias("k"),
         "hour",
-        "load_kw",
-        F.explode(
-            F.sequence(F.greatest(F.col("day"), F.lit(first_origin)), F.lit(last_origin))
-        ).alias("origin_day"),
+        F.when(present_now & F.col("prev").isNull(), 1).otherwise(0).alias("dn"),
+        F.when(present_now, F.col("cum") - F.coalesce(F.col("prev"), F.lit(0))).otherwise(0).cast("decimal(38,0)").alias("dsum"),
+        F.when(present_now, cum * cum - prev0 * prev0).otherwise(0).cast("decimal(38,0)").alias("dsq"),
+        F.when(present_now, F.col("hour")).alias("seen"),
     )
-    return (
-        rows.groupBy("zone_id", "origin_day", F.col("hour").alias("ds"))
-        .agg(exact_sum("load_kw").alias("y"))
-        .filter(F.col("y").isNotNull())
+    # Days before the first origin collapse into one base row (origin_day = first - 1).
+    cell_inc = inc.groupBy("zone_id", "origin_day", "k").agg(
+        F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"), F.sum("dsq").alias("dsq")
+    )
+    zone_inc = inc.groupBy("zone_id", "origin_day").agg(F.sum("dn").alias("dn"), F.max("seen").alias("seen"))
+
+    zones = hourly_days.select("zone_id").distinct()
+    days = zones.select("zone_id", F.explode(F.sequence(F.lit(first_origin - 1), F.lit(last_origin))).alias("origin_day"))
+    gate_run = _running(
+        days.join(zone_inc, ["zone_id", "origin_day"], "left"),
+        ["zone_id"],
+        {"points": (F.sum, "dn"), "last_hour": (F.max, "seen")},
+    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("points"), F.lit(0)) > 0))
+    gate = gate_run.select(
+        "zone_id",
+        F.col("origin_day").cast("int").alias("origin_day"),
+        F.col("points").cast("bigint").alias("points"),
+        "last_hour",
+        F.when(F.col("points") < s.min_points, F.lit(None).cast("string"))
+        .when(F.col("points") < s.full_points, F.lit(METHOD_LOW_DATA))
+        .otherwise(F.lit(METHOD_FULL))
+        .alias("method"),
     )
 
+    grid = days.select("zone_id", "origin_day", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("k"))
+    cell_run = _running(
+        grid.join(cell_inc, ["zone_id", "origin_day", "k"], "left"),
+        ["zone_id", "k"],
+        {"n": (F.sum, "dn"), "sum_micro": (F.sum, "dsum"), "sq_micro": (F.sum, "dsq")},
+    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("n"), F.lit(0)) > 0))
+    n = F.col("n")
+    mean = (F.col("sum_micro").cast("double") / n) / F.lit(float(LOAD_SCALE))
+    spread_num = (n.cast("decimal(38,0)") * F.col("sq_micro") - F.col("sum_micro") * F.col("sum_micro")).cast("double")
+    sample_sd = F.sqrt(spread_num / (n * (n - 1)).cast("double")) / F.lit(float(LOAD_SCALE))
+    cells = cell_run.select(
+        "zone_id",
+        F.col("origin_day").cast("int").alias("origin_day"),
+        (F.col("k") / 2).cast("int").alias("hour"),
+        (F.col("k") % 2 == 1).alias("is_weekend"),
+        n.cast("bigint").alias("samples"),
+        mean.alias("mean"),
+        F.when(n == 1, mean * F.lit(s.single_sample_std_ratio)).otherwise(sample_sd).alias("std"),
+    )
 
-def history_gate(history: DataFrame, s: ForecastSettings = FORECAST) -> DataFrame:
-    """Per zone and origin: ``points, last_hour, method`` (NULL: no forecast)."""
-    return (
-        history.groupBy(*KEYS)
-        .agg(F.count("*").alias("points"), F.max("ds").alias("last_hour"))
-        .withColumn(
-            "method",
-            F.when(F.col("points") < s.min_points, F.lit(None).cast("string"))
-            .when(F.col("points") < s.full_points, F.lit(METHOD_LOW_DATA))
-            .otherwise(F.lit(METHOD_FULL)),
+    present = (
+        parts.filter(present_now)
+        .groupBy("zone_id", "hour")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.min_by("cum", "day").alias("first_micro"),
+            F.max("day").alias("last_day"),
+            F.max_by("cum", "day").alias("last_micro"),
         )
+        .withColumn("idx", F.row_number().over(Window.partitionBy("zone_id").orderBy("hour")))
+    )
+    wanted = gate.select(
+        "zone_id",
+        "origin_day",
+        F.explode(F.sequence(F.greatest(F.lit(1), F.col("points") - F.lit(s.tail_rows - 1)), F.col("points"))).alias("idx"),
     )
+    tail = wanted.join(present, ["zone_id", "idx"]).select(
+        "zone_id", "origin_day", F.col("hour").alias("ds"), load_at(F.col("origin_day")).alias("y")
+    )
+    return ForecastState(gate, cells, tail, present)
 
 
-def _cell_key(hour_col, weekend_col):
-    return hour_col * F.lit(2) + weekend_col.cast("int")
+def load_at(day_col: Column) -> Column:
+    """An hour's history load as seen at zone day ``day_col`` (present rows)."""
+    micro = F.when(day_col >= F.col("last_day"), F.col("last_micro")).otherwise(F.col("first_micro"))
+    return micro / F.lit(float(LOAD_SCALE))
 
 
-def seasonal_profile(history: DataFrame, s: ForecastSettings = FORECAST) -> DataFrame:
+def history_gate(state: ForecastState) -> DataFrame:
+    """Per zone and origin: ``points, last_hour, method`` (NULL: no forecast)."""
+    return state.gate
+
+
+def seasonal_profile(state: ForecastState) -> DataFrame:
     """Profile cells: ``zone_id, origin_day, hour, is_weekend, samples, mean, std``."""
-    cells = history.groupBy(
-        *KEYS, F.hour("ds").alias("hour"), is_weekend("ds").alias("is_weekend")
-    ).agg(
-        F.count("*").alias("samples"),
-        F.avg("y").alias("mean"),
-        F.stddev_samp("y").alias("sd"),
-    )
-    return cells.select(
-        *KEYS,
-        "hour",
-        "is_weekend",
-        "samples",
-        "mean",
-        F.when(F.col("samples") == 1, F.col("mean") * F.lit(s.single_sample_std_ratio))
-        .otherwise(F.col("sd"))
-        .alias("std"),
-    )
+    return state.cells
+
+
+def _cell_key(hour_col, weekend_col):
+    return hour_col * F.lit(2) + weekend_col.cast("int")
 
 
 def profile_maps(profile: DataFrame) -> DataFrame:
@@ -147,17 +240,15 @@ def profile_lookup(maps: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_ratios(history: DataFrame, maps: DataFrame, s: ForecastSettings = FORECAST) -> DataFrame:
-    """Actual / expected for the latest ``tail_rows`` rows of each history.
+def anomaly_ratios(state: ForecastState, maps: DataFrame) -> DataFrame:
+    """Actual / expected for the latest history rows of each zone and origin.
 
     Columns ``zone_id, origin_day, ds, y, expected, ratio``; rows whose cell
     mean is zero are omitted.
     """
-    w = Window.partitionBy(*KEYS).orderBy(F.col("ds").desc())
-    tail = history.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= s.tail_rows)
     own = F.try_element_at(F.col("cells"), _cell_key(F.hour("ds"), is_weekend("ds")))
     return (
-        tail.join(maps, KEYS)
+        state.tail.join(maps, KEYS)
         .select(*KEYS, "ds", "y", own["mean"].alias("expected"))
         .filter(F.col("expected") != 0)
         .withColumn("ratio", F.col("y") / F.col("expected"))
@@ -195,7 +286,7 @@ def anomaly_multiplier(
 
 
 def forecast_horizon(gate: DataFrame, periods: int = 24, s: ForecastSettings = FORECAST) -> DataFrame:
-    """Steps to forecast: ``zone_id, origin_day, step, ds``."""
+    """Steps to forecast: ``zone_id, origin_day, step, ds`` (plus ``method``)."""
     if periods < 1:
         raise ValueError("periods must be >= 1")
     return (
@@ -206,17 +297,16 @@ def forecast_horizon(gate: DataFrame, periods: int = 24, s: ForecastSettings = F
 
 
 def forecast(
-    history: DataFrame, periods: int = 24, s: ForecastSettings = FORECAST, with_parts: bool = False
+    state: ForecastState, periods: int = 24, s: ForecastSettings = FORECAST, with_parts: bool = False
 ) -> DataFrame:
     """Forecast rows ``zone_id, origin_day, step, ds, yhat, yhat_lower, yhat_upper, method``.
 
-    With ``with_parts`` the looked-up ``mu``, ``sigma``, ``v`` and
+    With ``with_parts`` the looked-up ``mu``, ``sigma``, ``a``, ``v`` and
     ``spread`` are kept too.
     """
-    gate = history_gate(history, s)
-    maps = profile_maps(seasonal_profile(history, s))
-    mult = anomaly_multiplier(gate, anomaly_ratios(history, maps, s), s)
-    steps = forecast_horizon(gate, periods, s).join(maps, KEYS).join(mult, KEYS)
+    maps = profile_maps(state.cells)
+    mult = anomaly_multiplier(state.gate, anomaly_ratios(state, maps), s)
+    steps = forecast_horizon(state.gate, periods, s).join(maps, KEYS).join(mult, KEYS)
     mu, sigma, _ = lookup_expr(F.col("cells"), F.hour("ds"), is_weekend("ds"))
     decay = F.pow(F.lit(0.5), F.col("step") / F.lit(s.half_life_hours))
     yhat = F.greatest(F.lit(0.0), F.col("mu") * (F.lit(1.0) + (F.col("a") - F.lit(1.0)) * decay))
@@ -234,6 +324,19 @@ def forecast(
     return out.select(*cols)
 
 
+def actual_next_day(state: ForecastState, rows: DataFrame) -> DataFrame:
+    """Forecast rows paired with the actual hourly load as seen through day
+    ``origin + 1``; hours not in that history drop out.  Adds ``actual``."""
+    present = state.present.select("zone_id", F.col("hour").alias("ds"), "first_day", "last_day", "first_micro", "last_micro")
+    seen = F.col("origin_day") + 1
+    return (
+        rows.join(present, ["zone_id", "ds"])
+        .filter(F.col("first_day") <= seen)
+        .withColumn("actual", load_at(seen))
+        .drop("first_day", "last_day", "first_micro", "last_micro")
+    )
+
+
 def forecast_bands(forecast_rows: DataFrame) -> DataFrame:
     """``zone_id, origin_day, step, spread, lower, upper`` from a forecast with parts."""
     return forecast_rows.select(

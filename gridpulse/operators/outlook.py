@@ -17,11 +17,11 @@ def _keep(df: DataFrame) -> DataFrame:
 def forecast_for_origins(readings: DataFrame, first_origin: int, last_origin: int, periods: int = 24, with_parts=False, cut=_keep):
     """Forecast rows and gate rows for a range of origin days.
 
-    ``cut`` materialises the per-origin history, which the profile, the
-    ratios and the gate all read.
+    ``cut`` materialises the hourly table, which the profile, the ratios
+    and the gate all read.
     """
-    history = cut(fc.origin_history(series.hourly_by_day(readings), first_origin, last_origin))
-    return fc.forecast(history, periods, with_parts=with_parts), fc.history_gate(history)
+    state = fc.forecast_state(cut(series.hourly_by_day(readings)), first_origin, last_origin)
+    return fc.forecast(state, periods, with_parts=with_parts), state.gate
 
 
 def next_day_outlook(readings: DataFrame, zones: DataFrame, day: int, cut=_keep) -> DataFrame:

@@ -106,54 +106,51 @@ def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3) -> Da
 # -------------------------------------------------------------- forecast
 
 
-def _history(spark, tables_dir, origin: int) -> DataFrame:
+def _state(spark, tables_dir, first: int, last: int | None = None) -> fc.ForecastState:
     readings = _tables(spark, tables_dir).meter_readings
-    return _cut(spark)(fc.origin_history(series.hourly_by_day(readings), origin, origin))
+    hourly = _cut(spark)(series.hourly_by_day(readings))
+    return fc.forecast_state(hourly, first, first if last is None else last)
 
 
 def history_gate(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    return fc.history_gate(_history(spark, tables_dir, origin))
+    return fc.history_gate(_state(spark, tables_dir, origin))
 
 
 def seasonal_profile(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    return fc.seasonal_profile(_history(spark, tables_dir, origin))
+    return fc.seasonal_profile(_state(spark, tables_dir, origin))
 
 
 def profile_lookup(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    h = _history(spark, tables_dir, origin)
-    return fc.profile_lookup(fc.profile_maps(fc.seasonal_profile(h)))
+    return fc.profile_lookup(fc.profile_maps(_state(spark, tables_dir, origin).cells))
 
 
 def anomaly_ratios(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    h = _history(spark, tables_dir, origin)
-    return fc.anomaly_ratios(h, fc.profile_maps(fc.seasonal_profile(h)))
+    state = _state(spark, tables_dir, origin)
+    return fc.anomaly_ratios(state, fc.profile_maps(state.cells))
 
 
 def anomaly_multiplier(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    h = _history(spark, tables_dir, origin)
-    maps = fc.profile_maps(fc.seasonal_profile(h))
-    return fc.anomaly_multiplier(fc.history_gate(h), fc.anomaly_ratios(h, maps))
+    state = _state(spark, tables_dir, origin)
+    return fc.anomaly_multiplier(state.gate, fc.anomaly_ratios(state, fc.profile_maps(state.cells)))
 
 
 def forecast_horizon(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
-    h = _history(spark, tables_dir, origin)
-    return fc.forecast_horizon(fc.history_gate(h), periods).select(
+    return fc.forecast_horizon(_state(spark, tables_dir, origin).gate, periods).select(
         "zone_id", "origin_day", F.col("step").cast("int").alias("step"), "ds"
     )
 
 
 def forecast(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
-    return fc.forecast(_history(spark, tables_dir, origin), periods)
+    return fc.forecast(_state(spark, tables_dir, origin), periods)
 
 
 def forecast_bands(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
-    rows = fc.forecast(_history(spark, tables_dir, origin), periods, with_parts=True)
-    return fc.forecast_bands(rows)
+    return fc.forecast_bands(fc.forecast(_state(spark, tables_dir, origin), periods, with_parts=True))
 
 
 def forecast_stress(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
     t = _tables(spark, tables_dir)
-    rows = fc.forecast(_history(spark, tables_dir, origin), periods)
+    rows = fc.forecast(_state(spark, tables_dir, origin), periods)
     return stress.forecast_stress(rows, stress.zone_capacity(t.grid_zones))
 
 
@@ -192,14 +189,11 @@ def _backtest_inputs(spark, tables_dir, current_day, test_days):
     if span is None:
         raise ValueError("no backtest origins")
     first, last = span
-    history = _cut(spark)(fc.origin_history(series.hourly_by_day(t.meter_readings), first, last + 1))
-    return t, history, first, last
+    return t, _state(spark, tables_dir, first, last + 1), first, last
 
 
 def forecast_errors(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    history = _cut(spark)(fc.origin_history(series.hourly_by_day(t.meter_readings), origin, origin + 1))
-    return backtest.forecast_errors(history, origin, origin)
+    return backtest.forecast_errors(_state(spark, tables_dir, origin, origin + 1), origin, origin)
 
 
 def backtest_folds(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
@@ -546,7 +540,7 @@ def integrity_audit(spark, tables_dir) -> DataFrame:
 def forecasts_replace(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
     """Writes the new forecast table (processed zones: all registered zones)."""
     t = _tables(spark, tables_dir)
-    rows = fc.forecast(_history(spark, tables_dir, origin)).join(
+    rows = fc.forecast(_state(spark, tables_dir, origin)).join(
         t.grid_zones.select("zone_id").distinct(), "zone_id", "left_semi"
     )
     anchors = series.zone_anchors(t.meter_readings)

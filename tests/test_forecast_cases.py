@@ -26,8 +26,8 @@ def readings_from_levels(spark, levels, zone="z1", hours=None):
 
 
 def run_forecast(spark, readings, origin, periods=24):
-    history = fc.origin_history(series.hourly_by_day(readings), origin, origin)
-    return {r.step: r for r in fc.forecast(history, periods, with_parts=True).collect()}
+    state = fc.forecast_state(series.hourly_by_day(readings), origin, origin)
+    return {r.step: r for r in fc.forecast(state, periods, with_parts=True).collect()}
 
 
 @pytest.mark.parametrize(
@@ -92,8 +92,8 @@ def test_backtest_pools_hours_over_folds(spark):
     readings = readings_from_levels(spark, [10, 10, 10, 20])
     first, last = bt.fold_origins(current_day=4, test_days=3)
     assert (first, last) == (2, 3)
-    history = fc.origin_history(series.hourly_by_day(readings), first, last + 1)
-    errors = bt.forecast_errors(history, first, last)
+    state = fc.forecast_state(series.hourly_by_day(readings), first, last + 1)
+    errors = bt.forecast_errors(state, first, last)
     daily = {r.origin_day: r for r in bt.backtest_daily(errors).collect()}
     assert (daily[2].mape, daily[2].rmse) == (0.0, 0.0)
     assert (daily[3].mape, daily[3].rmse) == (50.0, 10.0)
@@ -136,8 +136,7 @@ def test_double_threshold_counts_30_6_as_stressed(spark):
 
 def test_forecast_stress_on_the_step_series(spark):
     readings = readings_from_levels(spark, [10, 10, 16])
-    history = fc.origin_history(series.hourly_by_day(readings), 3, 3)
-    rows = fc.forecast(history)
+    rows = fc.forecast(fc.forecast_state(series.hourly_by_day(readings), 3, 3))
     for capacity, expected in ((15.0, (0, 14, 15, 16.0, 6.7, "critical")), (20.0, None)):
         cap = spark.createDataFrame([("z1", capacity)], "zone_id string, capacity_kw double")
         out = stress.forecast_stress(rows, cap).collect()
@@ -161,6 +160,6 @@ def test_zones_do_not_affect_each_other(spark):
     z1 = readings_from_levels(spark, [10, 12, 11], zone="z1")
     z2 = readings_from_levels(spark, [50, 5, 70], zone="z2")
     alone = run_forecast(spark, z1, 3)
-    history = fc.origin_history(series.hourly_by_day(z1.unionByName(z2)), 3, 3)
-    both = {r.step: r for r in fc.forecast(history).filter("zone_id = 'z1'").collect()}
+    state = fc.forecast_state(series.hourly_by_day(z1.unionByName(z2)), 3, 3)
+    both = {r.step: r for r in fc.forecast(state).filter("zone_id = 'z1'").collect()}
     assert [alone[i].yhat for i in range(24)] == pytest.approx([both[i].yhat for i in range(24)])
