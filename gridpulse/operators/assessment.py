@@ -27,7 +27,13 @@ from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
 from gridpulse.functions.time import day_number, whole_hours_between
 from gridpulse.operators import advice, stress
 from gridpulse.operators import forecast as fc
-from gridpulse.operators.series import hourly_by_day, rank_contributors, zone_anchors
+from gridpulse.operators.series import (
+    hourly_by_day,
+    rank_contributors,
+    within_bounds,
+    zone_anchors,
+    zone_day_bounds,
+)
 
 
 @dataclass
@@ -112,8 +118,10 @@ def assess(
 
     stressed = df.filter("stressed")
     wanted = stressed.select("zone_id", "day")
+    bounds = zone_day_bounds(wanted, anchors)
     rows = (
-        readings.select("zone_id", "household_id", "archetype", "ts", "load_kw")
+        within_bounds(readings, bounds)
+        .select("zone_id", "household_id", "archetype", "ts", "load_kw")
         .join(anchors, "zone_id")
         .withColumn("day", day_number(whole_hours_between("anchor", "ts")))
         .join(wanted, ["zone_id", "day"], "left_semi")

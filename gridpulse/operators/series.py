@@ -72,9 +72,11 @@ def hourly_by_day(readings: DataFrame) -> DataFrame:
     then has one row per day, so a day filter followed by a sum over days
     gives exactly the rows of the chosen days.
     """
-    anchors = zone_anchors(readings)
+    totals = instant_totals(readings)
+    # Anchors come from the per-instant totals: same earliest time, one scan.
+    anchors = totals.groupBy("zone_id").agg(F.min("ts").alias("anchor"))
     return (
-        with_day(instant_totals(readings), anchors)
+        with_day(totals, anchors)
         .groupBy("zone_id", "day", hour_start("ts").alias("hour"))
         .agg(exact_sum("load_kw").alias("load_kw"))
     )
@@ -145,6 +147,33 @@ def series_tail(series: DataFrame, n: int = 24, keys=("zone_id",)) -> DataFrame:
     )
 
 
+def zone_day_bounds(zone_days: DataFrame, anchors: DataFrame) -> tuple[str, str] | None:
+    """Earliest start and latest end (UTC text) of the given zone days.
+
+    A filter on the derived ``day`` cannot reach the Parquet scan; a plain
+    time range computed from these two values can, so the scan skips row
+    groups (and date partitions) outside the days of interest.
+    """
+    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    row = (
+        zone_days.join(anchors, "zone_id")
+        .agg(
+            F.date_format(F.min(F.timestamp_add("HOUR", (F.col("day") - 1) * 24, F.col("anchor"))), fmt).alias("lo"),
+            F.date_format(F.max(F.timestamp_add("HOUR", F.col("day") * 24, F.col("anchor"))), fmt).alias("hi"),
+        )
+        .first()
+    )
+    return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+
+
+def within_bounds(readings: DataFrame, bounds: tuple[str, str] | None) -> DataFrame:
+    """Readings inside ``bounds`` (none when there are no bounds)."""
+    if bounds is None:
+        return readings.filter(F.lit(False))
+    lo, hi = bounds
+    return readings.filter((F.col("ts") >= F.to_timestamp(F.lit(lo))) & (F.col("ts") < F.to_timestamp(F.lit(hi))))
+
+
 def household_day_load(readings: DataFrame, day: int) -> DataFrame:
     """Mean load per zone, household and archetype on one zone day.
 
@@ -152,8 +181,9 @@ def household_day_load(readings: DataFrame, day: int) -> DataFrame:
     the unrounded ``mean_load_kw`` used for ranking.
     """
     anchors = zone_anchors(readings)
+    bounds = zone_day_bounds(anchors.select("zone_id", F.lit(day).alias("day")), anchors)
     rows = with_day(
-        readings.select("zone_id", "household_id", "archetype", "ts", "load_kw"), anchors
+        within_bounds(readings, bounds).select("zone_id", "household_id", "archetype", "ts", "load_kw"), anchors
     ).filter(F.col("day") == day)
     return (
         rows.groupBy("zone_id", "household_id", "archetype")
