@@ -22,6 +22,8 @@ which equals the batch hourly load over every row received so far.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,56 +117,80 @@ class HourlyLoadStream:
         slices = rows.groupBy("zone_id", hour_start("ts").alias("hour")).agg(
             F.sum(micro_units("load_kw")).alias("micro_kw"),
             F.count("load_kw").alias("loads"),
-            F.max("ts").alias("max_ts"),
         )
-        slices.drop("max_ts").write.mode("overwrite").parquet(self._p(f"ledger/epoch={epoch}"))
-        batch_max = spark.read.parquet(self._p(f"ledger/epoch={epoch}")).agg(F.max("hour")).first()[0]
+        slices.write.mode("overwrite").parquet(self._p(f"ledger/epoch={epoch}"))
         seen = rows.agg(F.max("ts").alias("max_ts")).first()["max_ts"]
         spark.createDataFrame([(seen,)], "max_ts timestamp").write.mode("overwrite").parquet(
             self._p(f"progress/epoch={epoch}")
         )
-        if batch_max is None:
+        if seen is None:
             return
         before = self._watermark_before(epoch)
-        now = max([t for t in (before, seen) if t is not None], default=None)
-        delay = F.expr(f"INTERVAL {self.delay_hours} HOURS")
-        hour_end = F.timestamp_add("HOUR", F.lit(1), F.col("hour"))
+        now = max(t for t in (before, seen) if t is not None)
+        delay = dt.timedelta(hours=self.delay_hours)
+        # An hour closes when a reading at least `delay` past its end has arrived.
+        hour_cut_before = before - delay - dt.timedelta(hours=1) if before is not None else None
+        hour_cut_now = now - delay - dt.timedelta(hours=1)
+        ledger = spark.read.parquet(self._p("ledger"))
+        hour = F.col("hour")
 
-        def closed_at(limit):
-            if limit is None:
-                return F.lit(False)
-            return hour_end + delay <= F.lit(limit)
+        newly_rows = ledger.filter(hour <= F.lit(hour_cut_now))
+        if hour_cut_before is not None:
+            newly_rows = newly_rows.filter(hour > F.lit(hour_cut_before))
+        ledger_totals(newly_rows).write.mode("overwrite").parquet(self._p(f"emitted/epoch={epoch}"))
 
-        ledger = spark.read.parquet(self._p("ledger"))
-        totals = ledger_totals(ledger)
-        newly = totals.filter(closed_at(now) & ~closed_at(before))
-        newly.write.mode("overwrite").parquet(self._p(f"emitted/epoch={epoch}"))
         touched = spark.read.parquet(self._p(f"ledger/epoch={epoch}")).select("zone_id", "hour")
-        late = touched.filter(closed_at(before))
+        if hour_cut_before is None:
+            late = touched.limit(0)
+        else:
+            late = touched.filter(hour <= F.lit(hour_cut_before))
         late.write.mode("overwrite").parquet(self._p(f"late/epoch={epoch}"))
-        corrected = totals.join(late, ["zone_id", "hour"], "left_semi")
+        late = spark.read.parquet(self._p(f"late/epoch={epoch}"))
+        span = late.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+        if span["lo"] is not None:
+            late_rows = ledger.filter((hour >= F.lit(span["lo"])) & (hour <= F.lit(span["hi"])))
+            corrected = ledger_totals(late_rows.join(late, ["zone_id", "hour"], "left_semi"))
+        else:
+            corrected = late.select("zone_id", "hour", F.lit(None).cast("double").alias("load_kw"))
         corrected.write.mode("overwrite").parquet(self._p(f"corrections/epoch={epoch}"))
 
         if self.zones is not None:
-            day_end = F.timestamp_add("DAY", F.lit(1), F.to_timestamp(F.to_date("hour")))
-
-            def day_closed(limit):
-                if limit is None:
-                    return F.lit(False)
-                return day_end + delay <= F.lit(limit)
-
-            days = (
-                totals.filter(day_closed(now) & ~day_closed(before))
-                .select("zone_id", F.to_date("hour").alias("date"))
-                .unionByName(late.select("zone_id", F.to_date("hour").alias("date")))
-                .distinct()
-            )
-            hourly = totals.withColumn("date", F.to_date("hour")).join(days, ["zone_id", "date"], "left_semi").drop("date")
-            stress = daily_stress(hourly, self.zones)
-            versions = days.join(self.zones.select("zone_id").distinct(), "zone_id", "left_semi").join(
-                stress, ["zone_id", "date"], "left"
-            ).withColumn("stressed", F.col("window_start").isNotNull()).withColumn("version", F.lit(epoch))
-            versions.write.mode("overwrite").parquet(self._p(f"stress/epoch={epoch}"))
+            self._emit_days(ledger, late, before, now, delay, epoch)
+
+    def _emit_days(self, ledger: DataFrame, late: DataFrame, before, now, delay, epoch: int) -> None:
+        """Daily stress for dates that closed in this epoch or got late rows."""
+        one_day = dt.timedelta(days=1)
+
+        def midnight(t):
+            return dt.datetime(t.year, t.month, t.day, tzinfo=t.tzinfo)
+
+        # A date closes when a reading at least `delay` past its end has arrived.
+        last_start = midnight(now - delay - one_day)
+        first_start = midnight(before - delay - one_day) + one_day if before is not None else None
+        ranges = []
+        if first_start is None or first_start <= last_start:
+            ranges.append((first_start, last_start + one_day))
+        late_dates = [r["date"] for r in late.select(F.to_date("hour").alias("date")).distinct().collect()]
+        for d in late_dates:
+            start = dt.datetime(d.year, d.month, d.day)
+            ranges.append((start, start + one_day))
+        if not ranges:
+            return
+        hour = F.col("hour")
+        cond = None
+        for lo, hi in ranges:
+            c = hour < F.lit(hi) if lo is None else (hour >= F.lit(lo)) & (hour < F.lit(hi))
+            cond = c if cond is None else cond | c
+        totals = ledger_totals(ledger.filter(cond))
+        days = totals.select("zone_id", F.to_date("hour").alias("date")).distinct()
+        stress = daily_stress(totals, self.zones)
+        versions = (
+            days.join(self.zones.select("zone_id").distinct(), "zone_id", "left_semi")
+            .join(stress, ["zone_id", "date"], "left")
+            .withColumn("stressed", F.col("window_start").isNotNull())
+            .withColumn("version", F.lit(epoch))
+        )
+        versions.write.mode("overwrite").parquet(self._p(f"stress/epoch={epoch}"))
 
     def start(self, source: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint_dir)
