@@ -28,10 +28,10 @@ from gridpulse.functions.time import day_number, whole_hours_between
 from gridpulse.operators import advice, stress
 from gridpulse.operators import forecast as fc
 from gridpulse.operators.series import (
+    anchors_from_hourly,
     hourly_by_day,
     rank_contributors,
     within_bounds,
-    zone_anchors,
     zone_day_bounds,
 )
 
@@ -43,6 +43,7 @@ class Assessment:
     events: DataFrame  # new stress events
     recommendations: DataFrame  # new recommendations
     outcomes: DataFrame  # stress_with_fallback rows per zone and day
+    anchors: DataFrame  # zone_id, anchor
 
 
 def event_id_expr(zone_col, day_col):
@@ -54,7 +55,9 @@ def _keep(df: DataFrame) -> DataFrame:
     return df
 
 
-def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, last_day: int, periods: int = 24, cut=_keep):
+def outcomes_for_days(
+    readings: DataFrame, zones: DataFrame, first_day: int, last_day: int, periods: int = 24, cut=_keep, hourly=None
+):
     """stress_with_fallback rows for days ``first..last`` plus the forecast rows used.
 
     ``cut`` materialises the hourly table, which several branches of the
@@ -62,7 +65,7 @@ def outcomes_for_days(readings: DataFrame, zones: DataFrame, first_day: int, las
     """
     if first_day < 2 or last_day < first_day:
         raise ValueError("days must satisfy 2 <= first <= last")
-    hourly = cut(hourly_by_day(readings))
+    hourly = cut(hourly_by_day(readings)) if hourly is None else hourly
     cap = stress.zone_capacity(zones)
     state = fc.forecast_state(hourly, first_day - 1, last_day - 1)
     rows = fc.forecast(state, periods).withColumn("day", (F.col("origin_day") + 1).cast("int"))
@@ -100,9 +103,10 @@ def assess(
     checkpoint.
     """
     last_day = first_day if last_day is None else last_day
-    outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut)
+    hourly = cut(hourly_by_day(readings))
+    outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut, hourly=hourly)
     fc_rows = cut(fc_rows.select("zone_id", "origin_day", "day", "ds", "yhat"))
-    anchors = cut(zone_anchors(readings))
+    anchors = cut(anchors_from_hourly(hourly))
     latest_end = stored_events.groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
     names = zones.groupBy("zone_id").agg(F.first("zone_name", ignorenulls=True).alias("zone_name"))
     df = (
@@ -200,7 +204,7 @@ def assess(
     )
     processed = df.filter(F.col("has_readings") & ~F.col("suppressed")).select("zone_id", "day")
     forecasts = fc_rows.join(processed, ["zone_id", "day"], "left_semi")
-    return Assessment(results, forecasts, events, recs, outcomes)
+    return Assessment(results, forecasts, events, recs, outcomes, anchors)
 
 
 def replace_forecasts(stored: DataFrame, new_rows: DataFrame, processed_zones: DataFrame) -> DataFrame:

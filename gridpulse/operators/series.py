@@ -65,8 +65,15 @@ def instant_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("zone_id", "ts").agg(exact_sum("load_kw").alias("load_kw"))
 
 
+def anchors_from_hourly(hourly_days: DataFrame) -> DataFrame:
+    """Zone anchors from an hourly table (its ``first_ts`` column), without
+    scanning the readings again."""
+    return hourly_days.groupBy("zone_id").agg(F.min("first_ts").alias("anchor"))
+
+
 def hourly_by_day(readings: DataFrame) -> DataFrame:
-    """Zone load per zone day and clock hour: ``zone_id, day, hour, load_kw``.
+    """Zone load per zone day and clock hour: ``zone_id, day, hour, load_kw``
+    and ``first_ts`` (the earliest reading time in the row).
 
     With an anchor off the hour one clock hour can belong to two days; it
     then has one row per day, so a day filter followed by a sum over days
@@ -78,7 +85,7 @@ def hourly_by_day(readings: DataFrame) -> DataFrame:
     return (
         with_day(totals, anchors)
         .groupBy("zone_id", "day", hour_start("ts").alias("hour"))
-        .agg(exact_sum("load_kw").alias("load_kw"))
+        .agg(exact_sum("load_kw").alias("load_kw"), F.min("ts").alias("first_ts"))
     )
 
 

@@ -106,9 +106,13 @@ def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3) -> Da
 # -------------------------------------------------------------- forecast
 
 
-def _state(spark, tables_dir, first: int, last: int | None = None) -> fc.ForecastState:
-    readings = _tables(spark, tables_dir).meter_readings
-    hourly = _cut(spark)(series.hourly_by_day(readings))
+def _hourly(spark, tables_dir) -> DataFrame:
+    """The materialised hourly table (zone, day, hour), read by several branches."""
+    return _cut(spark)(series.hourly_by_day(_tables(spark, tables_dir).meter_readings))
+
+
+def _state(spark, tables_dir, first: int, last: int | None = None, hourly: DataFrame | None = None) -> fc.ForecastState:
+    hourly = _hourly(spark, tables_dir) if hourly is None else hourly
     return fc.forecast_state(hourly, first, first if last is None else last)
 
 
@@ -540,11 +544,11 @@ def integrity_audit(spark, tables_dir) -> DataFrame:
 def forecasts_replace(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
     """Writes the new forecast table (processed zones: all registered zones)."""
     t = _tables(spark, tables_dir)
-    rows = fc.forecast(_state(spark, tables_dir, origin)).join(
+    hourly = _hourly(spark, tables_dir)
+    rows = fc.forecast(_state(spark, tables_dir, origin, hourly=hourly)).join(
         t.grid_zones.select("zone_id").distinct(), "zone_id", "left_semi"
     )
-    anchors = series.zone_anchors(t.meter_readings)
-    rows = rows.join(anchors, "zone_id").withColumn(
+    rows = rows.join(series.anchors_from_hourly(hourly), "zone_id").withColumn(
         "created_at", F.timestamp_add("HOUR", F.lit(origin * 24), F.col("anchor"))
     )
     table = assessment.replace_forecasts(t.zone_forecasts, rows, t.grid_zones)
@@ -555,8 +559,9 @@ def forecasts_replace(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFr
 def stress_events_append(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
     """Appends the day's events (ids from zone and day) not stored yet; returns them."""
     t = _tables(spark, tables_dir)
-    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, day, day, cut=_cut(spark))
-    anchors = series.zone_anchors(t.meter_readings)
+    hourly = _hourly(spark, tables_dir)
+    outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, day, day, hourly=hourly)
+    anchors = series.anchors_from_hourly(hourly)
     candidates = (
         outcomes.filter(F.col("outcome") != "calm")
         .join(anchors, "zone_id", "left")
@@ -637,8 +642,7 @@ def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refre
     forecasts = assessment.latest_forecasts(result.forecasts).join(
         result.results.select("zone_id", "day").distinct(), ["zone_id", "day"], "left_semi"
     )
-    anchors = series.zone_anchors(t.meter_readings)
-    forecasts = forecasts.join(anchors, "zone_id").withColumn(
+    forecasts = forecasts.join(result.anchors, "zone_id").withColumn(
         "created_at", F.timestamp_add("HOUR", (F.col("day") - 1) * 24, F.col("anchor"))
     )
     processed = forecasts.select("zone_id").distinct()
