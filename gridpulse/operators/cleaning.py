@@ -308,7 +308,7 @@ JUDGED_CTES_SQL = """raw_lines AS (
 parsed AS (
     SELECT *,
            CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}( UTC|Z|\\+00:00)?')
-                THEN try_strptime(substr(ts_text, 1, 10) || ' ' || substr(ts_text, 12, 8), '%Y-%m-%d %H:%M:%S') END AS ts,
+                THEN timezone('UTC', try_strptime(substr(ts_text, 1, 10) || ' ' || substr(ts_text, 12, 8), '%Y-%m-%d %H:%M:%S')) END AS ts,
            CASE WHEN regexp_full_match(load_text, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
                  AND isfinite(TRY_CAST(load_text AS DOUBLE)) THEN TRY_CAST(load_text AS DOUBLE) + 0.0 END AS parsed_load,
            CASE WHEN regexp_full_match(temp_text, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
