@@ -106,7 +106,7 @@ def assess(
     hourly = cut(hourly_by_day(readings))
     outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut, hourly=hourly)
     fc_rows = cut(fc_rows.select("zone_id", "origin_day", "day", "ds", "yhat"))
-    anchors = cut(anchors_from_hourly(hourly))
+    anchors = anchors_from_hourly(hourly)
     latest_end = stored_events.groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
     names = zones.groupBy("zone_id").agg(F.first("zone_name", ignorenulls=True).alias("zone_name"))
     df = (

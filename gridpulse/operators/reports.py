@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import STRESS_THRESHOLD
-from gridpulse.functions.numeric import exact_sum
+from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
 from gridpulse.functions.ranking import global_position
 from gridpulse.functions.time import hour_start
 
@@ -273,6 +273,33 @@ def context_documents(households: DataFrame, zones: DataFrame, events: DataFrame
     )
 
 
+def zone_day_weather(readings: DataFrame) -> DataFrame:
+    """Temperature beside load per zone and UTC date, to see how heat drives
+    the daily peak: ``zone_id, date, mean_temp_c, min_temp_c, max_temp_c,
+    readings_with_temp, peak_kw``."""
+    temps = readings.groupBy("zone_id", F.to_date("ts").alias("date")).agg(
+        F.avg("temperature_c").alias("mean_temp_c"),
+        F.min("temperature_c").alias("min_temp_c"),
+        F.max("temperature_c").alias("max_temp_c"),
+        F.count("temperature_c").alias("readings_with_temp"),
+    )
+    return temps.join(daily_peaks(readings), ["zone_id", "date"], "left").select(
+        "zone_id", "date", "mean_temp_c", "min_temp_c", "max_temp_c", "readings_with_temp", "peak_kw"
+    )
+
+
+def household_load_profile(readings: DataFrame) -> DataFrame:
+    """Each household's mean load per UTC hour of day and day type, so that
+    nudges can name the hours it actually uses: ``zone_id, household_id,
+    hour, is_weekend, samples, mean_load_kw`` (3 places)."""
+    return (
+        readings.filter(F.col("load_kw").isNotNull())
+        .groupBy("zone_id", "household_id", F.hour("ts").alias("hour"), (F.weekday("ts") >= 5).alias("is_weekend"))
+        .agg(F.count("*").alias("samples"), exact_avg("load_kw").alias("mean"))
+        .select("zone_id", "household_id", "hour", "is_weekend", "samples", round_half_away("mean", 3).alias("mean_load_kw"))
+    )
+
+
 # ----------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -412,3 +439,16 @@ DERIVED_RESET_SQL = """
 SELECT 'zone_forecasts' AS table_name, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM zone_forecasts
 UNION ALL SELECT 'stress_events', count(*), 0 FROM stress_events
 UNION ALL SELECT 'recommendations', count(*), 0 FROM recommendations"""
+
+ZONE_DAY_WEATHER_SQL = "WITH " + DAILY_PEAKS_CTE_SQL + """
+SELECT t.zone_id, t.date, t.mean_temp_c, t.min_temp_c, t.max_temp_c, t.readings_with_temp, p.peak_kw
+FROM (
+    SELECT zone_id, CAST(ts AS DATE) AS date, avg(temperature_c) AS mean_temp_c, min(temperature_c) AS min_temp_c,
+           max(temperature_c) AS max_temp_c, count(temperature_c) AS readings_with_temp
+    FROM meter_readings GROUP BY 1, 2
+) t LEFT JOIN daily_peaks p ON p.zone_id = t.zone_id AND p.date = t.date"""
+
+HOUSEHOLD_LOAD_PROFILE_SQL = """
+SELECT zone_id, household_id, CAST(hour(ts) AS INTEGER) AS hour, isodow(ts) >= 6 AS is_weekend, count(*) AS samples,
+       CAST(round(CAST(sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 / count(*) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS mean_load_kw
+FROM meter_readings WHERE load_kw IS NOT NULL GROUP BY 1, 2, 3, 4"""

@@ -528,6 +528,14 @@ def temperature_range(spark, tables_dir) -> DataFrame:
     return reports.temperature_range(_tables(spark, tables_dir).meter_readings)
 
 
+def zone_day_weather(spark, tables_dir) -> DataFrame:
+    return reports.zone_day_weather(_tables(spark, tables_dir).meter_readings)
+
+
+def household_load_profile(spark, tables_dir) -> DataFrame:
+    return reports.household_load_profile(_tables(spark, tables_dir).meter_readings)
+
+
 def event_window_peaks(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     return reports.event_window_peaks(t.stress_events, t.meter_readings)

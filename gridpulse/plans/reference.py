@@ -167,6 +167,8 @@ def _report_family() -> dict[str, str]:
         "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
         "csv_export": rp.CSV_EXPORT_SQL,
+        "zone_day_weather": rp.ZONE_DAY_WEATHER_SQL,
+        "household_load_profile": rp.HOUSEHOLD_LOAD_PROFILE_SQL,
         "derived_reset": rp.DERIVED_RESET_SQL,
         "mark_sent": ob.MARK_SENT_SQL,
         "delivery_routing": routing + "\n" + ob.DELIVERY_ROUTING_SELECT.replace("__WS__", ad.WS_SQL).replace(
