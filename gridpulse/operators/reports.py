@@ -10,6 +10,7 @@ from gridpulse.config import STRESS_THRESHOLD
 from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
 from gridpulse.functions.ranking import global_position
 from gridpulse.functions.time import hour_start
+from gridpulse.operators.series import within_bounds
 
 
 def _top_n(df: DataFrame, order, n: int, rank: str = "rank") -> DataFrame:
@@ -161,8 +162,14 @@ def event_window_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
         F.explode(F.sequence("h0", F.greatest("h0", "h1"), F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     )
     wanted = hours.select("zone_id", "hour").distinct()
+    span = wanted.agg(
+        F.date_format(F.min("hour"), "yyyy-MM-dd HH:mm:ss").alias("lo"),
+        F.date_format(F.max("hour") + F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd HH:mm:ss").alias("hi"),
+    ).first()
+    bounds = None if span is None or span["lo"] is None else (span["lo"], span["hi"])
     loads = (
-        readings.filter(F.col("load_kw").isNotNull())
+        within_bounds(readings, bounds)
+        .filter(F.col("load_kw").isNotNull())
         .select("zone_id", hour_start("ts").alias("hour"), "load_kw")
         .join(wanted, ["zone_id", "hour"], "left_semi")
         .groupBy("zone_id", "hour")
@@ -184,10 +191,12 @@ def event_window_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def unregistered_zones(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    # Count per meter first (partial aggregation), so the anti-join shuffles
+    # one row per meter rather than every reading of a busy zone.
     per_meter = (
-        readings.join(zones.select("zone_id"), "zone_id", "left_anti")
-        .groupBy("zone_id", "household_id")
+        readings.groupBy("zone_id", "household_id")
         .agg(F.count("*").alias("n"))
+        .join(zones.select("zone_id"), "zone_id", "left_anti")
     )
     return per_meter.groupBy("zone_id").agg(
         F.sum("n").cast("bigint").alias("readings"), F.count("household_id").alias("meters")
