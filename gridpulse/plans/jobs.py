@@ -21,6 +21,7 @@ from gridpulse.operators import (
     outbox,
     outlook,
     reports,
+    scenarios,
     series,
     stress,
 )
@@ -528,6 +529,15 @@ def temperature_range(spark, tables_dir) -> DataFrame:
     return reports.temperature_range(_tables(spark, tables_dir).meter_readings)
 
 
+def scenario_overlay(spark, tables_dir) -> DataFrame:
+    """What-if hourly load with every stored stress event replayed as a
+    scenario on its zone day (see :mod:`gridpulse.operators.scenarios`)."""
+    t = _tables(spark, tables_dir)
+    hourly = _hourly(spark, tables_dir)
+    events = scenarios.scenarios_from_events(t.stress_events, series.anchors_from_hourly(hourly))
+    return scenarios.scenario_overlay(hourly.drop("first_ts"), events)
+
+
 def zone_day_weather(spark, tables_dir) -> DataFrame:
     return reports.zone_day_weather(_tables(spark, tables_dir).meter_readings)
 

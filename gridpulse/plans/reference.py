@@ -16,6 +16,7 @@ from gridpulse.operators import cleaning as cl
 from gridpulse.operators import dimensions as dm
 from gridpulse.operators import outbox as ob
 from gridpulse.operators import reports as rp
+from gridpulse.operators import scenarios as sc
 from gridpulse.operators import forecast as fc
 from gridpulse.operators import series as se
 from gridpulse.operators import stress as st
@@ -109,6 +110,7 @@ def reference_statements() -> dict[str, str]:
         "zone_ids": se.ZONE_IDS_SQL,
         "chart_series": se.CHART_SERIES_SQL.format(days_back=3),
         "load_history": se.LOAD_HISTORY_SQL.format(day=DEFAULT_DAY, days=3),
+        "scenario_overlay": "WITH " + se.ANCHORED_READINGS_CTE + sc.SCENARIO_OVERLAY_SELECT,
     }
     out.update(_forecast_family(DEFAULT_ORIGIN))
     out.update(_backtest_family())
