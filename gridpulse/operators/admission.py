@@ -68,7 +68,7 @@ def admitted_uploads(admission: DataFrame, kind: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB): ``adm`` holds one verdict row per uploaded file.
+# Expected-result SQL (DuckDB): ``adm`` holds one verdict row per uploaded file.
 
 # Characters trimmed from text fields: space, tab, LF, CR, FF, VT.
 WS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"

@@ -275,7 +275,7 @@ def recommendation_ids(recs: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB): follows the forecast CTEs (origins first-1 ..
+# Expected-result SQL (DuckDB): follows the forecast CTEs (origins first-1 ..
 # last-1) and the stress-with-fallback CTEs (days first..last).
 
 ASSESSMENT_CTES_SQL = """anchors AS (SELECT zone_id, min(ts) AS anchor FROM meter_readings GROUP BY zone_id),

@@ -121,7 +121,7 @@ def backtest_overall(zones: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB): needs the forecast CTEs over origins
+# Expected-result SQL (DuckDB): needs the forecast CTEs over origins
 # first..last+1; ``errors`` keeps origins up to {last}.
 
 ERRORS_CTE_SQL = """errors AS (

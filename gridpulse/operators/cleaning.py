@@ -294,7 +294,7 @@ def dimension_report(admission: DataFrame, kind: str, received: DataFrame, loade
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB).  ``judged`` tags every line of admitted readings
+# Expected-result SQL (DuckDB).  ``judged`` tags every line of admitted readings
 # files; it follows the admission CTEs.
 
 JUDGED_CTES_SQL = """raw_lines AS (
@@ -472,7 +472,7 @@ FROM (
 
 
 def judged_sql(select: str, skip_stored: bool = False, extra_ctes: str = "") -> str:
-    """Assemble a reference statement over the judged upload lines."""
+    """Assemble a expected-result statement over the judged upload lines."""
     from gridpulse.operators.admission import ADMISSION_CTES_SQL, WS_SQL
 
     judged = (

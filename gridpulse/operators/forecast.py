@@ -349,7 +349,7 @@ def forecast_bands(forecast_rows: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB).  The template covers origins
+# Expected-result SQL (DuckDB).  The template covers origins
 # {first_origin}..{last_origin} and a horizon of {periods} steps; the
 # series anchor CTE comes first.
 
@@ -431,8 +431,8 @@ FORECAST_BANDS_SELECT = (
 )
 
 
-def reference_sql(select: str, first_origin: int, last_origin: int, periods: int = 24, extra_ctes: str = "") -> str:
-    """Assemble a reference statement: anchors, forecast CTEs, optional
+def expected_sql(select: str, first_origin: int, last_origin: int, periods: int = 24, extra_ctes: str = "") -> str:
+    """Assemble a expected-result statement: anchors, forecast CTEs, optional
     extra CTEs, then ``select``."""
     from gridpulse.operators.series import ANCHORED_READINGS_CTE
 

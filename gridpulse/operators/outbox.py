@@ -112,7 +112,7 @@ def dispatch_states(routed: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 MARK_SENT_SQL = """
 SELECT r.rec_id, coalesce(r.sent, false) OR k.last_ok IS NOT NULL AS sent,

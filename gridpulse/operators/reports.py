@@ -204,7 +204,7 @@ def unregistered_zones(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def integrity_audit(zones: DataFrame, households: DataFrame, forecasts: DataFrame, events: DataFrame, recs: DataFrame) -> DataFrame:
-    """Violations of unique, not-null and reference rules, one row per
+    """Violations of unique, not-null and foreign-key rules, one row per
     table, rule and offending value of the column the rule is on."""
 
     def nulls(df, table, col):
@@ -310,7 +310,7 @@ def household_load_profile(readings: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 EVENT_DETAIL_SQL = """
 SELECT e.event_id, e.zone_id, z.zone_name, e.detected_at, e.window_start, e.window_end, e.severity,

@@ -97,7 +97,7 @@ def scenarios_from_events(events: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB): stored events replayed as scenarios over the
+# Expected-result SQL (DuckDB): stored events replayed as scenarios over the
 # hourly zone load (follows the series anchor CTE).
 
 SCENARIO_OVERLAY_SELECT = """,

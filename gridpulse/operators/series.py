@@ -265,7 +265,7 @@ def load_history(
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views by name, session time zone UTC).
+# Expected-result SQL (DuckDB, tables as views by name, session time zone UTC).
 # The tests compare each job with these statements.
 
 # Readings with their zone anchor, whole elapsed hours and zone day.

@@ -149,7 +149,7 @@ def active_event_suppression(zones: DataFrame, events: DataFrame, as_of) -> Data
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB).  STRESS_CTE_SQL expects a CTE
+# Expected-result SQL (DuckDB).  STRESS_CTE_SQL expects a CTE
 # ``loads(zone_id, k, hour, load)`` and yields ``stress`` keyed by zone and k.
 
 STRESS_CTE_SQL = """stress AS (

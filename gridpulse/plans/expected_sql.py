@@ -1,4 +1,4 @@
-"""Reference SQL statements (DuckDB) for the jobs in :mod:`gridpulse.plans.jobs`.
+"""Expected-result SQL statements (DuckDB) for the jobs in :mod:`gridpulse.plans.jobs`.
 
 Each statement computes what the job of the same name returns, with the
 job's default parameters, over the warehouse tables registered as views
@@ -25,7 +25,7 @@ from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN, OPERATOR_EMAIL
 
 def _forecast_family(origin: int) -> dict[str, str]:
     def one(select: str) -> str:
-        return fc.reference_sql(select, origin, origin)
+        return fc.expected_sql(select, origin, origin)
 
     return {
         "history_gate": one(fc.HISTORY_GATE_SELECT),
@@ -36,12 +36,12 @@ def _forecast_family(origin: int) -> dict[str, str]:
         "forecast_horizon": one(fc.FORECAST_HORIZON_SELECT),
         "forecast": one(fc.FORECAST_SELECT),
         "forecast_bands": one(fc.FORECAST_BANDS_SELECT),
-        "forecast_stress": fc.reference_sql(
+        "forecast_stress": fc.expected_sql(
             st.FORECAST_STRESS_SELECT, origin, origin,
             extra_ctes=st.FORECAST_LOADS_CTE_SQL + ",\n" + st.STRESS_CTE_SQL,
         ),
         "forecasts_replace": one(asm.FORECASTS_REPLACE_SELECT),
-        "forecast_errors": fc.reference_sql(
+        "forecast_errors": fc.expected_sql(
             bt.FORECAST_ERRORS_SELECT, origin, origin + 1,
             extra_ctes=bt.ERRORS_CTE_SQL.format(last=origin),
         ),
@@ -52,9 +52,9 @@ def _backtest_family(current_day: int = 30, test_days: int = 3) -> dict[str, str
     first, last = bt.fold_origins(current_day, test_days)
     extra = bt.ERRORS_CTE_SQL.format(last=last)
     return {
-        "backtest_folds": fc.reference_sql(bt.BACKTEST_FOLDS_SELECT.format(first=first, last=last), first, last + 1),
-        "backtest_daily": fc.reference_sql(bt.BACKTEST_DAILY_SELECT, first, last + 1, extra_ctes=extra),
-        "backtest_overall": fc.reference_sql(bt.BACKTEST_OVERALL_SELECT, first, last + 1, extra_ctes=extra),
+        "backtest_folds": fc.expected_sql(bt.BACKTEST_FOLDS_SELECT.format(first=first, last=last), first, last + 1),
+        "backtest_daily": fc.expected_sql(bt.BACKTEST_DAILY_SELECT, first, last + 1, extra_ctes=extra),
+        "backtest_overall": fc.expected_sql(bt.BACKTEST_OVERALL_SELECT, first, last + 1, extra_ctes=extra),
     }
 
 
@@ -69,11 +69,11 @@ def _stress_family(day: int, first_day: int = 2, last_day: int = DEFAULT_DAY) ->
         "observed_stress": st.OBSERVED_STRESS_SQL.format(
             anchored=se.ANCHORED_READINGS_CTE, day=day, stress=st.STRESS_CTE_SQL
         ),
-        "next_day_outlook": fc.reference_sql(
+        "next_day_outlook": fc.expected_sql(
             st.NEXT_DAY_OUTLOOK_SELECT, day - 1, day - 1,
             extra_ctes=st.FORECAST_LOADS_CTE_SQL + ",\n" + st.STRESS_CTE_SQL,
         ),
-        "stress_with_fallback": fc.reference_sql(
+        "stress_with_fallback": fc.expected_sql(
             st.STRESS_WITH_FALLBACK_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback
         ),
         "active_event_suppression": st.ACTIVE_EVENT_SUPPRESSION_SQL,
@@ -91,13 +91,13 @@ def _assessment_sql(first_day: int, last_day: int, st_select: str | None = None)
         obs_stress=st.stress_body("obs_loads"),
     )
     if st_select is not None:
-        return fc.reference_sql(st_select, first_day - 1, last_day - 1, extra_ctes=fallback)
-    return fc.reference_sql(
+        return fc.expected_sql(st_select, first_day - 1, last_day - 1, extra_ctes=fallback)
+    return fc.expected_sql(
         asm.ASSESSMENT_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback + ",\n" + asm.ASSESSMENT_CTES_SQL
     )
 
 
-def reference_statements() -> dict[str, str]:
+def expected_statements() -> dict[str, str]:
     """Query name -> DuckDB statement computing the job's default result."""
     out = {
         "day_index": se.DAY_INDEX_SQL,

@@ -109,6 +109,7 @@ def test_routing_reasons_and_escaping(spark):
         ],
         RECS,
     )
+    # Households, emails and message texts are made up for the test.
     households = spark.createDataFrame(
         [("h1", "z1", None, " h1@mail.example ", "family"), ("h2", "z1", "Bo", "  ", "wfh")],
         "household_id string, zone_id string, name string, email string, archetype string",

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB,
+"""Every job with a expected-result statement returns the same rows as DuckDB,
 on the regular tables and on the odd copy (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -8,10 +8,10 @@ import os
 import pytest
 
 from gridpulse.plans import jobs
-from gridpulse.plans.reference import reference_statements
+from gridpulse.plans.expected_sql import expected_statements
 from tests.conftest import assert_same_rows, data_root, duck_for
 
-STATEMENTS = reference_statements()
+STATEMENTS = expected_statements()
 _DUCK = {}
 
 
@@ -23,7 +23,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference(name, tables, spark):
+def test_job_matches_expected_sql(name, tables, spark):
     folder = os.path.join(data_root(), tables)
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, _duck(folder), STATEMENTS[name])

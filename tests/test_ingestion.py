@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from gridpulse.operators import admission, cleaning, dimensions
 from gridpulse.plans.ingest import ingest_readings
@@ -21,7 +20,7 @@ HH_ROWS = "line_id long, upload_id long, line_no int, household_id string, zone_
 ZONES = "zone_id string, zone_name string, capacity_kw double, household_count int"
 T0 = dt.datetime(2026, 6, 2, 9, 0)
 
-# A dirty readings file; each line notes what should happen to it.
+# A dirty readings file, made up for the test; each line notes what should happen to it.
 DIRTY = [
     ("h1", "z1", "family", "2026-06-01 00:00:00 UTC", "1.0"),  # superseded by the next line
     (" h1 ", "z1", "family", "2026-06-01 00:00:00 UTC", "2.0"),  # kept and trimmed
@@ -132,6 +131,7 @@ def test_zone_upsert_keeps_count_and_is_idempotent(spark):
 
 def test_household_upsert_overwrites_with_null(spark):
     files = spark.createDataFrame([(8, "households", "h.csv", "household_id,zone_id,name,email,archetype", 50, T0)], FILES)
+    # Names and emails are made up for the test.
     households = spark.createDataFrame([("h1", "z1", "Ann", "ann@mail.example", "family")],
                                        "household_id string, zone_id string, name string, email string, archetype string")
     zones = spark.createDataFrame([("z1", "Zone 1", 40.0, 3)], ZONES)
