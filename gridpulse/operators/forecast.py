@@ -72,6 +72,33 @@ def hour_parts(hourly_days: DataFrame) -> DataFrame:
     )
 
 
+def _running_state(hourly_days: DataFrame, inc: DataFrame, first_origin: int, last_origin: int):
+    """Gate and cell totals for every origin from running sums over days.
+
+    Days before the first origin collapse into one base row
+    (origin_day = first - 1); a dense grid of zones x days (x 48 cells)
+    carries the running sums to every origin.
+    """
+    cell_inc = inc.groupBy("zone_id", "origin_day", "k").agg(
+        F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"), F.sum("dsq").alias("dsq")
+    )
+    zone_inc = inc.groupBy("zone_id", "origin_day").agg(F.sum("dn").alias("dn"), F.max("seen").alias("seen"))
+    zones = hourly_days.select("zone_id").distinct()
+    days = zones.select("zone_id", F.explode(F.sequence(F.lit(first_origin - 1), F.lit(last_origin))).alias("origin_day"))
+    gate_run = _running(
+        days.join(zone_inc, ["zone_id", "origin_day"], "left"),
+        ["zone_id"],
+        {"points": (F.sum, "dn"), "last_hour": (F.max, "seen")},
+    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("points"), F.lit(0)) > 0))
+    grid = days.select("zone_id", "origin_day", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("k"))
+    cell_run = _running(
+        grid.join(cell_inc, ["zone_id", "origin_day", "k"], "left"),
+        ["zone_id", "k"],
+        {"n": (F.sum, "dn"), "sum_micro": (F.sum, "dsum"), "sq_micro": (F.sum, "dsq")},
+    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("n"), F.lit(0)) > 0))
+    return gate_run, cell_run
+
+
 def forecast_state(
     hourly_days: DataFrame, first_origin: int, last_origin: int, s: ForecastSettings = FORECAST
 ) -> ForecastState:
@@ -102,19 +129,22 @@ def forecast_state(
         F.when(present_now, cum * cum - prev0 * prev0).otherwise(0).cast("decimal(38,0)").alias("dsq"),
         F.when(present_now, F.col("hour")).alias("seen"),
     )
-    # Days before the first origin collapse into one base row (origin_day = first - 1).
-    cell_inc = inc.groupBy("zone_id", "origin_day", "k").agg(
-        F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"), F.sum("dsq").alias("dsq")
-    )
-    zone_inc = inc.groupBy("zone_id", "origin_day").agg(F.sum("dn").alias("dn"), F.max("seen").alias("seen"))
-
-    zones = hourly_days.select("zone_id").distinct()
-    days = zones.select("zone_id", F.explode(F.sequence(F.lit(first_origin - 1), F.lit(last_origin))).alias("origin_day"))
-    gate_run = _running(
-        days.join(zone_inc, ["zone_id", "origin_day"], "left"),
-        ["zone_id"],
-        {"points": (F.sum, "dn"), "last_hour": (F.max, "seen")},
-    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("points"), F.lit(0)) > 0))
+    if first_origin == last_origin:
+        # One origin: its history is every increment, so plain aggregates do.
+        gate_run = (
+            inc.groupBy("zone_id")
+            .agg(F.sum("dn").alias("points"), F.max("seen").alias("last_hour"))
+            .withColumn("origin_day", F.lit(first_origin))
+            .filter(F.col("points") > 0)
+        )
+        cell_run = (
+            inc.groupBy("zone_id", "k")
+            .agg(F.sum("dn").alias("n"), F.sum("dsum").alias("sum_micro"), F.sum("dsq").alias("sq_micro"))
+            .withColumn("origin_day", F.lit(first_origin))
+            .filter(F.col("n") > 0)
+        )
+    else:
+        gate_run, cell_run = _running_state(hourly_days, inc, first_origin, last_origin)
     gate = gate_run.select(
         "zone_id",
         F.col("origin_day").cast("int").alias("origin_day"),
@@ -126,12 +156,6 @@ def forecast_state(
         .alias("method"),
     )
 
-    grid = days.select("zone_id", "origin_day", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("k"))
-    cell_run = _running(
-        grid.join(cell_inc, ["zone_id", "origin_day", "k"], "left"),
-        ["zone_id", "k"],
-        {"n": (F.sum, "dn"), "sum_micro": (F.sum, "dsum"), "sq_micro": (F.sum, "dsq")},
-    ).filter((F.col("origin_day") >= first_origin) & (F.coalesce(F.col("n"), F.lit(0)) > 0))
     n = F.col("n")
     mean = (F.col("sum_micro").cast("double") / n) / F.lit(float(LOAD_SCALE))
     spread_num = (n.cast("decimal(38,0)") * F.col("sq_micro") - F.col("sum_micro") * F.col("sum_micro")).cast("double")
