@@ -320,6 +320,54 @@ def forecast_horizon(gate: DataFrame, periods: int = 24, s: ForecastSettings = F
     )
 
 
+def _model(state: ForecastState, s: ForecastSettings) -> DataFrame:
+    """One row per zone and origin with enough history: profile map, gate
+    fields and the anomaly multiplier ``a`` and volatility ``v``.
+
+    The (at most ``tail_rows``) latest history rows travel as an array, so
+    the ratios, their median and their spread are array expressions on that
+    row rather than extra joins and aggregations.
+    """
+    maps = profile_maps(state.cells)
+    tails = state.tail.groupBy(*KEYS).agg(F.collect_list(F.struct("ds", "y")).alias("tail"))
+    model = (
+        state.gate.filter(F.col("points") >= s.min_points)
+        .select(*KEYS, "last_hour", "method")
+        .join(maps, KEYS)
+        .join(tails, KEYS, "left")
+    )
+    pairs = F.transform(
+        F.coalesce(F.col("tail"), F.array().cast("array<struct<ds:timestamp,y:double>>")),
+        lambda t: F.struct(
+            t["y"].alias("y"),
+            F.try_element_at(F.col("cells"), _cell_key(F.hour(t["ds"]), is_weekend(t["ds"])))["mean"].alias("e"),
+        ),
+    )
+    ratios = F.array_sort(F.transform(F.filter(pairs, lambda p: p["e"] != 0), lambda p: p["y"] / p["e"]))
+    n = F.size(F.col("r"))
+    middle = F.element_at(F.col("r"), ((n + 1) / 2).cast("int"))
+    median = (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(n % 2 == 1, middle)
+        .otherwise((F.element_at(F.col("r"), (n / 2).cast("int")) + F.element_at(F.col("r"), (n / 2 + 1).cast("int"))) / 2)
+    )
+    mean_r = F.aggregate(F.col("r"), F.lit(0.0), lambda acc, x: acc + x) / n
+    sd = F.sqrt(F.aggregate(F.col("r"), F.lit(0.0), lambda acc, x: acc + (x - mean_r) * (x - mean_r)) / (n - 1))
+    return (
+        model.withColumn("r", ratios)
+        .withColumn("median_ratio", median)
+        .withColumn(
+            "a",
+            F.least(
+                F.greatest(F.coalesce(F.col("median_ratio"), F.lit(1.0)), F.lit(s.multiplier_floor)),
+                F.lit(s.multiplier_cap),
+            ),
+        )
+        .withColumn("v", F.when(n >= 2, sd).otherwise(F.lit(s.default_volatility)))
+        .drop("tail", "r")
+    )
+
+
 def forecast(
     state: ForecastState, periods: int = 24, s: ForecastSettings = FORECAST, with_parts: bool = False
 ) -> DataFrame:
@@ -328,9 +376,13 @@ def forecast(
     With ``with_parts`` the looked-up ``mu``, ``sigma``, ``a``, ``v`` and
     ``spread`` are kept too.
     """
-    maps = profile_maps(state.cells)
-    mult = anomaly_multiplier(state.gate, anomaly_ratios(state, maps), s)
-    steps = forecast_horizon(state.gate, periods, s).join(maps, KEYS).join(mult, KEYS)
+    if periods < 1:
+        raise ValueError("periods must be >= 1")
+    steps = (
+        _model(state, s)
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("step"))
+        .withColumn("ds", add_hours("last_hour", F.col("step") + 1))
+    )
     mu, sigma, _ = lookup_expr(F.col("cells"), F.hour("ds"), is_weekend("ds"))
     decay = F.pow(F.lit(0.5), F.col("step") / F.lit(s.half_life_hours))
     yhat = F.greatest(F.lit(0.0), F.col("mu") * (F.lit(1.0) + (F.col("a") - F.lit(1.0)) * decay))
