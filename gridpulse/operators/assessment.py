@@ -44,6 +44,7 @@ class Assessment:
     recommendations: DataFrame  # new recommendations
     outcomes: DataFrame  # stress_with_fallback rows per zone and day
     anchors: DataFrame  # zone_id, anchor
+    processed: DataFrame  # zone_id, day: zones with readings that were not suppressed
 
 
 def event_id_expr(zone_col, day_col):
@@ -204,7 +205,7 @@ def assess(
     )
     processed = df.filter(F.col("has_readings") & ~F.col("suppressed")).select("zone_id", "day")
     forecasts = fc_rows.join(processed, ["zone_id", "day"], "left_semi")
-    return Assessment(results, forecasts, events, recs, outcomes, anchors)
+    return Assessment(results, forecasts, events, recs, outcomes, anchors, processed)
 
 
 def replace_forecasts(stored: DataFrame, new_rows: DataFrame, processed_zones: DataFrame) -> DataFrame:
@@ -225,10 +226,11 @@ def replace_forecasts(stored: DataFrame, new_rows: DataFrame, processed_zones: D
     return kept.unionByName(fresh)
 
 
-def latest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """For a range of days: per zone, the forecast rows of its last processed day."""
-    last = forecasts.groupBy("zone_id").agg(F.max("day").alias("day"))
-    return forecasts.join(last, ["zone_id", "day"], "left_semi")
+def latest_forecasts(forecasts: DataFrame, processed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For a range of days: per zone, its last processed day and that day's
+    forecast rows (none when the zone had too little history then)."""
+    last = processed.groupBy("zone_id").agg(F.max("day").alias("day"))
+    return forecasts.join(last, ["zone_id", "day"], "left_semi"), last.select("zone_id")
 
 
 def new_events_only(events: DataFrame, stored: DataFrame) -> DataFrame:

@@ -657,20 +657,17 @@ def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refre
         stored_forecasts = stored_forecasts.limit(0)
     result = assessment.assess(t.meter_readings, t.grid_zones, stored_events, first_day, last_day, cut=_cut(spark))
     results = write_snapshot(result.results, run_dir + "/results")
-    forecasts = assessment.latest_forecasts(result.forecasts).join(
-        result.results.select("zone_id", "day").distinct(), ["zone_id", "day"], "left_semi"
-    )
+    forecasts, processed = assessment.latest_forecasts(result.forecasts, result.processed)
     forecasts = forecasts.join(result.anchors, "zone_id").withColumn(
         "created_at", F.timestamp_add("HOUR", (F.col("day") - 1) * 24, F.col("anchor"))
     )
-    processed = forecasts.select("zone_id").distinct()
     write_snapshot(assessment.replace_forecasts(stored_forecasts, forecasts, processed), run_dir + "/zone_forecasts")
     events = write_snapshot(assessment.new_events_only(result.events, stored_events), run_dir + "/stress_events_appended")
     recs = assessment.recommendation_ids(
         assessment.link_recommendations(result.recommendations.withColumn("position", F.lit(None).cast("int")), t.households)
     ).join(events.select("event_id"), "event_id", "left_semi")
-    recs = assessment.new_recommendations_only(recs, stored_recs).withColumn(
-        "created_at", F.lit(None).cast("timestamp")
+    recs = assessment.new_recommendations_only(recs, stored_recs).join(
+        events.select("event_id", F.col("detected_at").alias("created_at")), "event_id"
     )
     write_snapshot(recs, run_dir + "/recommendations_appended")
     return results
