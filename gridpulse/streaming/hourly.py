@@ -92,11 +92,51 @@ class HourlyLoadStream:
     shared storage.  ``zones`` (static) enables the daily stress output.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, delay_hours: int = 2, zones: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        delay_hours: int = 2,
+        zones: DataFrame | None = None,
+        compact_every: int = 50,
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.delay_hours = delay_hours
         self.zones = zones
+        self.compact_every = compact_every
+
+    # ledger ----------------------------------------------------------------
+    def _compacted_through(self) -> int | None:
+        marks = _read_if_exists(self.spark, self._p("compacted"))
+        if marks is None:
+            return None
+        return marks.agg(F.max("through")).first()[0]
+
+    def ledger(self) -> DataFrame:
+        """Hourly slices: the latest compaction plus every later epoch."""
+        through = self._compacted_through()
+        slices = self.spark.read.parquet(self._p("ledger")).select("zone_id", "hour", "micro_kw", "loads", "epoch")
+        if through is None:
+            return slices.drop("epoch")
+        base = self.spark.read.parquet(self._p(f"compacted/through={through}")).select("zone_id", "hour", "micro_kw", "loads")
+        return base.unionByName(slices.filter(F.col("epoch") > through).drop("epoch"))
+
+    def compact(self, through_epoch: int) -> None:
+        """Fold every slice up to ``through_epoch`` into one table per zone and
+        hour, so later reads touch one compacted table instead of many small
+        epoch folders.  Earlier slices are left in place and ignored."""
+        through = self._compacted_through()
+        slices = self.spark.read.parquet(self._p("ledger")).filter(F.col("epoch") <= through_epoch)
+        parts = slices.select("zone_id", "hour", "micro_kw", "loads")
+        if through is not None:
+            parts = self.spark.read.parquet(self._p(f"compacted/through={through}")).select(
+                "zone_id", "hour", "micro_kw", "loads"
+            ).unionByName(slices.filter(F.col("epoch") > through).select("zone_id", "hour", "micro_kw", "loads"))
+        folded = parts.groupBy("zone_id", "hour").agg(F.sum("micro_kw").alias("micro_kw"), F.sum("loads").alias("loads"))
+        folded.sortWithinPartitions("zone_id", "hour").write.mode("overwrite").parquet(
+            self._p(f"compacted/through={through_epoch}")
+        )
 
     # paths -------------------------------------------------------------
     def _p(self, name: str) -> str:
@@ -131,7 +171,7 @@ class HourlyLoadStream:
         # An hour closes when a reading at least `delay` past its end has arrived.
         hour_cut_before = before - delay - dt.timedelta(hours=1) if before is not None else None
         hour_cut_now = now - delay - dt.timedelta(hours=1)
-        ledger = spark.read.parquet(self._p("ledger"))
+        ledger = self.ledger()
         hour = F.col("hour")
 
         newly_rows = ledger.filter(hour <= F.lit(hour_cut_now))
@@ -156,6 +196,8 @@ class HourlyLoadStream:
 
         if self.zones is not None:
             self._emit_days(ledger, late, before, now, delay, epoch)
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            self.compact(epoch)
 
     def _emit_days(self, ledger: DataFrame, late: DataFrame, before, now, delay, epoch: int) -> None:
         """Daily stress for dates that closed in this epoch or got late rows."""
@@ -200,7 +242,7 @@ class HourlyLoadStream:
     # results -------------------------------------------------------------
     def current_hourly_load(self) -> DataFrame:
         """Hourly load over every row received so far (late rows included)."""
-        return ledger_totals(self.spark.read.parquet(self._p("ledger")))
+        return ledger_totals(self.ledger())
 
     def current_daily_stress(self) -> DataFrame:
         """Observed stress per registered zone and date over every row received."""
