@@ -87,25 +87,62 @@ class ReadingStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    def batch_ids(self) -> DataFrame:
-        """Distinct batch ids already stored (empty when the store is new)."""
-        try:
-            return self.read().select("batch_id").distinct()
-        except FileNotFoundError:
+    @property
+    def manifest_path(self) -> str:
+        """Small table of the batch ids appended to this store."""
+        return self.append_path + "_batches"
+
+    def _manifest(self, before_epoch: int | None = None) -> DataFrame | None:
+        if not path_exists(self.spark, self.manifest_path):
+            return None
+        m = self.spark.read.parquet(self.manifest_path)
+        if before_epoch is not None and "epoch" in m.columns:
+            m = m.filter(F.col("epoch") < before_epoch)
+        return m.select("batch_id")
+
+    def stored_batches(self, candidates: DataFrame, before_epoch: int | None = None) -> DataFrame:
+        """Which of the candidate ``batch_id`` values the store already holds.
+
+        Appended batches are looked up in the store's small manifest.  The
+        base dataset is probed only for the candidate ids: an ``IN`` filter
+        that Parquet prunes by row-group statistics, instead of listing
+        every batch id of the whole store.  The candidate list is the uploads
+        of one run, so it is small.
+        """
+        ids = [r[0] for r in candidates.select("batch_id").distinct().collect() if r[0] is not None]
+        parts = []
+        if self.base_path and ids:
+            parts.append(
+                self.spark.read.parquet(self.base_path)
+                .select("batch_id")
+                .filter(F.col("batch_id").isin(ids))
+            )
+        manifest = self._manifest(before_epoch)
+        if manifest is not None:
+            parts.append(manifest)
+        if not parts:
             return self.spark.createDataFrame([], "batch_id bigint")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.join(candidates.select("batch_id"), "batch_id", "left_semi").distinct()
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Append rows in one write; existing files are never touched.
 
-        With ``epoch`` (streaming) the rows go to the ``epoch=<n>`` folder,
+        The appended batch ids go to the manifest.  With ``epoch``
+        (streaming) rows and manifest entries go to ``epoch=<n>`` folders,
         which a retried epoch replaces as a whole, so a replay never loads
         the same rows twice.
         """
         rows = rows.select(*[c for c in STORE_COLUMNS if c in rows.columns])
+        batches = rows.select("batch_id").distinct()
         if epoch is None:
             rows.write.mode("append").parquet(self.append_path)
+            batches.write.mode("append").parquet(self.manifest_path)
         else:
             rows.write.mode("overwrite").parquet(f"{self.append_path}/epoch={epoch}")
+            batches.write.mode("overwrite").parquet(f"{self.manifest_path}/epoch={epoch}")
 
 
 def table_rows(df: DataFrame) -> DataFrame:

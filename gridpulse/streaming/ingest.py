@@ -9,8 +9,8 @@ landing table of upload rows, pruned to those uploads.
 Restarts are safe: Spark's checkpoint records which manifest files were
 processed, and every output of an epoch (store rows, quarantine, report) is
 written to that epoch's own folder with overwrite, so a replayed epoch
-replaces its earlier partial output.  The skip check only looks at store
-rows from earlier epochs.
+replaces its earlier partial output.  The skip check only looks at the
+store manifest of earlier epochs.
 """
 
 from __future__ import annotations
@@ -20,30 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.plans.ingest import ingest_readings
-from gridpulse.sources.store import ReadingStore, path_exists
-
-
-class EpochStore(ReadingStore):
-    """Reading store whose streaming appends live in ``epoch=<n>`` folders."""
-
-    def __init__(self, spark: SparkSession, append_path: str, base_path: str | None, epoch: int):
-        super().__init__(spark, append_path, base_path)
-        self.epoch = epoch
-
-    def batch_ids(self) -> DataFrame:
-        parts = []
-        if self.base_path:
-            parts.append(self.spark.read.parquet(self.base_path).select("batch_id"))
-        if path_exists(self.spark, self.append_path):
-            parts.append(
-                self.spark.read.parquet(self.append_path).filter(F.col("epoch") < self.epoch).select("batch_id")
-            )
-        if not parts:
-            return self.spark.createDataFrame([], "batch_id bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+from gridpulse.sources.store import ReadingStore
 
 
 class UploadStream:
@@ -75,7 +52,7 @@ class UploadStream:
         files = manifest.filter(F.col("kind") == "readings")
         ids = files.select("upload_id")
         lines = self.lines.join(ids, "upload_id", "left_semi")
-        store = EpochStore(self.spark, self.store_path, self.store_base, epoch)
+        store = ReadingStore(self.spark, self.store_path, self.store_base)
         run_dir = f"{self.state_dir}/epochs/epoch={epoch}"
         result = ingest_readings(
             self.spark,
