@@ -1,16 +1,18 @@
 """Writable tables on shared storage.
 
 * :class:`ReadingStore`: the reading store as a base Parquet dataset plus
-  appended batches.  Appends never rewrite existing files.
+  appended parts committed through a manifest.  Appends never rewrite
+  existing parts.
 * :func:`write_snapshot`: write a complete table to a new folder and read it
   back, cutting the lineage of the plan that built it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 STORE_COLUMNS = [
     "seq",
@@ -54,10 +56,15 @@ def write_snapshot(
 
 
 class ReadingStore:
-    """Reading store: an optional read-only base dataset plus an append folder.
-
-    Rows appended by the ingestion jobs carry ``batch_id`` = their upload
-    id, so a batch already present is never loaded twice.
+    """Reading store: an optional read-only base dataset plus appended parts.
+
+    Every append writes its rows to a new ``part=<id>`` folder first and
+    then records the part and its batch ids in a small manifest.  Readers
+    only see parts listed in the manifest, so the manifest entry is the
+    commit: a job that dies between the two writes leaves an invisible
+    folder, and its retry loads the batch again, once.  Rows carry
+    ``batch_id`` = their upload id, so a committed batch is never loaded
+    twice.
     """
 
     def __init__(self, spark: SparkSession, append_path: str, base_path: str | None = None):
@@ -65,19 +72,32 @@ class ReadingStore:
         self.append_path = append_path.rstrip("/")
         self.base_path = base_path
 
-    def _appended(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.append_path):
+    @property
+    def manifest_path(self) -> str:
+        """Small table of committed parts and the batch ids they hold."""
+        return self.append_path + "_manifest"
+
+    def _manifest(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.manifest_path):
             return None
-        try:
-            return self.spark.read.parquet(self.append_path)
-        except AnalysisException:
+        return self.spark.read.parquet(self.manifest_path).select("batch_id", "part", "epoch")
+
+    def appended_rows(self) -> DataFrame | None:
+        """Rows of committed parts (None when nothing was appended)."""
+        manifest = self._manifest()
+        if manifest is None or not path_exists(self.spark, self.append_path):
             return None
+        parts = [r[0] for r in manifest.select("part").distinct().collect()]
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(self.append_path)
+        return rows.filter(F.col("part").isin(parts)).drop("part")
 
     def read(self) -> DataFrame:
         parts = []
         if self.base_path:
             parts.append(self.spark.read.parquet(self.base_path))
-        appended = self._appended()
+        appended = self.appended_rows()
         if appended is not None:
             parts.append(appended)
         if not parts:
@@ -87,62 +107,47 @@ class ReadingStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    @property
-    def manifest_path(self) -> str:
-        """Small table of the batch ids appended to this store."""
-        return self.append_path + "_batches"
-
-    def _manifest(self, before_epoch: int | None = None) -> DataFrame | None:
-        if not path_exists(self.spark, self.manifest_path):
-            return None
-        m = self.spark.read.parquet(self.manifest_path)
-        if before_epoch is not None and "epoch" in m.columns:
-            m = m.filter(F.col("epoch") < before_epoch)
-        return m.select("batch_id")
-
     def stored_batches(self, candidates: DataFrame, before_epoch: int | None = None) -> DataFrame:
         """Which of the candidate ``batch_id`` values the store already holds.
 
-        Appended batches are looked up in the store's small manifest.  The
-        base dataset is probed only for the candidate ids: an ``IN`` filter
-        that Parquet prunes by row-group statistics, instead of listing
-        every batch id of the whole store.  The candidate list is the uploads
-        of one run, so it is small.
+        Appended batches are looked up in the manifest (for a streaming
+        epoch, only earlier epochs count).  The base dataset is probed only
+        for the candidate ids: an ``IN`` filter that Parquet prunes by
+        row-group statistics, instead of listing every batch id of the whole
+        store.  The candidates are the uploads of one run, so they are few.
         """
         ids = [r[0] for r in candidates.select("batch_id").distinct().collect() if r[0] is not None]
-        parts = []
+        found = []
         if self.base_path and ids:
-            parts.append(
-                self.spark.read.parquet(self.base_path)
-                .select("batch_id")
-                .filter(F.col("batch_id").isin(ids))
+            found.append(
+                self.spark.read.parquet(self.base_path).select("batch_id").filter(F.col("batch_id").isin(ids))
             )
-        manifest = self._manifest(before_epoch)
+        manifest = self._manifest()
         if manifest is not None:
-            parts.append(manifest)
-        if not parts:
+            if before_epoch is not None:
+                manifest = manifest.filter(F.col("epoch").isNull() | (F.col("epoch") < before_epoch))
+            found.append(manifest.select("batch_id"))
+        if not found:
             return self.spark.createDataFrame([], "batch_id bigint")
-        out = parts[0]
-        for p in parts[1:]:
+        out = found[0]
+        for p in found[1:]:
             out = out.unionByName(p)
         return out.join(candidates.select("batch_id"), "batch_id", "left_semi").distinct()
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
-        """Append rows in one write; existing files are never touched.
+        """Append rows as a new part, then commit it in the manifest.
 
-        The appended batch ids go to the manifest.  With ``epoch``
-        (streaming) rows and manifest entries go to ``epoch=<n>`` folders,
-        which a retried epoch replaces as a whole, so a replay never loads
-        the same rows twice.
+        With ``epoch`` (streaming) the part is named after the epoch, so a
+        retried epoch rewrites the same part and manifest entry.
         """
+        part = f"e{epoch}" if epoch is not None else uuid.uuid4().hex
         rows = rows.select(*[c for c in STORE_COLUMNS if c in rows.columns])
-        batches = rows.select("batch_id").distinct()
-        if epoch is None:
-            rows.write.mode("append").parquet(self.append_path)
-            batches.write.mode("append").parquet(self.manifest_path)
-        else:
-            rows.write.mode("overwrite").parquet(f"{self.append_path}/epoch={epoch}")
-            batches.write.mode("overwrite").parquet(f"{self.manifest_path}/epoch={epoch}")
+        rows.write.mode("overwrite").parquet(f"{self.append_path}/part={part}")
+        committed = self.spark.read.parquet(f"{self.append_path}/part={part}")
+        entry = committed.select("batch_id").distinct().select(
+            "batch_id", F.lit(part).alias("part"), F.lit(epoch).cast("int").alias("epoch")
+        )
+        entry.write.mode("overwrite").parquet(f"{self.manifest_path}/entry={part}")
 
 
 def table_rows(df: DataFrame) -> DataFrame:

@@ -80,5 +80,6 @@ class UploadStream:
         """Per-file reports over the whole stream so far."""
         return self.spark.read.parquet(f"{self.state_dir}/reports").drop("epoch")
 
-    def appended(self) -> DataFrame:
-        return self.spark.read.parquet(self.store_path).drop("epoch")
+    def appended(self) -> DataFrame | None:
+        """Rows the stream committed to the store so far."""
+        return ReadingStore(self.spark, self.store_path, None).appended_rows()

@@ -157,3 +157,20 @@ def test_seeded_household_names(spark):
     zones = spark.createDataFrame([("zone_0", "Zone", 10.0, None)], ZONES)
     out = dimensions.seed_households(readings, households, zones).collect()
     assert [(r.household_id, r.name, r.email, r.archetype) for r in out] == [("zone_0_hh_00", "Zone 0 Hh 00", None, "wfh")]
+
+
+def test_uncommitted_part_is_invisible_and_reloaded(spark):
+    files, lines, zr, hr, zones = tables(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = ReadingStore(spark, append_path=root + "/store")
+    # A part written without its manifest entry, as if the job died in between.
+    spark.createDataFrame([("h1", "z1", "family", T0, 1.0, None, 1)],
+                          "household_id string, zone_id string, archetype string, ts timestamp, load_kw double, "
+                          "temperature_c double, batch_id long").write.parquet(root + "/store/part=crashed")
+    store.append(spark.createDataFrame([("h0", "z1", "family", T0, 1.0, None, 99)],
+                                       "household_id string, zone_id string, archetype string, ts timestamp, "
+                                       "load_kw double, temperature_c double, batch_id long"))
+    assert store.read().count() == 1
+    result = ingest_readings(spark, files, lines, zr, hr, zones, store, root + "/run1")
+    assert not result.report.filter("upload_id = 1").first().skipped
+    assert store.read().filter("batch_id = 1").count() == 4
