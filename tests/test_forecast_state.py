@@ -81,3 +81,16 @@ def test_state_matches_brute_force(spark):
     want_tail = sorted((r.zone_id, r.origin_day, r.ds, round(r.y, 6)) for r in tail.collect())
     got_tail = sorted((r.zone_id, r.origin_day, r.ds, round(r.y, 6)) for r in state.tail.collect())
     assert got_tail == want_tail
+
+
+def test_partitioning_does_not_change_results(spark):
+    readings = odd_readings(spark)
+    one = series.hourly_by_day(readings.repartition(1)).drop("first_ts")
+    many = series.hourly_by_day(readings.repartition(7, "seq")).drop("first_ts")
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    a = fc.forecast(fc.forecast_state(series.hourly_by_day(readings.repartition(1)), 5, 8))
+    b = fc.forecast(fc.forecast_state(series.hourly_by_day(readings.repartition(5, "seq")), 5, 8))
+    ra = sorted((r.zone_id, r.origin_day, r.step, r.yhat) for r in a.collect())
+    rb = sorted((r.zone_id, r.origin_day, r.step, r.yhat) for r in b.collect())
+    assert [x[:3] for x in ra] == [x[:3] for x in rb]
+    assert all(abs(x[3] - y[3]) <= 1e-9 * max(1.0, abs(x[3])) for x, y in zip(ra, rb))
