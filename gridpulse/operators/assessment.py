@@ -69,7 +69,11 @@ def outcomes_for_days(
     hourly = cut(hourly_by_day(readings)) if hourly is None else hourly
     cap = stress.zone_capacity(zones)
     state = fc.forecast_state(hourly, first_day - 1, last_day - 1)
-    rows = fc.forecast(state, periods).withColumn("day", (F.col("origin_day") + 1).cast("int"))
+    rows = cut(
+        fc.forecast(state, periods)
+        .withColumn("day", (F.col("origin_day") + 1).cast("int"))
+        .select("zone_id", "origin_day", "day", "step", "ds", "yhat")
+    )
     fc_events = stress.forecast_stress(rows, cap).withColumn("day", (F.col("origin_day") + 1).cast("int"))
     day_loads = (
         hourly.filter((F.col("day") >= first_day) & (F.col("day") <= last_day))
@@ -106,7 +110,6 @@ def assess(
     last_day = first_day if last_day is None else last_day
     hourly = cut(hourly_by_day(readings))
     outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut, hourly=hourly)
-    fc_rows = cut(fc_rows.select("zone_id", "origin_day", "day", "ds", "yhat"))
     anchors = anchors_from_hourly(hourly)
     latest_end = stored_events.groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
     names = zones.groupBy("zone_id").agg(F.first("zone_name", ignorenulls=True).alias("zone_name"))
