@@ -208,7 +208,8 @@ def backtest_folds(spark, tables_dir, current_day: int = 30, test_days: int = 3)
 
 def _registered_errors(t, history, first, last):
     errors = backtest.forecast_errors(history, first, last)
-    return errors.join(t.grid_zones.select("zone_id").distinct(), "zone_id", "left_semi")
+    registered = errors.join(t.grid_zones.select("zone_id").distinct(), "zone_id", "left_semi")
+    return _cut(t.spark)(registered)
 
 
 def backtest_daily(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
@@ -378,8 +379,10 @@ OPERATOR_EMAIL = "grid-operations@utility.example"
 
 
 def _events_and_contributors(t: Tables):
+    """Stored events and their contributors; the contributors (a scan of the
+    events' zone days) are materialised once because several outputs read them."""
     events = t.stress_events
-    return events, advice.event_contributors(events, t.meter_readings)
+    return events, _cut(t.spark)(advice.event_contributors(events, t.meter_readings))
 
 
 def overage_summary(spark, tables_dir) -> DataFrame:
