@@ -309,6 +309,43 @@ def household_load_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def zone_load_growth(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Week-over-week growth of each zone's daily peak, to flag zones trending
+    toward capacity before a stress day.
+
+    Weeks start on Monday (UTC).  Columns: ``zone_id, week_start, days,
+    mean_peak_kw, max_peak_kw, peak_change_pct`` (mean peak against the
+    zone's previous week with data, NULL for its first) and
+    ``pct_of_capacity`` (max peak over capacity, NULL when unregistered).
+    The window runs per zone over its weeks only.
+    """
+    weekly = (
+        daily_peaks(readings)
+        .withColumn("week_start", F.date_trunc("week", F.col("date").cast("timestamp")).cast("date"))
+        .groupBy("zone_id", "week_start")
+        .agg(F.count("*").alias("days"), F.avg("peak_kw").alias("mean_peak_kw"), F.max("peak_kw").alias("max_peak_kw"))
+    )
+    prev = F.lag("mean_peak_kw").over(Window.partitionBy("zone_id").orderBy("week_start"))
+    cap = zones.groupBy("zone_id").agg(F.max("capacity_kw").alias("capacity_kw"))
+    return (
+        weekly.withColumn("prev", prev)
+        .join(cap, "zone_id", "left")
+        .select(
+            "zone_id",
+            "week_start",
+            "days",
+            "mean_peak_kw",
+            "max_peak_kw",
+            round_half_away(F.try_divide(F.col("mean_peak_kw") - F.col("prev"), F.col("prev")) * F.lit(100.0), 1).alias(
+                "peak_change_pct"
+            ),
+            round_half_away(F.try_divide(F.col("max_peak_kw"), F.col("capacity_kw")) * F.lit(100.0), 1).alias(
+                "pct_of_capacity"
+            ),
+        )
+    )
+
+
 # ----------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
@@ -461,3 +498,17 @@ HOUSEHOLD_LOAD_PROFILE_SQL = """
 SELECT zone_id, household_id, CAST(hour(ts) AS INTEGER) AS hour, isodow(ts) >= 6 AS is_weekend, count(*) AS samples,
        CAST(round(CAST(sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 / count(*) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS mean_load_kw
 FROM meter_readings WHERE load_kw IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+ZONE_LOAD_GROWTH_SQL = "WITH " + DAILY_PEAKS_CTE_SQL + """,
+weekly AS (
+    SELECT zone_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS days,
+           avg(peak_kw) AS mean_peak_kw, max(peak_kw) AS max_peak_kw
+    FROM daily_peaks GROUP BY 1, 2
+)
+SELECT w.zone_id, w.week_start, w.days, w.mean_peak_kw, w.max_peak_kw,
+       CAST(round(CAST((w.mean_peak_kw - lag(w.mean_peak_kw) OVER (PARTITION BY w.zone_id ORDER BY w.week_start))
+            / nullif(lag(w.mean_peak_kw) OVER (PARTITION BY w.zone_id ORDER BY w.week_start), 0) * 100
+            AS DECIMAL(38, 9)), 1) AS DOUBLE) AS peak_change_pct,
+       CAST(round(CAST(w.max_peak_kw / nullif(z.capacity_kw, 0) * 100 AS DECIMAL(38, 9)), 1) AS DOUBLE) AS pct_of_capacity
+FROM weekly w LEFT JOIN (SELECT zone_id, max(capacity_kw) AS capacity_kw FROM grid_zones GROUP BY zone_id) z
+     ON z.zone_id = w.zone_id"""

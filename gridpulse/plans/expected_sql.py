@@ -170,6 +170,7 @@ def _report_family() -> dict[str, str]:
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
         "csv_export": rp.CSV_EXPORT_SQL,
         "zone_day_weather": rp.ZONE_DAY_WEATHER_SQL,
+        "zone_load_growth": rp.ZONE_LOAD_GROWTH_SQL,
         "household_load_profile": rp.HOUSEHOLD_LOAD_PROFILE_SQL,
         "derived_reset": rp.DERIVED_RESET_SQL,
         "mark_sent": ob.MARK_SENT_SQL,

@@ -541,6 +541,11 @@ def scenario_overlay(spark, tables_dir) -> DataFrame:
     return scenarios.scenario_overlay(hourly.drop("first_ts"), events)
 
 
+def zone_load_growth(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.zone_load_growth(t.meter_readings, t.grid_zones)
+
+
 def zone_day_weather(spark, tables_dir) -> DataFrame:
     return reports.zone_day_weather(_tables(spark, tables_dir).meter_readings)
 
