@@ -54,6 +54,7 @@ def _cut(spark: SparkSession):
 
 
 def day_index(spark, tables_dir) -> DataFrame:
+    """Every reading with its whole elapsed hours and zone day."""
     return series.day_index(_tables(spark, tables_dir).meter_readings)
 
 
@@ -67,24 +68,29 @@ def hourly_load(spark, tables_dir, as_of=None, days_back: int = 30) -> DataFrame
 
 
 def load_through_day(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+    """Hourly zone load for zone days 1..day (the forecast's training history)."""
     return series.load_through_day(_tables(spark, tables_dir).meter_readings, day)
 
 
 def load_for_day(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+    """Hourly zone load for one zone day."""
     return series.load_for_day(_tables(spark, tables_dir).meter_readings, day)
 
 
 def household_day_load(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+    """Mean load per zone, household and archetype on one zone day (3 places)."""
     return series.household_day_load(_tables(spark, tables_dir).meter_readings, day).drop(
         "mean_load_kw"
     )
 
 
 def top_contributors(spark, tables_dir, day: int = DEFAULT_DAY, k: int = 8) -> DataFrame:
+    """The k households with the highest mean load per zone on one zone day."""
     return series.top_contributors(_tables(spark, tables_dir).meter_readings, day, k)
 
 
 def series_tail(spark, tables_dir, day: int = DEFAULT_DAY, n: int = 24) -> DataFrame:
+    """The n latest non-NULL hourly rows per zone through a zone day."""
     readings = _tables(spark, tables_dir).meter_readings
     return series.series_tail(series.load_through_day(readings, day), n).select(
         "zone_id", "hour", "load_kw", F.col("pos").cast("int").alias("pos")
@@ -92,14 +98,17 @@ def series_tail(spark, tables_dir, day: int = DEFAULT_DAY, n: int = 24) -> DataF
 
 
 def zone_ids(spark, tables_dir) -> DataFrame:
+    """Distinct zone ids in the reading store."""
     return series.zone_ids(_tables(spark, tables_dir).meter_readings)
 
 
 def chart_series(spark, tables_dir, as_of=None, days_back: int = 3) -> DataFrame:
+    """Chart-ready hourly zone load (label 'MM-dd HH:mm', 2 places) over recent days."""
     return series.chart_series(hourly_load(spark, tables_dir, as_of, days_back))
 
 
 def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3) -> DataFrame:
+    """Last days of actual hourly load per registered zone beside the stored prediction."""
     t = _tables(spark, tables_dir)
     return series.load_history(t.meter_readings, t.grid_zones, t.zone_forecasts, day, days)
 
@@ -118,59 +127,71 @@ def _state(spark, tables_dir, first: int, last: int | None = None, hourly: DataF
 
 
 def history_gate(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """Per zone: history size, last hour and forecast method for an origin day."""
     return fc.history_gate(_state(spark, tables_dir, origin))
 
 
 def seasonal_profile(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """Profile cells (hour of day x weekend) of each zone's history."""
     return fc.seasonal_profile(_state(spark, tables_dir, origin))
 
 
 def profile_lookup(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """All 48 looked-up profile values per zone, with the source of each."""
     return fc.profile_lookup(fc.profile_maps(_state(spark, tables_dir, origin).cells))
 
 
 def anomaly_ratios(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """Actual over expected load for the latest 24 history rows per zone."""
     state = _state(spark, tables_dir, origin)
     return fc.anomaly_ratios(state, fc.profile_maps(state.cells))
 
 
 def anomaly_multiplier(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """Clipped median ratio and ratio volatility per zone."""
     state = _state(spark, tables_dir, origin)
     return fc.anomaly_multiplier(state.gate, fc.anomaly_ratios(state, fc.profile_maps(state.cells)))
 
 
 def forecast_horizon(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
+    """The hourly timestamps to forecast after each zone's last observed hour."""
     return fc.forecast_horizon(_state(spark, tables_dir, origin).gate, periods).select(
         "zone_id", "origin_day", F.col("step").cast("int").alias("step"), "ds"
     )
 
 
 def forecast(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
+    """Day-ahead hourly forecast with bands for every zone."""
     return fc.forecast(_state(spark, tables_dir, origin), periods)
 
 
 def forecast_bands(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
+    """Spread and bounds of every forecast step."""
     return fc.forecast_bands(fc.forecast(_state(spark, tables_dir, origin), periods, with_parts=True))
 
 
 def forecast_stress(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
+    """Zones whose forecast passes 85% of capacity, with window, peak and severity."""
     t = _tables(spark, tables_dir)
     rows = fc.forecast(_state(spark, tables_dir, origin), periods)
     return stress.forecast_stress(rows, stress.zone_capacity(t.grid_zones))
 
 
 def next_day_outlook(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+    """Every registered zone: will it pass 85% of capacity on the day, when and by how much."""
     t = _tables(spark, tables_dir)
     return outlook.next_day_outlook(t.meter_readings, t.grid_zones, day, cut=_cut(spark))
 
 
 def observed_stress(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+    """Zones whose actual hourly load on a zone day passed 85% of capacity."""
     t = _tables(spark, tables_dir)
     loads = series.load_for_day(t.meter_readings, day).withColumn("day", F.lit(day))
     return stress.observed_stress(loads, stress.zone_capacity(t.grid_zones))
 
 
 def stress_with_fallback(spark, tables_dir, first_day: int = 2, last_day: int = 28) -> DataFrame:
+    """Per registered zone and day: forecast stress, else observed stress, else calm."""
     t = _tables(spark, tables_dir)
     outcomes, _ = assessment.outcomes_for_days(t.meter_readings, t.grid_zones, first_day, last_day, cut=_cut(spark))
     return outcomes
@@ -198,10 +219,12 @@ def _backtest_inputs(spark, tables_dir, current_day, test_days):
 
 
 def forecast_errors(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
+    """Forecast hours paired with actual load, with percentage and squared errors."""
     return backtest.forecast_errors(_state(spark, tables_dir, origin, origin + 1), origin, origin)
 
 
 def backtest_folds(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
+    """Backtest origins per registered zone and whether each had enough history."""
     t, history, first, last = _backtest_inputs(spark, tables_dir, current_day, test_days)
     return backtest.backtest_folds(t.grid_zones, history, first, last)
 
@@ -213,6 +236,7 @@ def _registered_errors(t, history, first, last):
 
 
 def backtest_daily(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
+    """Hours compared, MAPE and RMSE per zone and backtest fold."""
     t, history, first, last = _backtest_inputs(spark, tables_dir, current_day, test_days)
     return backtest.backtest_daily(_registered_errors(t, history, first, last)).select(
         "zone_id", F.col("origin_day").cast("int").alias("origin_day"), "hours", "mape", "rmse"
@@ -220,6 +244,7 @@ def backtest_daily(spark, tables_dir, current_day: int = 30, test_days: int = 3)
 
 
 def backtest_overall(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
+    """Per registered zone: MAPE and RMSE pooled over all compared hours, with the folds."""
     t, history, first, last = _backtest_inputs(spark, tables_dir, current_day, test_days)
     return backtest.backtest_overall(t.grid_zones, _registered_errors(t, history, first, last))
 
@@ -232,6 +257,7 @@ def _admission(t: Tables) -> DataFrame:
 
 
 def batch_admission(spark, tables_dir) -> DataFrame:
+    """Admission verdict and reason for every uploaded file."""
     return _admission(_tables(spark, tables_dir))
 
 
@@ -240,30 +266,37 @@ def _judged(t: Tables) -> DataFrame:
 
 
 def drop_missing_keys(spark, tables_dir) -> DataFrame:
+    """Upload lines of admitted readings files judged by the missing-key rule."""
     return cleaning.drop_missing_keys(_judged(_tables(spark, tables_dir)))
 
 
 def coerce_timestamps(spark, tables_dir) -> DataFrame:
+    """Upload timestamps parsed to UTC after the missing-key rule."""
     return cleaning.coerce_timestamps(_judged(_tables(spark, tables_dir)))
 
 
 def coerce_load(spark, tables_dir) -> DataFrame:
+    """Upload loads parsed after the key and timestamp rules (unclipped)."""
     return cleaning.coerce_load(_judged(_tables(spark, tables_dir)))
 
 
 def clip_load(spark, tables_dir) -> DataFrame:
+    """Per readings file: parsed lines and how many loads were clipped at 0 or capped at 500."""
     return cleaning.clip_load(_judged(_tables(spark, tables_dir)))
 
 
 def normalise_labels(spark, tables_dir) -> DataFrame:
+    """Trimmed ids and filled archetypes of parsed upload lines."""
     return cleaning.normalise_labels(_judged(_tables(spark, tables_dir)))
 
 
 def dedup_keep_last(spark, tables_dir) -> DataFrame:
+    """Loaded upload lines (last per file, household and timestamp) with how many they replaced."""
     return cleaning.dedup_keep_last(_judged(_tables(spark, tables_dir)))
 
 
 def ingest_report(spark, tables_dir) -> DataFrame:
+    """Per readings file: status, received, loaded, rejected and per-rule counts."""
     t = _tables(spark, tables_dir)
     return cleaning.ingest_report(t.upload_files, _admission(t), _judged(t), t.grid_zones)
 
@@ -296,11 +329,13 @@ def readings_append(spark, tables_dir) -> DataFrame:
 
 
 def clean_zones(spark, tables_dir) -> DataFrame:
+    """Valid zone upload rows, the last per file and zone."""
     t = _tables(spark, tables_dir)
     return cleaning.clean_zones(t.zone_uploads, admission.admitted_uploads(_admission(t), "zones"))
 
 
 def clean_households(spark, tables_dir) -> DataFrame:
+    """Valid household upload rows, the last per file and household."""
     t = _tables(spark, tables_dir)
     return cleaning.clean_households(t.household_uploads, admission.admitted_uploads(_admission(t), "households"))
 
@@ -364,11 +399,13 @@ def seed_households(spark, tables_dir) -> DataFrame:
 
 
 def zone_capacity(spark, tables_dir) -> DataFrame:
+    """Registered zones with their registered household count; zones without households drop out."""
     t = _tables(spark, tables_dir)
     return dimensions.zone_capacity_report(t.grid_zones, t.households)
 
 
 def unregistered_zones(spark, tables_dir) -> DataFrame:
+    """Zones sending readings without being registered, with readings and meters."""
     t = _tables(spark, tables_dir)
     return reports.unregistered_zones(t.meter_readings, t.grid_zones)
 
@@ -386,23 +423,28 @@ def _events_and_contributors(t: Tables):
 
 
 def overage_summary(spark, tables_dir) -> DataFrame:
+    """Overage in kW and percent, risk level and a sentence per stored event."""
     return advice.overage_summary(_tables(spark, tables_dir).stress_events)
 
 
 def stress_causes(spark, tables_dir) -> DataFrame:
+    """Ordered likely causes per stored event."""
     return advice.stress_causes(*_events_and_contributors(_tables(spark, tables_dir)))
 
 
 def archetype_nudges(spark, tables_dir) -> DataFrame:
+    """A templated message and action per contributing household of each stored event."""
     _, contributors = _events_and_contributors(_tables(spark, tables_dir))
     return advice.archetype_nudges(contributors)
 
 
 def default_analysis(spark, tables_dir) -> DataFrame:
+    """Rule-based analysis per stored event, used when no model answer is usable."""
     return advice.default_analysis(*_events_and_contributors(_tables(spark, tables_dir)))
 
 
 def analysis_requests(spark, tables_dir) -> DataFrame:
+    """One JSON request per stored event with its ranked contributors."""
     return advice.analysis_requests(*_events_and_contributors(_tables(spark, tables_dir)))
 
 
@@ -413,21 +455,25 @@ def _analyses(t: Tables) -> DataFrame:
 
 
 def analysis_reconcile(spark, tables_dir) -> DataFrame:
+    """Structured analysis per stored event from its latest raw model answer."""
     return _analyses(_tables(spark, tables_dir))
 
 
 def recommendation_fanout(spark, tables_dir) -> DataFrame:
+    """One household row per nudge and one utility row per stored event."""
     t = _tables(spark, tables_dir)
     return advice.recommendation_fanout(t.stress_events, _analyses(t))
 
 
 def stress_event_brief(spark, tables_dir) -> DataFrame:
+    """Overage figures, causes and ranked contributors per stored event."""
     t = _tables(spark, tables_dir)
     events, contributors = _events_and_contributors(t)
     return advice.stress_event_brief(events, t.grid_zones, contributors)
 
 
 def context_documents(spark, tables_dir) -> DataFrame:
+    """A text digest per household: its zone, recent events and recommendations."""
     t = _tables(spark, tables_dir)
     return reports.context_documents(t.households, t.grid_zones, t.stress_events, t.recommendations)
 
@@ -440,12 +486,14 @@ def _routed(t: Tables, operator_email: str) -> DataFrame:
 
 
 def delivery_routing(spark, tables_dir, operator_email: str = OPERATOR_EMAIL) -> DataFrame:
+    """Recipient and content of every stored recommendation, or why it cannot be sent."""
     return _routed(_tables(spark, tables_dir), operator_email).select(
         "rec_id", "deliverable", "reason", "recipient", "name", "zone_name", "text"
     )
 
 
 def notification_render(spark, tables_dir, operator_email: str = OPERATOR_EMAIL) -> DataFrame:
+    """Subject and escaped HTML body of every deliverable recommendation."""
     t = _tables(spark, tables_dir)
     return outbox.notification_render(_routed(t, operator_email), t.stress_events)
 
@@ -476,59 +524,72 @@ def dispatch_recommendations(spark, tables_dir, operator_email: str = OPERATOR_E
 
 
 def event_detail(spark, tables_dir) -> DataFrame:
+    """Stored events of registered zones with the zone name."""
     t = _tables(spark, tables_dir)
     return reports.event_detail(t.stress_events, t.grid_zones)
 
 
 def latest_events(spark, tables_dir, n: int = 20) -> DataFrame:
+    """The newest n stored events across zones."""
     t = _tables(spark, tables_dir)
     return reports.latest_events(t.stress_events, t.grid_zones, n)
 
 
 def event_recommendations(spark, tables_dir) -> DataFrame:
+    """Each event's recommendations in order of target type, then creation time."""
     return reports.event_recommendations(_tables(spark, tables_dir).recommendations)
 
 
 def latest_recommendations(spark, tables_dir, n: int = 50, unsent_only: bool = False) -> DataFrame:
+    """The newest n stored recommendations, optionally only unsent ones."""
     return reports.latest_recommendations(_tables(spark, tables_dir).recommendations, n, unsent_only)
 
 
 def recent_events_per_zone(spark, tables_dir, n: int = 5) -> DataFrame:
+    """The n latest stored events of every zone."""
     return reports.recent_events_per_zone(_tables(spark, tables_dir).stress_events, n)
 
 
 def recent_recs_per_household(spark, tables_dir, n: int = 10) -> DataFrame:
+    """The n latest stored recommendations of every household."""
     return reports.recent_recs_per_household(_tables(spark, tables_dir).recommendations, n)
 
 
 def list_zones(spark, tables_dir) -> DataFrame:
+    """All registered zones numbered by name."""
     return reports.list_zones(_tables(spark, tables_dir).grid_zones)
 
 
 def zone_overview(spark, tables_dir) -> DataFrame:
+    """Per registered zone: capacity, registered households and stored events."""
     t = _tables(spark, tables_dir)
     return reports.zone_overview(t.grid_zones, t.households, t.stress_events)
 
 
 def table_counts(spark, tables_dir) -> DataFrame:
+    """Row counts of the household and zone tables."""
     t = _tables(spark, tables_dir)
     return reports.table_counts({"households": t.households, "grid_zones": t.grid_zones})
 
 
 def completeness_check(spark, tables_dir, days: int = 28) -> DataFrame:
+    """Per zone: stored readings against meters x days x 24."""
     return reports.completeness_check(_tables(spark, tables_dir).meter_readings, days)
 
 
 def daily_peaks(spark, tables_dir) -> DataFrame:
+    """Highest zone total per zone and UTC date."""
     return reports.daily_peaks(_tables(spark, tables_dir).meter_readings)
 
 
 def peak_breach_stats(spark, tables_dir) -> DataFrame:
+    """Per registered zone: mean and maximum daily peak and share of days above 85% of capacity."""
     t = _tables(spark, tables_dir)
     return reports.peak_breach_stats(reports.daily_peaks(t.meter_readings), t.grid_zones)
 
 
 def temperature_range(spark, tables_dir) -> DataFrame:
+    """Lowest and highest temperature per zone."""
     return reports.temperature_range(_tables(spark, tables_dir).meter_readings)
 
 
@@ -542,24 +603,29 @@ def scenario_overlay(spark, tables_dir) -> DataFrame:
 
 
 def zone_load_growth(spark, tables_dir) -> DataFrame:
+    """Weekly daily-peak growth per zone and the weekly peak against capacity."""
     t = _tables(spark, tables_dir)
     return reports.zone_load_growth(t.meter_readings, t.grid_zones)
 
 
 def zone_day_weather(spark, tables_dir) -> DataFrame:
+    """Temperature beside the daily peak per zone and UTC date."""
     return reports.zone_day_weather(_tables(spark, tables_dir).meter_readings)
 
 
 def household_load_profile(spark, tables_dir) -> DataFrame:
+    """Each household's mean load per hour of day and day type."""
     return reports.household_load_profile(_tables(spark, tables_dir).meter_readings)
 
 
 def event_window_peaks(spark, tables_dir) -> DataFrame:
+    """Peak actual hour inside each stored event's window against capacity."""
     t = _tables(spark, tables_dir)
     return reports.event_window_peaks(t.stress_events, t.meter_readings)
 
 
 def integrity_audit(spark, tables_dir) -> DataFrame:
+    """Unique, not-null and foreign-key violations in the operational tables."""
     t = _tables(spark, tables_dir)
     return reports.integrity_audit(t.grid_zones, t.households, t.zone_forecasts, t.stress_events, t.recommendations)
 
