@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import documents, in_batches, map_batches
-from gridpulse.llm.tokenizer import encoder, read_spec
+from gridpulse.llm.tokenizer import WordEncoder, encoder, read_spec
 
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
@@ -24,7 +24,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     spec = read_spec(docs.sparkSession, vocabulary)
 
     def encode(batches):
-        words = encoder(spec.value)
+        words = encoder(spec.value, WordEncoder)
         for batch in batches:
             rows = ((i.as_py(), words.encode(t.as_py())) for i, t in zip(batch["doc_id"], batch["text"]))
             yield from in_batches(((i, ids, words.decode(ids)) for i, ids in rows), ENCODED)

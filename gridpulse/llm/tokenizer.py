@@ -19,6 +19,7 @@ from functools import lru_cache
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 NO_PAIR = 1 << 62
 # str.split() also splits at these four, which are not white space in Unicode.
@@ -105,7 +106,7 @@ class WordEncoder:
     ones are encoded each time they occur, which changes no result.
     """
 
-    def __init__(self, spec: str, remembered: int = 400_000):
+    def __init__(self, spec: str, remembered: int = 600_000):
         settings = json.loads(spec)
         model = settings["model"]
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or settings["decoder"]:
@@ -144,6 +145,11 @@ class WordEncoder:
                 found += self.split.findall(normal)
         return found
 
+    def merge(self, letters: list[str]) -> list[int]:
+        """Ids of the letters of one pre-token."""
+        letters[-1] += self.suffix
+        return merge_pairs([self.vocab[c] for c in letters], self.ranks, self.merged)
+
     def encode_word(self, word: str) -> bytes:
         """Ids of one pre-token as little-endian unsigned 32-bit integers."""
         ids = self.words.get(word)
@@ -151,9 +157,7 @@ class WordEncoder:
             if word in self.special:
                 ids = self.special[word].to_bytes(4, "little")
             else:
-                letters = [self.letters[b] for b in word.encode()]
-                letters[-1] += self.suffix
-                ids = array("I", merge_pairs([self.vocab[c] for c in letters], self.ranks, self.merged)).tobytes()
+                ids = array("I", self.merge([self.letters[b] for b in word.encode()])).tobytes()
             if len(self.words) < self.remembered and len(word) < 64:
                 self.words[word] = ids
         return ids
@@ -178,10 +182,22 @@ class WordEncoder:
         return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+class LibraryEncoder(WordEncoder):
+    """The same ids, with new words merged by the ``tokenizers`` library: for
+    operators that only use ids."""
+
+    def __init__(self, spec: str, remembered: int = 600_000):
+        super().__init__(spec, remembered)
+        self.model = Tokenizer.from_str(spec).model
+
+    def merge(self, letters: list[str]) -> list[int]:
+        return [token.id for token in self.model.tokenize("".join(letters))]
+
+
 @lru_cache(maxsize=1)
-def encoder(spec: str) -> WordEncoder:
+def encoder(spec: str, kind: type[WordEncoder] = LibraryEncoder) -> WordEncoder:
     """The worker's encoder: what it remembers serves all tasks of the worker."""
-    return WordEncoder(spec)
+    return kind(spec)
 
 
 def read_spec(spark: SparkSession, path: str | None = None) -> Broadcast:
