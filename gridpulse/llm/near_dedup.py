@@ -19,9 +19,13 @@ from gridpulse.llm.sieve import build_sieve, passes
 from gridpulse.llm.tables import documents, in_batches, map_batches, stored
 
 SMALL_KEYS, HASHES_PER_KEY = 8, 3
+CENTRES = 2
 FACTORS = fixed_numbers(2 * SMALL_KEYS * HASHES_PER_KEY, 2000)
-SKETCHES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.binary()), ("n_shingles", pa.int64()), ("small_keys", pa.list_(pa.int64()))])
-SETS = pa.schema([("set_id", pa.binary()), ("shingles", pa.binary())])
+SKETCHES = pa.schema([
+    ("doc_id", pa.int64()), ("text_md5", pa.string()), ("set_id", pa.binary()), ("n_shingles", pa.int64()),
+    ("small_keys", pa.list_(pa.int64())),
+])
+SETS = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 
 def small_keys(shingles: np.ndarray) -> list[int]:
@@ -34,23 +38,32 @@ def small_keys(shingles: np.ndarray) -> list[int]:
     return keys.view(np.int64).tolist()
 
 
+def text_md5() -> Column:
+    """Tells rows with one doc_id but different texts apart."""
+    return F.md5(F.coalesce("text", F.lit(""))).alias("text_md5")
+
+
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, set_id, n_shingles and small_keys; no set_id without words."""
+    """doc_id, text_md5, set_id, n_shingles and small_keys; no set_id without words."""
 
     def sketch(batches):
         for batch in batches:
             sets = shingle_sets((t.as_py() for t in batch["text"]), size)
-            rows = ((i.as_py(), set_digest(s), len(s), small_keys(s)) if len(s) else (i.as_py(), None, 0, None) for i, s in zip(batch["doc_id"], sets))
+            rows = (
+                (i.as_py(), md5.as_py(), *((set_digest(s), len(s), small_keys(s)) if len(s) else (None, 0, None)))
+                for i, md5, s in zip(batch["doc_id"], batch["text_md5"], sets)
+            )
             yield from in_batches(rows, SKETCHES)
 
-    return map_batches(docs.select("doc_id", "text"), sketch, "doc_id long, set_id binary, n_shingles long, small_keys array<long>")
+    chosen = docs.select("doc_id", text_md5(), "text")
+    return map_batches(chosen, sketch, "doc_id long, text_md5 string, set_id binary, n_shingles long, small_keys array<long>")
 
 
 def table_rows(sets: DataFrame) -> DataFrame:
-    """A row for each of a set's table keys: key, set_id, n_shingles."""
+    """A row for each of a set's table keys: key, node, n_shingles."""
     first, second = F.slice("small_keys", 1, SMALL_KEYS), F.slice("small_keys", SMALL_KEYS + 1, SMALL_KEYS)
     pair = lambda a, i: F.transform(second, lambda b, j: F.xxhash64(i * SMALL_KEYS + j, a, b))
-    return sets.select(F.explode(F.flatten(F.transform(first, pair))).alias("key"), "set_id", "n_shingles")
+    return sets.select(F.explode(F.flatten(F.transform(first, pair))).alias("key"), "node", "n_shingles")
 
 
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
@@ -58,9 +71,8 @@ def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def confirm_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set_ids whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The shingles of the wanted nodes (node, set_id), each set once."""
     sieve = build_sieve(wanted, "set_id")
 
     def gather(batches):
@@ -71,25 +83,57 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) ->
                 set_id = set_digest(shingles)
                 if len(shingles) and passes(bits, set_id) and set_id not in sent:
                     sent.add(set_id)
-                    yield set_id, shingles.tobytes()
+                    yield set_id, shingles.view(np.int64)
 
         for batch in batches:
             yield from in_batches(sets(batch), SETS)
 
+    found = map_batches(docs.select("text"), gather, "set_id binary, shingles array<long>")
+    once = found.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    return stored(once.join(wanted, "set_id").select("node", "shingles"), "shingle_sets")
+
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets are similar enough."""
+
     def compare(batches):
         for batch in batches:
             similar = []
             for a, b in zip(batch["shingles_a"], batch["shingles_b"]):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+                a, b = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
                 places = np.minimum(np.searchsorted(a, b), len(a) - 1)
                 common = int((a[places] == b).sum())
                 similar.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    found = map_batches(docs.select("text"), gather, "set_id binary, shingles binary")
-    sets = stored(found.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingle_sets")
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
-    return stored(map_batches(both.select("a", "b", "shingles_a", "shingles_b"), compare, "a binary, b binary"), "confirmed_links")
+    return stored(map_batches(both.select("a", "b", "shingles_a", "shingles_b"), compare, "a long, b long"), "confirmed_links")
+
+
+def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one component, with their root."""
+    placed = members.drop("root").join(roots, "node", "left")
+    placed = stored(placed.select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root")), "placed_members")
+    spread = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
+    return stored(placed.join(spread.select("key"), "key"), "open_members")
+
+
+def centre_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each member with its bucket's centre, if their components differ."""
+    order = F.xxhash64(F.lit(turn), "node")
+    centres = members.groupBy("key").agg(F.min(F.struct(order, "node", "n_shingles", "root")).alias("centre"))
+    a, b = F.col("centre.node"), F.col("node")
+    near = similar_sizes(F.col("n_shingles"), F.col("centre.n_shingles"), percent)
+    found = members.join(centres, "key").where(near & (F.col("root") != F.col("centre.root")))
+    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def apart_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket's members that lie in different components."""
+    a, b = members.alias("a"), members.alias("b")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.node") < F.col("b.node"))
+    near = similar_sizes(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
+    return a.join(b, apart & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -98,61 +142,54 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Two documents are linked if the shingles of ``size`` words that both have
     are at least ``percent`` of those that either has.  Returns one row per
     row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable by links) and kept.  A null text and one without words have no
+    reachable by links), kept and text_md5.  A null text and one without words have no
     shingles and no links; texts shorter than a shingle are one shingle;
     repeated rows are copies of each other.  Other columns are ignored.
 
-    Documents with the same set are one node.  In each table bucket every node
-    is first compared with the least one; only nodes that this leaves in
-    different components are compared with each other, so a large group of
-    near copies costs one comparison per member and bucket centre.
+    Documents with the same set are one node.  In each table bucket all nodes
+    are first compared with a centre, then those in other components with a
+    second one.  Nodes that this leaves in different components are
+    compared with each other: a large group of near copies costs two
+    comparisons per member and bucket, unless much of it is just not similar
+    enough.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(sketch_documents(docs, size), "sketches")
     nodes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("n_shingles", "small_keys")).alias("s"), F.min("doc_id").alias("least_doc"))
-    nodes = stored(nodes.select("set_id", "least_doc", "s.*"), "distinct_sets")
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "set_id", "least_doc", "s.*"), "distinct_sets")
     rows = table_rows(nodes)
-    centre = F.min(F.struct("set_id", "n_shingles"))
-    buckets = rows.groupBy("key").agg(centre.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(rows.join(buckets.select("key", "centre"), "key"), "bucket_members")
-    near = similar_sizes(F.col("n_shingles"), F.col("centre.n_shingles"), percent)
-    pairs = stored(members.where(near & (F.col("set_id") != F.col("centre.set_id"))).select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "centre_pairs")
-    links = confirm_links(docs, pairs, size, percent)
-    roots = connected_components(links)
-
-    rest = remaining_pairs(members, roots, percent)
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "remaining_pairs")
-    if not rest.isEmpty():
-        links = links.unionAll(confirm_links(docs, rest, size, percent))
+    buckets = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(rows.join(buckets.select("key"), "key").withColumn("root", F.col("node")), "bucket_members")
+    candidates = nodes.select("node", "set_id").join(members.select("node").distinct(), "node")
+    sets = full_sets(docs, candidates, size)
+
+    links = None
+    for turn in range(CENTRES + 1):
+        last = turn == CENTRES
+        pairs = apart_pairs(members, percent) if last else centre_pairs(members, turn, percent)
+        found = confirm_links(stored(pairs, "candidate_pairs"), sets, percent)
+        links = found if links is None else links.unionAll(found)
         roots = connected_components(links)
+        if not last:
+            members = open_members(members, roots)
 
-    linked = nodes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "least_doc", F.coalesce("root", "set_id").alias("root"))
+    linked = nodes.join(roots, "node", "left").select("set_id", "least_doc", F.coalesce("root", "node").alias("root"))
     least = linked.groupBy("root").agg(F.min("least_doc").alias("component_id"))
     components = stored(linked.join(least, "root").select("set_id", "component_id"), "set_components")
-    return sketches.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left").select(
+    return sketches.select("doc_id", "n_shingles", "text_md5", "set_id").join(components, "set_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_md5",
     )
 
 
-def remaining_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's members that lie in different components."""
-    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = stored(placed.select("key", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "placed_members")
-    mixed_buckets = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
-    open_members = stored(placed.join(mixed_buckets.select("key"), "key"), "open_members")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id"))
-    near = similar_sizes(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-    return a.join(b, apart & near).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-
-
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
-    gone = group_near_copies(docs, size, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    row = F.concat_ws(" ", "doc_id", "text_md5").alias("_row")
+    gone = group_near_copies(docs, size, percent).where("NOT kept").select(row).distinct()
+    return docs.withColumn("_row", F.concat_ws(" ", "doc_id", text_md5())).join(gone, "_row", "left_anti").drop("_row")
 
 
 def corpus_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

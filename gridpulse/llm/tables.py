@@ -44,23 +44,32 @@ def _library_archive() -> str:
     return str(archive)
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package sent along, so that the executors need
-    no installation of it."""
-    context = df.sparkSession.sparkContext
-    archive = _library_archive()
+def send_library(spark: SparkSession) -> None:
+    """Give the executors this package, so that they need no installation."""
+    context = spark.sparkContext
     if not any(name.endswith("/gridpulse.zip") for name in context.listFiles):
-        context.addPyFile(archive)
+        context.addPyFile(_library_archive())
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with this package sent along."""
+    send_library(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
+def map_groups(df: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+    """``applyInArrow`` for each group, with this package sent along."""
+    send_library(df.sparkSession)
+    return df.groupBy(*keys).applyInArrow(function, schema)
+
+
 def in_batches(rows: Iterable[tuple], schema: pa.Schema, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of about ``limit`` bytes of text and binary data each."""
+    """Arrow batches of about ``limit`` bytes of text, binary and array data each."""
     held: list[tuple] = []
     size = 0
     for row in rows:
         held.append(row)
-        size += 16 + sum(len(v) for v in row if isinstance(v, (str, bytes)))
+        size += 16 + sum(len(v) if isinstance(v, (str, bytes)) else getattr(v, "nbytes", 0) for v in row)
         if size >= limit:
             yield _batch(held, schema)
             held, size = [], 0
