@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import stored
@@ -39,3 +40,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         turn += 1
     return roots
+
+
+def in_block_pairs(nodes: DataFrame, blocks: Column) -> DataFrame:
+    """Deal nodes into ``blocks`` blocks and give each row once for every pair
+    of blocks that its own is part of: block, first, second.
+
+    Grouped by first and second, every two nodes meet in exactly one group,
+    which holds two blocks at most.
+    """
+    dealt = nodes.withColumn("_blocks", blocks.cast("long")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("_blocks")))
+    spread = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    return spread.withColumns({"first": F.least("block", "_other"), "second": F.greatest("block", "_other")}).drop("_blocks", "_other")
+
+
+def least_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each position the least node reachable by links between positions."""
+    least = nodes.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, left, least[right])
+        np.minimum.at(least, right, least[left])
+        if (least == before).all():
+            return least

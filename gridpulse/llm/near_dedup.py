@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.components import connected_components
+from gridpulse.llm.components import connected_components, in_block_pairs, least_reachable
 from gridpulse.llm.shingles import fixed_numbers, mixed, set_digest, shingle_sets
 from gridpulse.llm.sieve import build_sieve, passes
-from gridpulse.llm.tables import documents, in_batches, map_batches, stored
+from gridpulse.llm.tables import documents, in_batches, map_batches, map_groups, stored
 
 SMALL_KEYS, HASHES_PER_KEY = 8, 3
-CENTRES = 2
+CENTRES = 2  # nodes of each bucket that all others are compared with
+BLOCK = 500  # sets that a task takes from each side
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 FACTORS = fixed_numbers(2 * SMALL_KEYS * HASHES_PER_KEY, 2000)
 SKETCHES = pa.schema([
     ("doc_id", pa.int64()), ("text_md5", pa.string()), ("set_id", pa.binary()), ("n_shingles", pa.int64()),
@@ -128,12 +130,58 @@ def centre_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def apart_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's members that lie in different components."""
-    a, b = members.alias("a"), members.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.node") < F.col("b.node"))
-    near = similar_sizes(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-    return a.join(b, apart & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+def compare_block_pair(percent: int):
+    """A function of the sets of two blocks, giving links that join what is
+    similar: each linked node with the least one it reaches here.
+
+    Pairs are compared if they lie in different components and have a table key
+    in common, that is a small key of either collection.
+    """
+
+    def compare(key, group):
+        _, first, second = (part.as_py() for part in key)
+        order = group.sort_by([("block", "ascending"), ("node", "ascending")])
+        block, node, root, size = (order[c].to_numpy() for c in ("block", "node", "root", "n_shingles"))
+        keys = np.array(order["small_keys"].to_pylist(), np.int64)
+        sets = [s.values.to_numpy().view(np.uint64) for s in order["shingles"]]
+        begin = int(np.searchsorted(block, first, "right")) if first != second else 0
+        links = []
+        for i in range(begin if first != second else len(node)):
+            after = max(begin, i + 1) if first == second else begin
+            near = np.minimum(size[after:], size[i]) * 100 >= np.maximum(size[after:], size[i]) * percent
+            equal = keys[after:] == keys[i]
+            near &= (root[after:] != root[i]) & equal[:, :SMALL_KEYS].any(axis=1) & equal[:, SMALL_KEYS:].any(axis=1)
+            partners = np.flatnonzero(near) + after
+            if len(partners):
+                every = np.concatenate([sets[j] for j in partners])
+                places = np.minimum(np.searchsorted(sets[i], every), size[i] - 1)
+                starts = np.cumsum(size[partners]) - size[partners]
+                common = np.add.reduceat((sets[i][places] == every).astype(np.int64), starts)
+                links += [(i, j) for j in partners[100 * common >= percent * (size[i] + size[partners] - common)]]
+        if not links:
+            return LINKS.empty_table()
+        left, right = np.array(links, np.int64).T
+        least = least_reachable(node, left, right)
+        return pa.table([node[least < node], least[least < node]], schema=LINKS)
+
+    return compare
+
+
+def links_between_components(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that lie in different components.
+
+    Buckets that share a member form a cluster.  Its members are compared block
+    against block, so that each pair is looked at once, however many buckets it
+    shares, and only links leave a task.
+    """
+    least = members.groupBy("key").agg(F.min("node").alias("b"))
+    clusters = connected_components(members.join(least, "key").select(F.col("node").alias("a"), "b"))
+    placed = members.select("node", "root").distinct().join(clusters.toDF("node", "cluster"), "node")
+    placed = stored(placed, "clustered_nodes")
+    sizes = placed.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    full = placed.join(sizes, "cluster").join(nodes.select("node", "n_shingles", "small_keys"), "node").join(sets, "node")
+    paired = in_block_pairs(full, F.col("blocks")).drop("blocks")
+    return stored(map_groups(paired, ["cluster", "first", "second"], compare_block_pair(percent), "a long, b long"), "confirmed_links")
 
 
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -164,14 +212,12 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = full_sets(docs, candidates, size)
 
     links = None
-    for turn in range(CENTRES + 1):
-        last = turn == CENTRES
-        pairs = apart_pairs(members, percent) if last else centre_pairs(members, turn, percent)
-        found = confirm_links(stored(pairs, "candidate_pairs"), sets, percent)
+    for turn in range(CENTRES):
+        found = confirm_links(stored(centre_pairs(members, turn, percent), "candidate_pairs"), sets, percent)
         links = found if links is None else links.unionAll(found)
         roots = connected_components(links)
-        if not last:
-            members = open_members(members, roots)
+        members = open_members(members, roots)
+    roots = connected_components(links.unionAll(links_between_components(members, nodes, sets, percent)))
 
     linked = nodes.join(roots, "node", "left").select("set_id", "least_doc", F.coalesce("root", "node").alias("root"))
     least = linked.groupBy("root").agg(F.min("least_doc").alias("component_id"))

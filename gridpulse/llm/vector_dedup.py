@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.components import connected_components
+from gridpulse.llm.components import connected_components, in_block_pairs, least_reachable
 from gridpulse.llm.tables import map_groups, stored
 
 BLOCK = 8192  # vectors that a task takes from each side
@@ -66,22 +66,11 @@ def linked_pairs(a: Quantised, b: Quantised, same: bool, threshold: float):
                 yield x[cosine >= threshold], y[cosine >= threshold]
 
 
-def least_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each position the least node reachable by links between positions."""
-    least = nodes.copy()
-    while True:
-        before = least.copy()
-        np.minimum.at(least, left, least[right])
-        np.minimum.at(least, right, least[left])
-        if (least == before).all():
-            return least
-
-
 def compare_blocks(threshold: float):
     """A function of the vectors of two blocks, giving for each vector with a
     link its number of links and the least node it reaches here."""
 
-    def compare(key, group: pa.Table) -> pa.Table:
+    def compare(key, group):
         first, second = (part.as_py() for part in key)
         order = group.sort_by([("block", "ascending"), ("node", "ascending")])
         blocks, nodes, copies = (order[c].to_numpy() for c in ("block", "node", "copies"))
@@ -125,11 +114,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFr
     nodes = chosen.where("embedding IS NOT NULL").groupBy("embedding").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_vec"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
     count = math.ceil(nodes.count() / BLOCK) or 1
-    dealt = nodes.select("node", "copies", "embedding", F.size("embedding").alias("length"), F.pmod(F.xxhash64("node"), F.lit(count)).alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("other")
-    paired = dealt.select("*", other).select(
-        "node", "copies", "embedding", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "length"
-    )
+    paired = in_block_pairs(nodes.select("node", "copies", "embedding", F.size("embedding").alias("length")), F.lit(count))
     compare = compare_blocks(threshold)
     found = map_groups(paired, ["first", "second", "length"], lambda key, group: compare(key[:2], group), "node long, links long, root long")
     found = stored(found, "vector_links")
