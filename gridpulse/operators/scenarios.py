@@ -28,7 +28,10 @@ SCENARIO_SCHEMA = (
 
 
 def scenario_multipliers(scenarios: DataFrame) -> DataFrame:
-    """``zone_id, day, hour_of_day, multiplier`` for every cell a scenario touches."""
+    """``zone_id, day, hour_of_day, multiplier`` for every cell a scenario touches.
+
+    An ``end_hour`` above 24 runs into the following day.
+    """
     valid = scenarios.filter(
         (F.col("duration_days") >= 1) & (F.col("end_hour") > F.col("start_hour"))
     )
@@ -40,16 +43,16 @@ def scenario_multipliers(scenarios: DataFrame) -> DataFrame:
         "end_hour",
         "peak_multiplier",
         F.explode(F.sequence(F.lit(0), F.col("duration_days") - 1)).alias("k"),
-    ).select("*", F.explode(F.sequence(F.col("start_hour"), F.col("end_hour") - 1)).alias("hour_of_day"))
+    ).select("*", F.explode(F.sequence(F.col("start_hour"), F.col("end_hour") - 1)).alias("hour"))
     centre = (F.col("start_hour") + F.col("end_hour")) / F.lit(2.0)
     half = (F.col("end_hour") - F.col("start_hour")) / F.lit(2.0)
     envelope = F.sin(F.pi() * (F.col("k") + F.lit(0.5)) / F.col("duration_days"))
-    taper = F.lit(1.0) - F.lit(0.3) * F.abs(F.col("hour_of_day") - centre) / half
+    taper = F.lit(1.0) - F.lit(0.3) * F.abs(F.col("hour") - centre) / half
     m = F.lit(1.0) + (F.col("peak_multiplier") - F.lit(1.0)) * envelope * taper
     return cells.groupBy(
         "zone_id",
-        (F.col("start_day") + F.col("k") + F.lit(1)).cast("int").alias("day"),
-        F.col("hour_of_day").cast("int").alias("hour_of_day"),
+        (F.col("start_day") + F.col("k") + F.lit(1) + F.floor(F.col("hour") / 24)).cast("int").alias("day"),
+        (F.col("hour") % 24).cast("int").alias("hour_of_day"),
     ).agg(F.greatest(F.lit(1.0), F.max(m)).alias("multiplier"))
 
 
@@ -88,7 +91,7 @@ def scenarios_from_events(events: DataFrame, anchors: DataFrame) -> DataFrame:
             day.alias("start_day"),
             F.lit(1).alias("duration_days"),
             F.hour("window_start").alias("start_hour"),
-            F.least(F.hour("window_end") + F.lit(1), F.lit(24)).alias("end_hour"),
+            (F.timestamp_diff("HOUR", F.date_trunc("day", "window_start"), F.col("window_end")) + 1).cast("int").alias("end_hour"),
             F.greatest(F.lit(1.0), F.col("predicted_peak_kw") / F.col("capacity_kw")).alias("peak_multiplier"),
             F.col("event_id").alias("label"),
         )
@@ -109,13 +112,13 @@ hourly AS (
 anchors AS (SELECT zone_id, min(ts) AS anchor FROM meter_readings GROUP BY zone_id),
 plan AS (
     SELECT e.zone_id, CAST(floor(date_sub('hour', a.anchor, e.window_start) / 24) AS INTEGER) AS start_day,
-           1 AS duration_days, hour(e.window_start) AS start_hour, least(hour(e.window_end) + 1, 24) AS end_hour,
+           1 AS duration_days, hour(e.window_start) AS start_hour, CAST(date_sub('hour', date_trunc('day', e.window_start), e.window_end) + 1 AS INTEGER) AS end_hour,
            greatest(1.0, e.predicted_peak_kw / e.capacity_kw) AS peak_multiplier
     FROM stress_events e JOIN anchors a ON a.zone_id = e.zone_id
     WHERE e.window_start IS NOT NULL AND e.window_end IS NOT NULL AND e.capacity_kw > 0
 ),
 cells AS (
-    SELECT zone_id, start_day + k + 1 AS day, h AS hour_of_day,
+    SELECT zone_id, start_day + k + 1 + h // 24 AS day, h % 24 AS hour_of_day,
            greatest(1.0, max(1 + (peak_multiplier - 1) * sin(pi() * (k + 0.5) / duration_days)
                * (1 - 0.3 * abs(h - (start_hour + end_hour) / 2.0) / ((end_hour - start_hour) / 2.0)))) AS multiplier
     FROM plan, range(duration_days) t(k), range(start_hour, end_hour) u(h)

@@ -211,11 +211,9 @@ def active_event_suppression(spark, tables_dir, as_of=None) -> DataFrame:
 
 def _backtest_inputs(spark, tables_dir, current_day, test_days):
     t = _tables(spark, tables_dir)
-    span = backtest.fold_origins(current_day, test_days)
-    if span is None:
-        raise ValueError("no backtest origins")
-    first, last = span
-    return t, _state(spark, tables_dir, first, last + 1), first, last
+    # Without origins, last is before first and the jobs give no folds.
+    first, last = backtest.fold_origins(current_day, test_days) or (2, 1)
+    return t, _state(spark, tables_dir, first, max(first, last) + 1), first, last
 
 
 def forecast_errors(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFrame:
@@ -226,11 +224,13 @@ def forecast_errors(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFram
 def backtest_folds(spark, tables_dir, current_day: int = 30, test_days: int = 3) -> DataFrame:
     """Backtest origins per registered zone and whether each had enough history."""
     t, history, first, last = _backtest_inputs(spark, tables_dir, current_day, test_days)
-    return backtest.backtest_folds(t.grid_zones, history, first, last)
+    folds = backtest.backtest_folds(t.grid_zones, history, first, max(first, last))
+    return folds if last >= first else folds.limit(0)
 
 
 def _registered_errors(t, history, first, last):
-    errors = backtest.forecast_errors(history, first, last)
+    errors = backtest.forecast_errors(history, first, max(first, last))
+    errors = errors if last >= first else errors.limit(0)
     registered = errors.join(t.grid_zones.select("zone_id").distinct(), "zone_id", "left_semi")
     return _cut(t.spark)(registered)
 
