@@ -18,7 +18,7 @@ from gridpulse.llm.tables import documents, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or with a language that stays unclear."""
+    """Drop documents in which no language can be told: those without letters."""
     return keep_known_languages(docs)
 
 

@@ -78,9 +78,12 @@ def predict_language(docs: DataFrame, model: ByteLabeller) -> DataFrame:
     return map_batches(docs.withColumn("_readable", readable), predict, schema)
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
-    """``docs`` without those that have no letters or whose language stays
-    unclear."""
+def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+    """``docs`` without those that have no letters.
+
+    A higher ``least_score`` also drops texts whose language stays unclear,
+    which clean but unusual texts can share.
+    """
     model = train_labeller(docs.where(~held_out(F.col("doc_id"))))
     found = predict_language(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(docs.columns)
