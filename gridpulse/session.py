@@ -43,7 +43,12 @@ def build_session(
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: hours, dates and weekdays are UTC."""
+    """Pin the session time zone to UTC: hours, dates and weekdays are UTC.
+
+    Written timestamps are 64-bit microseconds, for which Parquet keeps the
+    statistics that let later reads skip row groups by time.
+    """
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
