@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from gridpulse.llm.recurrent import ByteLabeller
-from gridpulse.llm.tables import documents, map_batches
+from gridpulse.llm.tables import bound_batches, documents, map_batches
 
 UNKNOWN = "und"
 READ_BYTES = 1 << 20  # texts that a task reads at a time
@@ -57,6 +57,7 @@ def predict_language(docs: DataFrame, model: ByteLabeller) -> DataFrame:
     every text if the model has learned no language.  All columns of ``docs``
     stay, except any named lang_pred or score; repeated rows all stay.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     names = docs.columns
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridpulse.llm.components import connected_components, in_block_pairs, least_reachable
 from gridpulse.llm.shingles import fixed_numbers, mixed, set_digest, shingle_sets
 from gridpulse.llm.sieve import build_sieve, passes
-from gridpulse.llm.tables import documents, in_batches, map_batches, map_groups, stored
+from gridpulse.llm.tables import bound_batches, documents, in_batches, map_batches, map_groups, stored
 
 SMALL_KEYS, HASHES_PER_KEY = 8, 3
 CENTRES = 2  # nodes of each bucket that all others are compared with
@@ -201,6 +201,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     comparisons per member and bucket, unless much of it is just not similar
     enough.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(sketch_documents(docs, size), "sketches")
     nodes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("n_shingles", "small_keys")).alias("s"), F.min("doc_id").alias("least_doc"))

@@ -57,6 +57,15 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of ``BATCH_BYTES`` from now on in this session.
+
+    Spark counts rows only by default, so that 10,000 long texts are held at
+    once by each task, in the JVM and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_groups(df: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
     """``applyInArrow`` for each group, with this package sent along."""
     send_library(df.sparkSession)
