@@ -44,7 +44,7 @@ class Assessment:
     recommendations: DataFrame  # new recommendations
     outcomes: DataFrame  # stress_with_fallback rows per zone and day
     anchors: DataFrame  # zone_id, anchor
-    processed: DataFrame  # zone_id, day: zones with readings that were not suppressed
+    processed: DataFrame  # zone_id, day: zones that were not suppressed
 
 
 def event_id_expr(zone_col, day_col):
@@ -52,6 +52,19 @@ def event_id_expr(zone_col, day_col):
     return F.sha2(F.concat_ws("|", F.lit("stress"), zone_col, day_col.cast("string")), 256)
 
 
+def latest_event_ends(stored_events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per zone the latest window end of the events that can suppress it.
+
+    Events that an assessment stored itself are left out: they never suppress a
+    later day (see above), and must not suppress their own day when it is
+    assessed again.
+    """
+    detected = F.col("detected_at").cast("timestamp")
+    dated = stored_events.join(anchors, "zone_id").withColumn("day", day_number(whole_hours_between("anchor", detected)))
+    own = F.coalesce(F.col("event_id") == event_id_expr(F.col("zone_id"), F.col("day")), F.lit(False))
+    return dated.filter(~own).groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
+
+
 def _keep(df: DataFrame) -> DataFrame:
     return df
 
@@ -111,7 +124,7 @@ def assess(
     hourly = cut(hourly_by_day(readings))
     outcomes, fc_rows = outcomes_for_days(readings, zones, first_day, last_day, cut=cut, hourly=hourly)
     anchors = anchors_from_hourly(hourly)
-    latest_end = stored_events.groupBy("zone_id").agg(F.max("window_end").alias("latest_end"))
+    latest_end = latest_event_ends(stored_events, anchors)
     names = zones.groupBy("zone_id").agg(F.first("zone_name", ignorenulls=True).alias("zone_name"))
     df = (
         outcomes.join(anchors, "zone_id", "left")
@@ -170,6 +183,8 @@ def assess(
         "household_id",
         "message",
         F.col("suggested_shift").alias("action_suggested"),
+        # A household that reports under two archetypes gets a row for each.
+        F.concat(F.lit("archetype "), "archetype").alias("position"),
     )
     utility_text = F.format_string(
         "Expect %s stress from %s to %s UTC (peak %s kW, capacity %s kW): ask the top households to shift load and prepare demand response.",
@@ -185,6 +200,7 @@ def assess(
         F.lit(None).cast("string").alias("household_id"),
         utility_text.alias("message"),
         utility_text.alias("action_suggested"),
+        F.lit(None).cast("string").alias("position"),
     )
     recs = household_recs.unionByName(utility_recs)
 
@@ -206,7 +222,7 @@ def assess(
             F.when(F.col("stressed"), F.coalesce(F.col("nudges"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("nudges_generated"),
         )
     )
-    processed = df.filter(F.col("has_readings") & ~F.col("suppressed")).select("zone_id", "day")
+    processed = df.filter(~F.col("suppressed")).select("zone_id", "day")
     forecasts = fc_rows.join(processed, ["zone_id", "day"], "left_semi")
     return Assessment(results, forecasts, events, recs, outcomes, anchors, processed)
 

@@ -4,6 +4,11 @@ keyword parameters and returns the result DataFrame.
 Jobs that store results (appends, snapshots, outboxes) write them under the
 shared warehouse folder (see :func:`gridpulse.session.warehouse_dir`) before
 returning, and never overwrite a path they read.
+
+Jobs with a ``store`` argument also append to the tables in that shared folder
+and take into account what earlier runs appended there, so that a second run
+adds nothing.  Without it each run starts from the warehouse tables alone.  Two
+runs on one store must not overlap.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from gridpulse.operators import forecast as fc
 from gridpulse.plans import ingest as ingest_plan
 from gridpulse.session import ensure_checkpoint_dir, new_run_dir
 from gridpulse.sources import csv_files
-from gridpulse.sources.store import ReadingStore, write_snapshot
+from gridpulse.sources.store import ReadingStore, append_rows, with_appended, write_snapshot
 from gridpulse.sources.tables import Tables
 
 # Default zone day for day-based reports: the last full day of a 28-day
@@ -307,25 +312,27 @@ def rejected_lines(spark, tables_dir) -> DataFrame:
     return write_snapshot(cleaning.rejected_lines(_judged(t)), new_run_dir(spark, "quarantine") + "/rejected_lines")
 
 
-def _ingest(spark, tables_dir) -> ingest_plan.ReadingsIngest:
+def _ingest(spark, tables_dir, store: str | None) -> ingest_plan.ReadingsIngest:
     t = _tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "ingest_readings")
-    store = ReadingStore(spark, append_path=run_dir + "/store_appends", base_path=t.path("meter_readings"))
+    readings = ReadingStore(
+        spark, append_path=f"{store or run_dir}/meter_readings", base_path=t.path("meter_readings")
+    )
     return ingest_plan.ingest_readings(
-        spark, t.upload_files, t.reading_uploads, t.zone_uploads, t.household_uploads, t.grid_zones, store, run_dir
+        spark, t.upload_files, t.reading_uploads, t.zone_uploads, t.household_uploads, t.grid_zones, readings, run_dir
     )
 
 
-def ingest_readings(spark, tables_dir) -> DataFrame:
+def ingest_readings(spark, tables_dir, store: str | None = None) -> DataFrame:
     """Upload job over all readings files: store append, quarantine, report."""
-    return _ingest(spark, tables_dir).report.select(
+    return _ingest(spark, tables_dir, store).report.select(
         "upload_id", "status", "received", "loaded", "rejected", "skipped", "unregistered"
     )
 
 
-def readings_append(spark, tables_dir) -> DataFrame:
+def readings_append(spark, tables_dir, store: str | None = None) -> DataFrame:
     """Rows the upload job appends to the reading store."""
-    return _ingest(spark, tables_dir).appended
+    return _ingest(spark, tables_dir, store).appended
 
 
 def clean_zones(spark, tables_dir) -> DataFrame:
@@ -529,10 +536,10 @@ def event_detail(spark, tables_dir) -> DataFrame:
     return reports.event_detail(t.stress_events, t.grid_zones)
 
 
-def latest_events(spark, tables_dir, n: int = 20) -> DataFrame:
+def latest_events(spark, tables_dir, n: int = 20, store: str | None = None) -> DataFrame:
     """The newest n stored events across zones."""
     t = _tables(spark, tables_dir)
-    return reports.latest_events(t.stress_events, t.grid_zones, n)
+    return reports.latest_events(with_appended(t.stress_events, store, "stress_events"), t.grid_zones, n)
 
 
 def event_recommendations(spark, tables_dir) -> DataFrame:
@@ -648,7 +655,7 @@ def forecasts_replace(spark, tables_dir, origin: int = DEFAULT_ORIGIN) -> DataFr
     return out.select("zone_id", "forecast_for", "predicted_load_kw", "actual_load_kw")
 
 
-def stress_events_append(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+def stress_events_append(spark, tables_dir, day: int = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """Appends the day's events (ids from zone and day) not stored yet; returns them."""
     t = _tables(spark, tables_dir)
     hourly = _hourly(spark, tables_dir)
@@ -669,19 +676,25 @@ def stress_events_append(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame
             "capacity_kw",
         )
     )
+    stored_events = with_appended(t.stress_events, store, "stress_events")
     new = write_snapshot(
-        assessment.new_events_only(candidates, t.stress_events), new_run_dir(spark, "stress_events") + "/appended"
+        assessment.new_events_only(candidates, stored_events), new_run_dir(spark, "stress_events") + "/appended"
     )
+    append_rows(new, store, "stress_events", t.stress_events)
     return new.select("zone_id", "day", "window_start", "window_end", "severity", "predicted_peak_kw", "capacity_kw")
 
 
-def recommendations_append(spark, tables_dir) -> DataFrame:
+def recommendations_append(spark, tables_dir, store: str | None = None) -> DataFrame:
     """Stores fanned-out recommendations as unsent rows; returns the appended rows."""
     t = _tables(spark, tables_dir)
     fan = advice.recommendation_fanout(t.stress_events, _analyses(t))
     linked = assessment.link_recommendations(fan, t.households)
-    new = assessment.new_recommendations_only(assessment.recommendation_ids(linked), t.recommendations)
-    out = write_snapshot(new, new_run_dir(spark, "recommendations") + "/appended")
+    stored_recs = with_appended(t.recommendations, store, "recommendations")
+    new = assessment.new_recommendations_only(assessment.recommendation_ids(linked), stored_recs)
+    out = write_snapshot(
+        new.withColumn("created_at", F.current_timestamp()), new_run_dir(spark, "recommendations") + "/appended"
+    )
+    append_rows(out, store, "recommendations", t.recommendations)
     return out.select(
         "event_id", "target_type", "household_id", "household_linked", "message", "action_suggested", "sent", "sent_at"
     )
@@ -719,11 +732,13 @@ def csv_export(spark, tables_dir) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
-def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refresh: bool):
+def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refresh: bool, store: str | None):
+    if full_refresh and store is not None:
+        raise ValueError("a full refresh starts from empty tables: give it no store")
     t = _tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "assessment")
-    stored_events = t.stress_events
-    stored_recs = t.recommendations
+    stored_events = with_appended(t.stress_events, store, "stress_events")
+    stored_recs = with_appended(t.recommendations, store, "recommendations")
     stored_forecasts = t.zone_forecasts
     if full_refresh:
         stored_events = stored_events.limit(0)
@@ -738,20 +753,25 @@ def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refre
     write_snapshot(assessment.replace_forecasts(stored_forecasts, forecasts, processed), run_dir + "/zone_forecasts")
     events = write_snapshot(assessment.new_events_only(result.events, stored_events), run_dir + "/stress_events_appended")
     recs = assessment.recommendation_ids(
-        assessment.link_recommendations(result.recommendations.withColumn("position", F.lit(None).cast("int")), t.households)
+        assessment.link_recommendations(result.recommendations, t.households)
     ).join(events.select("event_id"), "event_id", "left_semi")
     recs = assessment.new_recommendations_only(recs, stored_recs).join(
         events.select("event_id", F.col("detected_at").alias("created_at")), "event_id"
     )
-    write_snapshot(recs, run_dir + "/recommendations_appended")
+    recs = write_snapshot(recs, run_dir + "/recommendations_appended")
+    # Events last: if a run ends in between, the next one still finds them new.
+    append_rows(recs, store, "recommendations", t.recommendations)
+    append_rows(events, store, "stress_events", t.stress_events)
     return results
 
 
-def daily_assessment(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+def daily_assessment(spark, tables_dir, day: int = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """Assess every registered zone for one day and store events and recommendations."""
-    return _assessment_run(spark, tables_dir, day, day, full_refresh=False)
+    return _assessment_run(spark, tables_dir, day, day, full_refresh=False, store=store)
 
 
-def assessment_backfill(spark, tables_dir, first_day: int = 2, last_day: int = DEFAULT_DAY, full_refresh: bool = False) -> DataFrame:
+def assessment_backfill(
+    spark, tables_dir, first_day: int = 2, last_day: int = DEFAULT_DAY, full_refresh: bool = False, store: str | None = None
+) -> DataFrame:
     """Assess a range of days in one plan (see :mod:`gridpulse.operators.assessment`)."""
-    return _assessment_run(spark, tables_dir, first_day, last_day, full_refresh)
+    return _assessment_run(spark, tables_dir, first_day, last_day, full_refresh, store)

@@ -150,5 +150,23 @@ class ReadingStore:
         entry.write.mode("overwrite").parquet(f"{self.manifest_path}/entry={part}")
 
 
+def with_appended(base: DataFrame, store: str | None, name: str) -> DataFrame:
+    """``base`` plus the rows that earlier runs appended to ``store``."""
+    path = f"{store}/{name}"
+    if store is None or not path_exists(base.sparkSession, path):
+        return base
+    return base.unionByName(base.sparkSession.read.schema(base.schema).parquet(path))
+
+
+def append_rows(rows: DataFrame, store: str | None, name: str, like: DataFrame) -> None:
+    """Append ``rows`` to the table ``name`` of ``store`` with the columns of ``like``;
+    columns that ``rows`` lacks are NULL.  Without a store nothing is kept."""
+    if store is not None:
+        columns = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in like.schema
+        ]
+        rows.select(columns).write.mode("append").parquet(f"{store}/{name}")
+
+
 def table_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("rows"))
