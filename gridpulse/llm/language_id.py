@@ -17,6 +17,10 @@ UNKNOWN = "und"
 READ_BYTES = 1 << 20  # texts that a task reads at a time
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, never used for training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -60,7 +64,6 @@ def predict_language(docs: DataFrame, model: ByteLabeller) -> DataFrame:
     bound_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     names = docs.columns
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
     def predict(batches):
         for batch in batches:
@@ -76,18 +79,20 @@ def predict_language(docs: DataFrame, model: ByteLabeller) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(languages), pa.array(np.minimum(scores, 1.0))], [*names, "lang_pred", "score"])
 
     schema = StructType([*docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
-    return map_batches(docs.withColumn("_readable", readable), predict, schema)
+    return map_batches(docs.withColumn("_readable", has_letters(F.col("text"))), predict, schema)
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
     """``docs`` without those that have no letters.
 
     A higher ``least_score`` also drops texts whose language stays unclear,
-    which clean but unusual texts can share.
+    which clean but unusual texts can share.  It has no effect if there are no
+    labelled documents to learn from.
     """
     model = train_labeller(docs.where(~held_out(F.col("doc_id"))))
     found = predict_language(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(docs.columns)
+    clear = F.col("score") >= (least_score if model.labels else 0.0)
+    return found.where(has_letters(F.col("text")) & clear).select(docs.columns)
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
