@@ -17,8 +17,9 @@ from gridpulse.llm.tables import documents
 # What every scan reports: each place where these words stand one after another.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licence id, keyword, and how the name is written in lower-case words.
-# More particular names stand above more general ones: order is priority.
+# Licence id, a keyword that every match contains, and one way to write the name
+# in lower-case words.  More particular names stand above more general ones:
+# order is priority.
 LICENSES = (
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: version)?(?: v)? ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public license"),
@@ -38,9 +39,20 @@ LICENSES = (
     ("mit-0", "mit", "mit no attribution(?: license)?"),
     ("mit", "mit", "(?:the )?mit(?: x11)? license"),
     ("x11", "x11", "x11 license"),
-    ("bsd-4-clause", "bsd", "(?:bsd 4 clause|four clause bsd|original bsd)(?: license)?"),
-    ("bsd-3-clause", "bsd", "(?:bsd 3 clause|three clause bsd|3 clause bsd|new bsd|modified bsd)(?: license)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|two clause bsd|2 clause bsd|simplified bsd|freebsd)(?: license)?"),
+    ("bsd-4-clause", "bsd", "bsd 4 clause(?: license)?"),
+    ("bsd-4-clause", "bsd", "four clause bsd(?: license)?"),
+    ("bsd-4-clause", "bsd", "4 clause bsd(?: license)?"),
+    ("bsd-4-clause", "bsd", "original bsd(?: license)?"),
+    ("bsd-3-clause", "bsd", "bsd 3 clause(?: license)?"),
+    ("bsd-3-clause", "bsd", "three clause bsd(?: license)?"),
+    ("bsd-3-clause", "bsd", "3 clause bsd(?: license)?"),
+    ("bsd-3-clause", "bsd", "new bsd(?: license)?"),
+    ("bsd-3-clause", "bsd", "modified bsd(?: license)?"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause(?: license)?"),
+    ("bsd-2-clause", "bsd", "two clause bsd(?: license)?"),
+    ("bsd-2-clause", "bsd", "2 clause bsd(?: license)?"),
+    ("bsd-2-clause", "bsd", "simplified bsd(?: license)?"),
+    ("bsd-2-clause", "bsd", "freebsd(?: license)?"),
     ("0bsd", "bsd", "(?:bsd )?zero clause bsd(?: license)?"),
     ("bsd", "bsd", "bsd(?: style)? license"),
     ("isc", "isc", "isc license"),
@@ -56,9 +68,9 @@ LICENSES = (
     ("cddl-1.0", "distribution", "common development and distribution license(?: version)?(?: 1 0)?"),
     ("cpl-1.0", "common", "common public license(?: version)?(?: 1 0)?"),
     ("ipl-1.0", "public", "ibm public license(?: version)?(?: 1 0)?"),
-    ("eupl-1.2", "european", "european union public lice[nc]e(?: version)?(?: v)? ?1 2"),
-    ("eupl-1.1", "european", "european union public lice[nc]e(?: version)?(?: v)? ?1 1"),
-    ("eupl", "european", "european union public lice[nc]e"),
+    ("eupl-1.2", "european", "european union public licen[cs]e(?: version)?(?: v)? ?1 2"),
+    ("eupl-1.1", "european", "european union public licen[cs]e(?: version)?(?: v)? ?1 1"),
+    ("eupl", "european", "european union public licen[cs]e"),
     ("cecill-b", "cecill", "cecill b(?: free software)?(?: license)?"),
     ("cecill-c", "cecill", "cecill c(?: free software)?(?: license)?"),
     ("cecill", "cecill", "cecill(?: free software)?(?: license)?"),
@@ -71,11 +83,14 @@ LICENSES = (
     ("sspl-1.0", "server", "server side public license(?: version)?(?: 1)?"),
     ("elastic-2.0", "elastic", "elastic license(?: version)?(?: 2 0)?"),
     ("zlib", "zlib", "zlib(?: libpng)? license"),
-    ("libpng", "libpng", "(?:png reference library|libpng) license"),
+    ("libpng", "png reference", "png reference library license"),
+    ("libpng", "libpng", "libpng license"),
     ("openssl", "openssl", "(?:dual )?openssl(?: ssleay)? license"),
     ("curl", "curl", "curl license"),
     ("postgresql", "postgresql", "postgresql license"),
-    ("python-2.0", "python", "(?:python software foundation|psf|python) license(?: agreement)?(?: version 2)?"),
+    ("python-2.0", "python", "python software foundation license(?: agreement)?(?: version 2)?"),
+    ("python-2.0", "psf", "psf license(?: agreement)?(?: version 2)?"),
+    ("python-2.0", "python", "python license(?: agreement)?(?: version 2)?"),
     ("php-3.0", "php", "php license(?: version)?(?: 3 01?)?"),
     ("ruby", "ruby", "ruby(?: s)? license"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
@@ -89,12 +104,25 @@ LICENSES = (
     ("w3c", "w3c", "w3c software(?: notice)?(?: and)? license"),
     ("cc0-1.0", "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
     ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "commons", "creative commons by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "commons", "creative commons by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
+    ("cc-by-nc", "commons", "creative commons by nc(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc by", "cc by nc(?: [1-4] [05])?"),
     ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative)?s?(?: [1-4] [05])?"),
+    ("cc-by-nd", "commons", "creative commons by nd(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc by", "cc by nd(?: [1-4] [05])?"),
     ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
+    ("cc-by-sa", "commons", "creative commons by sa(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc by", "cc by sa(?: [1-4] [05])?"),
     ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?"),
-    ("odbl", "database", "open(?: data commons open)? database license"),
+    ("cc-by", "commons", "creative commons by [1-4] [05]"),
+    ("cc-by", "cc by", "cc by(?: [1-4] [05])?"),
+    ("odbl", "database", "open database license"),
+    ("odbl", "database", "open data commons open database license"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:into|in|to) the public domain"),
 )
 
@@ -108,16 +136,17 @@ FORMS = (
 
 RULE = "struct<priority:int,label:string,keyword:string,pattern:string,score:double>"
 # Words that every rule's match has at least one of.
-GATE = r"licen[sc]e|spdx|bsd|cc0|commons|cecill|wtfpl|mit no attribution|public domain"
+GATE = r"licen[sc]e|spdx|bsd|cc0|cc by|commons|cecill|wtfpl|mit no attribution|public domain"
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """Every licence in every form: priority, label, keyword, pattern, score."""
-    forms = [(form, keyword, score, entry) for form, keyword, score in FORMS for entry in LICENSES]
-    return [
-        (i, label, keyword or own, " " + form.format(id=label.replace("-", " ").replace(".", " "), name=name) + "(?= )", score)
-        for i, (form, keyword, score, (label, own, name)) in enumerate(forms)
-    ]
+    rules = {}
+    for form, keyword, score in FORMS:
+        for label, own, name in LICENSES:
+            pattern = " " + form.format(id=label.replace("-", " ").replace(".", " "), name=name) + "(?= )"
+            rules.setdefault(pattern, (label, keyword or own, pattern, score))
+    return [(i, *rule) for i, rule in enumerate(rules.values())]
 
 
 def word_text(text: Column) -> Column:
