@@ -1,5 +1,6 @@
 """Find licence statements in documents by ordered signature rules.
 
+Rules know the names of licences and characteristic clauses of their texts.
 Texts are reduced to lower-case words joined by single spaces.  A rule's
 pattern is tried only where its keyword occurs; overlapping detections are
 resolved by containment first, then by priority.
@@ -17,6 +18,11 @@ from gridpulse.llm.tables import documents
 # What every scan reports: each place where these words stand one after another.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+MIT_DISCLAIMER = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability"
+    " fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable"
+)
+
 # Licence id, a keyword that every match contains, and one way to write the name
 # in lower-case words.  More particular names stand above more general ones:
 # order is priority.
@@ -126,6 +132,56 @@ LICENSES = (
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:into|in|to) the public domain"),
 )
 
+# Licence id, keyword, and a clause that tells the licence where its name is not
+# given.  A clause that begins like one of another licence is written out to
+# where they differ, so that it contains the other's match.
+CLAUSES = (
+    # Grants
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "persons to whom", "to permit persons to whom the software is furnished to do so subject to the following conditions"),
+    ("mit-0", "hereby granted", f"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so {MIT_DISCLAIMER}"),
+    ("ncsa", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction(?: including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions)?"),
+    ("bsl-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("ofl-1.1", "font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("isc", "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("hpnd", "without fee", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("postgresql", "without fee", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "hereby grants", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("mpl-2.0", "hereby grants", "each contributor hereby grants you a world wide royalty free non exclusive license"),
+    ("python-2.0", "hereby grants", "psf hereby grants licensee a non ?exclusive royalty free world wide license"),
+    ("gpl", "verbatim copies", "you may copy and distribute verbatim copies of the program s source code as you receive it in any medium"),
+    ("gpl-3.0", "verbatim copies", "you may convey verbatim copies of the program s source code as you receive it in any medium"),
+    ("lgpl", "verbatim copies", "you may copy and distribute verbatim copies of the library s complete source code as you receive it in any medium"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "you want to", "you just do what the fuck you want to"),
+    ("cc0-1.0", "affirmer", "waives abandons and surrenders all of affirmer s copyright and related rights"),
+    # Conditions
+    ("mit", "permission notice", "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software"),
+    ("json", "not evil", "the software shall be used for good not evil"),
+    ("bsd-2-clause", "with the distribution", "materials provided with the distribution this software is provided by"),
+    ("bsd-3-clause", "with the distribution", "materials provided with the distribution(?: [3c])? neither the name of"),
+    ("bsd-3-clause", "with the distribution", "materials provided with the distribution(?: [3c])? the names? of the authors? may not be used to endorse or promote products"),
+    ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache-1.1", "end user documentation", "the end user documentation included with the redistribution if any must include the following acknowledge?ment"),
+    ("apache-2.0", "prominent notices", "you must cause any modified files to carry prominent notices stating that you changed the files"),
+    ("gpl-2.0", "third parties", "to be licensed as a whole at no charge to all third parties under the terms of this license"),
+    ("agpl-3.0", "interacting", "must prominently offer all users interacting with it remotely through a computer network"),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("ms-rl", "reciprocal", "reciprocal grants for any file you distribute that contains code from the software"),
+    # Disclaimers
+    ("mit", "noninfringement", MIT_DISCLAIMER),
+    ("bsd", "is provided by", "this software is provided by the (?:copyright holders?|authors?|regents)(?: and contributors)? as is and any express or implied warranties"),
+    ("zlib", "express or implied", "this software is provided as is without any express or implied warranty in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("mpl-2.0", "covered software", "covered software is provided under this license on an as is basis without warranty of any kind"),
+    ("libpng", "png reference", "the png reference library is supplied as is"),
+)
+CLAUSE_SCORE = 0.8
+
 # Forms in which a licence is stated, with the keyword if it is not the name's,
 # and how sure a match is.
 FORMS = (
@@ -136,16 +192,22 @@ FORMS = (
 
 RULE = "struct<priority:int,label:string,keyword:string,pattern:string,score:double>"
 # Words that every rule's match has at least one of.
-GATE = r"licen[sc]e|spdx|bsd|cc0|cc by|commons|cecill|wtfpl|mit no attribution|public domain"
+GATE = (
+    r"licen[sc]e|spdx|bsd|cc0|cc by|commons|cecill|wtfpl|mit no attribution|public domain"
+    r"| (?:(?:this|the|font) software|redistribution|hereby grant|verbatim copies|with the distribution|prominent|affirmer|altered source|you just do|png reference)"
+)
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """Every licence in every form: priority, label, keyword, pattern, score."""
+    """Every name in every form, then the clauses: priority, label, keyword,
+    pattern, score."""
     rules = {}
     for form, keyword, score in FORMS:
         for label, own, name in LICENSES:
             pattern = " " + form.format(id=label.replace("-", " ").replace(".", " "), name=name) + "(?= )"
             rules.setdefault(pattern, (label, keyword or own, pattern, score))
+    for label, keyword, clause in CLAUSES:
+        rules[clause] = (label, keyword, f" {clause}(?= )", CLAUSE_SCORE)
     return [(i, *rule) for i, rule in enumerate(rules.values())]
 
 
