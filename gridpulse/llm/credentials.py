@@ -39,6 +39,17 @@ class SecretRule:
 
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEY_BEGIN = "-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# To the END line, or without one over the key's own header fields and base64
+# lines; a short line counts as the last one if nothing else stands on it.
+# Possessive loops, since others can exhaust the stack on long keys.
+PRIVATE_KEY = (
+    KEY_BEGIN
+    + "(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    + r"|(?:[\\\snr]*+(?:(?:Proc-Type|DEK-Info): [^\s\\]*+|(?:Version|Comment|Charset|Hash|MessageID): [^\r\n\\]*+))*+"
+    + r"(?:[^A-Za-z0-9+/=]{0,16}+[A-Za-z0-9+/=]{16,}+)*+"
+    + r"(?:[^A-Za-z0-9+/=\r\n]{0,8}+(?:\r?\n)?+[^A-Za-z0-9+/=\r\n]{0,8}+[A-Za-z0-9+/=]{1,15}+(?![^\r\n\\\"']))?+)"
+)
 BASE_RULES = (
     SecretRule("assign", ASSIGNED, value=2, least=6, sieve=ASSIGNED.replace("-]+)", "-]{6,})")),
     SecretRule("access", "AKIA[A-Z0-9]{16,}"),
@@ -48,7 +59,7 @@ RULES = BASE_RULES + (
     SecretRule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_bot", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, sieve=KEY_BEGIN),
 )
 SPAN = "struct<start:bigint,position:int,end:bigint,kind:string,rule:string>"
 
