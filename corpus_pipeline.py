@@ -18,7 +18,7 @@ from gridpulse.llm.tables import documents, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without letters."""
+    """Drop documents without letters and fill in missing languages."""
     return keep_known_languages(docs)
 
 

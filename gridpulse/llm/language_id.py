@@ -83,7 +83,8 @@ def predict_language(docs: DataFrame, model: ByteLabeller) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """``docs`` without those that have no letters.
+    """``docs`` without those that have no letters; where lang is null, the
+    predicted language takes its place.
 
     A higher ``least_score`` also drops texts whose language stays unclear,
     which clean but unusual texts can share.  It has no effect if there are no
@@ -92,7 +93,8 @@ def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame
     model = train_labeller(docs.where(~held_out(F.col("doc_id"))))
     found = predict_language(docs, model)
     clear = F.col("score") >= (least_score if model.labels else 0.0)
-    return found.where(has_letters(F.col("text")) & clear).select(docs.columns)
+    learned = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.where(has_letters(F.col("text")) & clear).withColumn("lang", F.coalesce("lang", learned)).select(docs.columns)
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
