@@ -76,7 +76,7 @@ def recent_recs_per_household(recs: DataFrame, n: int = 10) -> DataFrame:
 def list_zones(zones: DataFrame) -> DataFrame:
     """All zones numbered by name (binary order), then id."""
     return global_position(zones, [F.col("zone_name").asc(), F.col("zone_id").asc()]).select(
-        "position", "zone_id", "zone_name", "capacity_kw", "household_count"
+        F.col("position").cast("int").alias("position"), "zone_id", "zone_name", "capacity_kw", "household_count"
     )
 
 

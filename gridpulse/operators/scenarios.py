@@ -1,17 +1,16 @@
 """What-if scenarios over existing readings.
 
-A scenario raises a zone's load on ``duration_days`` zone days starting at
-zero-based day ``start_day`` (zone day ``start_day + 1``), within hours
-``[start_hour, end_hour)``.  For scenario day k of n and hour h:
+A scenario raises a zone's load on ``duration_days`` days in a row, each day
+for ``hours`` clock hours from the time of day of ``first_hour``.  For
+scenario day k of n and hour j of m:
 
-    m = 1 + (peak - 1) * sin(pi * (k + 0.5) / n)
-              * (1 - 0.3 * |h - (s + e) / 2| / ((e - s) / 2))
+    m = 1 + (peak - 1) * sin(pi * (k + 0.5) / n) * (1 - 0.3 * |j - m / 2| / (m / 2))
 
 so the effect swells towards the middle day and tapers towards the edges of
 the hour window.  Overlapping scenarios take the largest m; the multiplier
 is never below 1.
 
-The scenario table is expanded to one row per (zone, day, hour) it touches
+The scenario table is expanded to one row per zone and clock hour it touches
 and reduced to the largest multiplier there, so the join with the load
 series is an equi-join on a small table, never a range join over readings.
 """
@@ -21,39 +20,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCENARIO_SCHEMA = (
-    "zone_id string, start_day int, duration_days int, start_hour int, end_hour int, "
-    "peak_multiplier double, label string"
-)
+SCENARIO_SCHEMA = "zone_id string, first_hour timestamp, duration_days int, hours int, peak_multiplier double, label string"
 
 
 def scenario_multipliers(scenarios: DataFrame) -> DataFrame:
-    """``zone_id, day, hour_of_day, multiplier`` for every cell a scenario touches.
+    """``zone_id, hour, multiplier`` for every clock hour a scenario touches.
 
-    An ``end_hour`` above 24 runs into the following day.
+    Hours may run past midnight into the following day.
     """
-    valid = scenarios.filter(
-        (F.col("duration_days") >= 1) & (F.col("end_hour") > F.col("start_hour"))
+    valid = scenarios.filter((F.col("duration_days") >= 1) & (F.col("hours") >= 1))
+    cells = valid.select("*", F.explode(F.sequence(F.lit(0), F.col("duration_days") - 1)).alias("k")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)).alias("j")
     )
-    cells = valid.select(
-        "zone_id",
-        "start_day",
-        "duration_days",
-        "start_hour",
-        "end_hour",
-        "peak_multiplier",
-        F.explode(F.sequence(F.lit(0), F.col("duration_days") - 1)).alias("k"),
-    ).select("*", F.explode(F.sequence(F.col("start_hour"), F.col("end_hour") - 1)).alias("hour"))
-    centre = (F.col("start_hour") + F.col("end_hour")) / F.lit(2.0)
-    half = (F.col("end_hour") - F.col("start_hour")) / F.lit(2.0)
+    half = F.col("hours") / F.lit(2.0)
     envelope = F.sin(F.pi() * (F.col("k") + F.lit(0.5)) / F.col("duration_days"))
-    taper = F.lit(1.0) - F.lit(0.3) * F.abs(F.col("hour") - centre) / half
+    taper = F.lit(1.0) - F.lit(0.3) * F.abs(F.col("j") - half) / half
     m = F.lit(1.0) + (F.col("peak_multiplier") - F.lit(1.0)) * envelope * taper
-    return cells.groupBy(
-        "zone_id",
-        (F.col("start_day") + F.col("k") + F.lit(1) + F.floor(F.col("hour") / 24)).cast("int").alias("day"),
-        (F.col("hour") % 24).cast("int").alias("hour_of_day"),
-    ).agg(F.greatest(F.lit(1.0), F.max(m)).alias("multiplier"))
+    hour = F.timestamp_add("HOUR", F.col("k") * 24 + F.col("j"), F.date_trunc("hour", "first_hour"))
+    return cells.groupBy("zone_id", hour.alias("hour")).agg(F.greatest(F.lit(1.0), F.max(m)).alias("multiplier"))
 
 
 def scenario_overlay(hourly_days: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -62,10 +46,8 @@ def scenario_overlay(hourly_days: DataFrame, scenarios: DataFrame) -> DataFrame:
     ``hourly_days`` is :func:`gridpulse.operators.series.hourly_by_day`.
     Columns: ``zone_id, day, hour, load_kw, multiplier, overlay_load_kw``.
     """
-    mult = scenario_multipliers(scenarios)
     return (
-        hourly_days.withColumn("hour_of_day", F.hour("hour"))
-        .join(mult, ["zone_id", "day", "hour_of_day"], "left")
+        hourly_days.join(scenario_multipliers(scenarios), ["zone_id", "hour"], "left")
         .select(
             "zone_id",
             "day",
@@ -77,25 +59,19 @@ def scenario_overlay(hourly_days: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
-def scenarios_from_events(events: DataFrame, anchors: DataFrame) -> DataFrame:
-    """One scenario per stored stress event: its window replayed on the
-    event's zone day, scaled to the event's peak over capacity."""
-    day = (F.floor(F.timestamp_diff("HOUR", F.col("anchor"), F.col("window_start")) / F.lit(24))).cast("int")
-    return (
-        events.filter(
-            F.col("window_start").isNotNull() & F.col("window_end").isNotNull() & (F.col("capacity_kw") > 0)
-        )
-        .join(anchors, "zone_id")
-        .select(
-            "zone_id",
-            day.alias("start_day"),
-            F.lit(1).alias("duration_days"),
-            F.hour("window_start").alias("start_hour"),
-            (F.timestamp_diff("HOUR", F.date_trunc("day", "window_start"), F.col("window_end")) + 1).cast("int").alias("end_hour"),
-            F.greatest(F.lit(1.0), F.col("predicted_peak_kw") / F.col("capacity_kw")).alias("peak_multiplier"),
-            F.col("event_id").alias("label"),
-        )
-        .filter(F.col("start_day") >= 0)
+def scenarios_from_events(events: DataFrame) -> DataFrame:
+    """One scenario per stored stress event: its window replayed hour for
+    hour, scaled to the event's peak over capacity."""
+    first, last = F.date_trunc("hour", "window_start"), F.date_trunc("hour", "window_end")
+    return events.filter(
+        F.col("window_start").isNotNull() & F.col("window_end").isNotNull() & (F.col("capacity_kw") > 0)
+    ).select(
+        "zone_id",
+        first.alias("first_hour"),
+        F.lit(1).alias("duration_days"),
+        (F.timestamp_diff("HOUR", first, last) + 1).cast("int").alias("hours"),
+        F.greatest(F.lit(1.0), F.col("predicted_peak_kw") / F.col("capacity_kw")).alias("peak_multiplier"),
+        F.col("event_id").alias("label"),
     )
 
 
@@ -109,22 +85,17 @@ hourly AS (
            sum(CAST(round(load_kw * 1000000) AS BIGINT)) / 1000000.0 AS load_kw
     FROM anchored GROUP BY 1, 2, 3
 ),
-anchors AS (SELECT zone_id, min(ts) AS anchor FROM meter_readings GROUP BY zone_id),
 plan AS (
-    SELECT e.zone_id, CAST(floor(date_sub('hour', a.anchor, e.window_start) / 24) AS INTEGER) AS start_day,
-           1 AS duration_days, hour(e.window_start) AS start_hour, CAST(date_sub('hour', date_trunc('day', e.window_start), e.window_end) + 1 AS INTEGER) AS end_hour,
-           greatest(1.0, e.predicted_peak_kw / e.capacity_kw) AS peak_multiplier
-    FROM stress_events e JOIN anchors a ON a.zone_id = e.zone_id
-    WHERE e.window_start IS NOT NULL AND e.window_end IS NOT NULL AND e.capacity_kw > 0
+    SELECT zone_id, date_trunc('hour', window_start) AS first_hour,
+           date_diff('hour', date_trunc('hour', window_start), date_trunc('hour', window_end)) + 1 AS hours,
+           greatest(1.0, predicted_peak_kw / capacity_kw) AS peak_multiplier
+    FROM stress_events WHERE window_start IS NOT NULL AND window_end IS NOT NULL AND capacity_kw > 0
 ),
 cells AS (
-    SELECT zone_id, start_day + k + 1 + h // 24 AS day, h % 24 AS hour_of_day,
-           greatest(1.0, max(1 + (peak_multiplier - 1) * sin(pi() * (k + 0.5) / duration_days)
-               * (1 - 0.3 * abs(h - (start_hour + end_hour) / 2.0) / ((end_hour - start_hour) / 2.0)))) AS multiplier
-    FROM plan, range(duration_days) t(k), range(start_hour, end_hour) u(h)
-    WHERE start_day >= 0 AND end_hour > start_hour
-    GROUP BY 1, 2, 3
+    SELECT zone_id, first_hour + j * INTERVAL 1 HOUR AS hour,
+           greatest(1.0, max(1 + (peak_multiplier - 1) * (1 - 0.3 * abs(j - hours / 2.0) / (hours / 2.0)))) AS multiplier
+    FROM plan, range(hours) u(j) WHERE hours >= 1 GROUP BY 1, 2
 )
 SELECT h.zone_id, h.day, h.hour, h.load_kw, coalesce(c.multiplier, 1.0) AS multiplier,
        h.load_kw * coalesce(c.multiplier, 1.0) AS overlay_load_kw
-FROM hourly h LEFT JOIN cells c ON c.zone_id = h.zone_id AND c.day = h.day AND c.hour_of_day = hour(h.hour)"""
+FROM hourly h LEFT JOIN cells c ON c.zone_id = h.zone_id AND c.hour = h.hour"""

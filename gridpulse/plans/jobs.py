@@ -602,11 +602,10 @@ def temperature_range(spark, tables_dir) -> DataFrame:
 
 def scenario_overlay(spark, tables_dir) -> DataFrame:
     """What-if hourly load with every stored stress event replayed as a
-    scenario on its zone day (see :mod:`gridpulse.operators.scenarios`)."""
+    scenario over its own hours (see :mod:`gridpulse.operators.scenarios`)."""
     t = _tables(spark, tables_dir)
-    hourly = _hourly(spark, tables_dir)
-    events = scenarios.scenarios_from_events(t.stress_events, series.anchors_from_hourly(hourly))
-    return scenarios.scenario_overlay(hourly.drop("first_ts"), events)
+    events = scenarios.scenarios_from_events(t.stress_events)
+    return scenarios.scenario_overlay(series.hourly_by_day(t.meter_readings).drop("first_ts"), events)
 
 
 def zone_load_growth(spark, tables_dir) -> DataFrame:

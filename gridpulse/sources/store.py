@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.functions.ranking import global_position
+
 STORE_COLUMNS = [
     "seq",
     "household_id",
@@ -80,7 +82,7 @@ class ReadingStore:
     def _manifest(self) -> DataFrame | None:
         if not path_exists(self.spark, self.manifest_path):
             return None
-        return self.spark.read.parquet(self.manifest_path).select("batch_id", "part", "epoch")
+        return self.spark.read.parquet(self.manifest_path).select("batch_id", "part", "epoch", "last_seq")
 
     def appended_rows(self) -> DataFrame | None:
         """Rows of committed parts (None when nothing was appended)."""
@@ -134,18 +136,34 @@ class ReadingStore:
             out = out.unionByName(p)
         return out.join(candidates.select("batch_id"), "batch_id", "left_semi").distinct()
 
+    def last_seq(self, part: str) -> int:
+        """The highest ``seq`` stored outside ``part``; 0 for an empty store.
+
+        The manifest knows it after the first append; before that one column of
+        the base dataset is read.
+        """
+        manifest = self._manifest()
+        found = manifest and manifest.filter(F.col("part") != part).agg(F.max("last_seq")).first()[0]
+        if found is None and self.base_path:
+            found = self.spark.read.parquet(self.base_path).agg(F.max("seq")).first()[0]
+        return found or 0
+
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Append rows as a new part, then commit it in the manifest.
 
+        Rows are numbered in ``seq`` from the highest stored number on.
         With ``epoch`` (streaming) the part is named after the epoch, so a
         retried epoch rewrites the same part and manifest entry.
         """
         part = f"e{epoch}" if epoch is not None else uuid.uuid4().hex
+        before = self.last_seq(part)
+        order = [F.col(c) for c in ("loaded_at", "batch_id", "household_id", "ts")]
+        rows = global_position(rows, order, "seq").withColumn("seq", F.col("seq") + before)
         rows = rows.select(*[c for c in STORE_COLUMNS if c in rows.columns])
         rows.write.mode("overwrite").parquet(f"{self.append_path}/part={part}")
         committed = self.spark.read.parquet(f"{self.append_path}/part={part}")
-        entry = committed.select("batch_id").distinct().select(
-            "batch_id", F.lit(part).alias("part"), F.lit(epoch).cast("int").alias("epoch")
+        entry = committed.groupBy("batch_id").agg(F.max("seq").alias("last_seq")).select(
+            "batch_id", "last_seq", F.lit(part).alias("part"), F.lit(epoch).cast("int").alias("epoch")
         )
         entry.write.mode("overwrite").parquet(f"{self.manifest_path}/entry={part}")
 

@@ -10,10 +10,10 @@ has arrived.
 Per epoch the job writes
 
 * ``emitted``: hours that closed in this epoch, with their totals;
-* ``late``: rows that arrived for hours already closed, and
+* ``late``: the rows that arrived for hours already closed, and
   ``corrections``: the new totals of those hours;
 * ``stress`` (when zones are given): observed stress of every UTC date that
-  closed in this epoch or was changed by late rows, one row per zone and
+  closed in this epoch, or closed earlier and was changed by late rows, one row per zone and
   date with a ``stressed`` flag so that a correction can also clear a day.
 
 The current hourly load at any time is the ledger summed per zone and hour,
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.config import STRESS_THRESHOLD
-from gridpulse.functions.numeric import LOAD_SCALE, micro_units, round_half_away
+from gridpulse.functions.numeric import fine_units, from_units, micro_units, round_half_away
 from gridpulse.functions.time import hour_start
 from gridpulse.sources.store import path_exists
 
@@ -41,12 +41,8 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """``zone_id, hour, load_kw`` from ledger slices (NULL when no load was given)."""
     return ledger.groupBy("zone_id", "hour").agg(
-        F.sum("micro_kw").alias("micro_kw"), F.sum("loads").alias("loads")
-    ).select(
-        "zone_id",
-        "hour",
-        F.when(F.col("loads") > 0, F.col("micro_kw") / F.lit(float(LOAD_SCALE))).alias("load_kw"),
-    )
+        F.sum("micro_kw").alias("micro_kw"), F.sum("fine_kw").alias("fine_kw")
+    ).select("zone_id", "hour", from_units(F.col("micro_kw"), F.col("fine_kw")).alias("load_kw"))
 
 
 def daily_stress(hourly: DataFrame, zones: DataFrame, threshold: float = STRESS_THRESHOLD) -> DataFrame:
@@ -84,6 +80,11 @@ def daily_stress(hourly: DataFrame, zones: DataFrame, threshold: float = STRESS_
     )
 
 
+def in_utc(t: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp, which is in the driver's own time zone, in UTC."""
+    return None if t is None else t.astimezone(dt.timezone.utc)
+
+
 class HourlyLoadStream:
     """Keeps hourly zone load (and optionally daily stress) current from a
     stream of readings.
@@ -116,10 +117,10 @@ class HourlyLoadStream:
     def ledger(self) -> DataFrame:
         """Hourly slices: the latest compaction plus every later epoch."""
         through = self._compacted_through()
-        slices = self.spark.read.parquet(self._p("ledger")).select("zone_id", "hour", "micro_kw", "loads", "epoch")
+        slices = self.spark.read.parquet(self._p("ledger")).select("zone_id", "hour", "micro_kw", "fine_kw", "epoch")
         if through is None:
             return slices.drop("epoch")
-        base = self.spark.read.parquet(self._p(f"compacted/through={through}")).select("zone_id", "hour", "micro_kw", "loads")
+        base = self.spark.read.parquet(self._p(f"compacted/through={through}")).select("zone_id", "hour", "micro_kw", "fine_kw")
         return base.unionByName(slices.filter(F.col("epoch") > through).drop("epoch"))
 
     def compact(self, through_epoch: int) -> None:
@@ -128,12 +129,12 @@ class HourlyLoadStream:
         epoch folders.  Earlier slices are left in place and ignored."""
         through = self._compacted_through()
         slices = self.spark.read.parquet(self._p("ledger")).filter(F.col("epoch") <= through_epoch)
-        parts = slices.select("zone_id", "hour", "micro_kw", "loads")
+        parts = slices.select("zone_id", "hour", "micro_kw", "fine_kw")
         if through is not None:
             parts = self.spark.read.parquet(self._p(f"compacted/through={through}")).select(
-                "zone_id", "hour", "micro_kw", "loads"
-            ).unionByName(slices.filter(F.col("epoch") > through).select("zone_id", "hour", "micro_kw", "loads"))
-        folded = parts.groupBy("zone_id", "hour").agg(F.sum("micro_kw").alias("micro_kw"), F.sum("loads").alias("loads"))
+                "zone_id", "hour", "micro_kw", "fine_kw"
+            ).unionByName(slices.filter(F.col("epoch") > through).select("zone_id", "hour", "micro_kw", "fine_kw"))
+        folded = parts.groupBy("zone_id", "hour").agg(F.sum("micro_kw").alias("micro_kw"), F.sum("fine_kw").alias("fine_kw"))
         folded.sortWithinPartitions("zone_id", "hour").write.mode("overwrite").parquet(
             self._p(f"compacted/through={through_epoch}")
         )
@@ -148,18 +149,18 @@ class HourlyLoadStream:
         if progress is None:
             return None
         row = progress.filter(F.col("epoch") < epoch).agg(F.max("max_ts").alias("m")).first()
-        return row["m"] if row else None
+        return in_utc(row["m"]) if row else None
 
     # one micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         spark = self.spark
-        rows = batch.select("zone_id", "ts", "load_kw").filter(F.col("ts").isNotNull())
+        rows = batch.filter(F.col("ts").isNotNull())
         slices = rows.groupBy("zone_id", hour_start("ts").alias("hour")).agg(
             F.sum(micro_units("load_kw")).alias("micro_kw"),
-            F.count("load_kw").alias("loads"),
+            F.sum(fine_units("load_kw")).alias("fine_kw"),
         )
         slices.write.mode("overwrite").parquet(self._p(f"ledger/epoch={epoch}"))
-        seen = rows.agg(F.max("ts").alias("max_ts")).first()["max_ts"]
+        seen = in_utc(rows.agg(F.max("ts").alias("max_ts")).first()["max_ts"])
         spark.createDataFrame([(seen,)], "max_ts timestamp").write.mode("overwrite").parquet(
             self._p(f"progress/epoch={epoch}")
         )
@@ -179,17 +180,14 @@ class HourlyLoadStream:
             newly_rows = newly_rows.filter(hour > F.lit(hour_cut_before))
         ledger_totals(newly_rows).write.mode("overwrite").parquet(self._p(f"emitted/epoch={epoch}"))
 
-        touched = spark.read.parquet(self._p(f"ledger/epoch={epoch}")).select("zone_id", "hour")
-        if hour_cut_before is None:
-            late = touched.limit(0)
-        else:
-            late = touched.filter(hour <= F.lit(hour_cut_before))
-        late.write.mode("overwrite").parquet(self._p(f"late/epoch={epoch}"))
-        late = spark.read.parquet(self._p(f"late/epoch={epoch}"))
+        closed_before = hour_start("ts") <= F.lit(hour_cut_before) if hour_cut_before is not None else F.lit(False)
+        rows.filter(closed_before).write.mode("overwrite").parquet(self._p(f"late/epoch={epoch}"))
+        late_rows = spark.read.schema(rows.schema).parquet(self._p(f"late/epoch={epoch}"))
+        late = late_rows.select("zone_id", hour_start("ts").alias("hour")).distinct()
         span = late.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
         if span["lo"] is not None:
-            late_rows = ledger.filter((hour >= F.lit(span["lo"])) & (hour <= F.lit(span["hi"])))
-            corrected = ledger_totals(late_rows.join(late, ["zone_id", "hour"], "left_semi"))
+            slices = ledger.filter((hour >= F.lit(span["lo"])) & (hour <= F.lit(span["hi"])))
+            corrected = ledger_totals(slices.join(late, ["zone_id", "hour"], "left_semi"))
         else:
             corrected = late.select("zone_id", "hour", F.lit(None).cast("double").alias("load_kw"))
         corrected.write.mode("overwrite").parquet(self._p(f"corrections/epoch={epoch}"))
@@ -200,7 +198,8 @@ class HourlyLoadStream:
             self.compact(epoch)
 
     def _emit_days(self, ledger: DataFrame, late: DataFrame, before, now, delay, epoch: int) -> None:
-        """Daily stress for dates that closed in this epoch or got late rows."""
+        """Daily stress for dates that closed in this epoch, and for those closed
+        earlier that got late rows.  A date still open is left for its close."""
         one_day = dt.timedelta(days=1)
 
         def midnight(t):
@@ -212,10 +211,11 @@ class HourlyLoadStream:
         ranges = []
         if first_start is None or first_start <= last_start:
             ranges.append((first_start, last_start + one_day))
-        late_dates = [r["date"] for r in late.select(F.to_date("hour").alias("date")).distinct().collect()]
-        for d in late_dates:
-            start = dt.datetime(d.year, d.month, d.day)
-            ranges.append((start, start + one_day))
+        if first_start is not None:
+            closed = late.filter(F.col("hour") < F.lit(first_start)).select(F.to_date("hour").alias("date")).distinct()
+            for d in (r["date"] for r in closed.collect()):
+                start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+                ranges.append((start, start + one_day))
         if not ranges:
             return
         hour = F.col("hour")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.plans import jobs
 from gridpulse.sources.tables import Tables
@@ -32,6 +33,9 @@ def test_assessment_twice_on_one_store(spark, small_dir, tmp_path):
 def test_uploads_twice_on_one_store(spark, small_dir, tmp_path):
     store = str(tmp_path / "store")
     assert not jobs.readings_append(spark, small_dir, store=store).isEmpty()
+    appended = spark.read.parquet(f"{store}/meter_readings")
+    least, n, distinct = appended.agg(F.min("seq"), F.count("*"), F.count_distinct("seq")).first()
+    assert n == distinct and least == Tables(spark, small_dir).meter_readings.agg(F.max("seq")).first()[0] + 1
     assert jobs.readings_append(spark, small_dir, store=store).isEmpty()
 
 
