@@ -32,12 +32,23 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).alias("ref"), F.lit(None).alias("tokens"))).cast(PARTS)
 
 
-def flatten_part(part: Column) -> Column:
-    """A part's text in the conversation; placeholders stand for attachments."""
-    text = F.when(F.coalesce(part["type"], F.lit("text")) == "text", escape(F.coalesce(part["text"], F.lit(""))))
-    for kind, mark in PLACEHOLDERS.items():
-        text = text.when(part["type"] == kind, F.lit(mark))
-    return text.otherwise(F.lit(OTHER))
+def flatten_parts(parts: Column) -> Column:
+    """A turn's text in the conversation; placeholders stand for attachments.
+
+    Texts that follow each other are escaped as one, so that no control string
+    can be put together from several parts.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        attachment = F.lit(OTHER)
+        for kind, own in PLACEHOLDERS.items():
+            attachment = F.when(part["type"] == kind, F.lit(own)).otherwise(attachment)
+        is_text = F.coalesce(part["type"], F.lit("text")) == "text"
+        text = F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(seen["done"], escape(seen["text"]), attachment)
+        return F.struct(F.when(is_text, seen["done"]).otherwise(closed).alias("done"), F.when(is_text, text).otherwise(F.lit("")).alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
@@ -50,13 +61,13 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     expands to (null: 1).
 
     A null role is empty, null or missing parts give an empty turn, and null
-    conv_ids form one conversation.  Turns with equal numbers are ordered by
-    role, then content; repeated rows all stay.  Other columns are ignored.
+    conv_ids form one conversation.  A null turn comes first, and turns with
+    equal numbers are ordered by role, then content; repeated rows all stay.  Other columns are ignored.
     A conversation is one row, so it must fit in memory.
     """
     parts = F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))
     role = F.coalesce("role", F.lit(""))
-    content = F.array_join(F.transform(parts, flatten_part), "")
+    content = flatten_parts(parts)
     files = F.transform(
         F.filter(parts, lambda p: p["type"] != "text"),
         lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(1)).alias("tokens")),
