@@ -59,3 +59,9 @@ BACKTEST_MIN_ACTUAL_KW = 0.01
 # Contributors ranked per stressed zone-day.
 TOP_CONTRIBUTORS = 8
 DEFAULT_NUDGES = 6
+
+# Temperature effect on load: degrees count outside this range, and a zone's own
+# fit weighs as much as the common one at this many squared degree hours.
+COOLING_ABOVE_C = 24.0
+HEATING_BELOW_C = 12.0
+WEATHER_PRIOR = 300.0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridpulse.operators import (
     admission,
     advice,
+    archetypes,
     assessment,
     backtest,
     cleaning,
@@ -29,6 +30,7 @@ from gridpulse.operators import (
     scenarios,
     series,
     stress,
+    weather,
 )
 from gridpulse.operators import forecast as fc
 from gridpulse.plans import ingest as ingest_plan
@@ -202,6 +204,12 @@ def stress_with_fallback(spark, tables_dir, first_day: int = 2, last_day: int =
     return outcomes
 
 
+def weather_forecast(spark, tables_dir, first_day: int = 8, last_day: int = DEFAULT_DAY) -> DataFrame:
+    """Hourly load a day ahead from history and temperature, beside the seasonal forecast."""
+    hourly = _cut(spark)(weather.hourly_weather(_tables(spark, tables_dir).meter_readings))
+    return weather.weather_forecast(hourly, first_day, last_day)
+
+
 def active_event_suppression(spark, tables_dir, as_of=None) -> DataFrame:
     """Zones with a stored event still active at ``as_of`` (default: the
     latest reading time, i.e. now for a store that is up to date)."""
@@ -624,6 +632,11 @@ def household_load_profile(spark, tables_dir) -> DataFrame:
     return reports.household_load_profile(_tables(spark, tables_dir).meter_readings)
 
 
+def archetype_inference(spark, tables_dir) -> DataFrame:
+    """Reported archetype of each meter, and the one its loads suggest."""
+    return archetypes.archetype_inference(_cut(spark)(archetypes.meter_cells(_tables(spark, tables_dir).meter_readings)))
+
+
 def event_window_peaks(spark, tables_dir) -> DataFrame:
     """Peak actual hour inside each stored event's window against capacity."""
     t = _tables(spark, tables_dir)
