@@ -175,7 +175,7 @@ def assess(
         "confidence",
     )
     nudges = advice.archetype_nudges(
-        top.join(events.select("event_id", "zone_id", "day"), ["zone_id", "day"])
+        top.join(events.select("event_id", "zone_id", "day"), ["zone_id", "day"]), keep=("rank",)
     )
     household_recs = nudges.select(
         "event_id",
@@ -185,6 +185,7 @@ def assess(
         F.col("suggested_shift").alias("action_suggested"),
         # A household that reports under two archetypes gets a row for each.
         F.concat(F.lit("archetype "), "archetype").alias("position"),
+        "rank",
     )
     utility_text = F.format_string(
         "Expect %s stress from %s to %s UTC (peak %s kW, capacity %s kW): ask the top households to shift load and prepare demand response.",
@@ -201,6 +202,7 @@ def assess(
         utility_text.alias("message"),
         utility_text.alias("action_suggested"),
         F.lit(None).cast("string").alias("position"),
+        F.lit(0).alias("rank"),
     )
     recs = household_recs.unionByName(utility_recs)
 

@@ -36,7 +36,7 @@ from gridpulse.operators import forecast as fc
 from gridpulse.plans import ingest as ingest_plan
 from gridpulse.session import ensure_checkpoint_dir, new_run_dir
 from gridpulse.sources import csv_files
-from gridpulse.sources.store import ReadingStore, append_rows, with_appended, write_snapshot
+from gridpulse.sources.store import ReadingStore, VersionedTable, append_rows, with_appended, write_snapshot
 from gridpulse.sources.tables import Tables
 
 # Default zone day for day-based reports: the last full day of a 28-day
@@ -114,10 +114,16 @@ def chart_series(spark, tables_dir, as_of=None, days_back: int = 3) -> DataFrame
     return series.chart_series(hourly_load(spark, tables_dir, as_of, days_back))
 
 
-def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3) -> DataFrame:
+def _stored_forecasts(t: Tables, store: str | None) -> DataFrame:
+    """The forecasts that runs on ``store`` left there, or else those of the warehouse."""
+    kept = VersionedTable(t.spark, f"{store}/zone_forecasts").read() if store else None
+    return t.zone_forecasts if kept is None else kept
+
+
+def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3, store: str | None = None) -> DataFrame:
     """Last days of actual hourly load per registered zone beside the stored prediction."""
     t = _tables(spark, tables_dir)
-    return series.load_history(t.meter_readings, t.grid_zones, t.zone_forecasts, day, days)
+    return series.load_history(t.meter_readings, t.grid_zones, _stored_forecasts(t, store), day, days)
 
 
 # -------------------------------------------------------------- forecast
@@ -744,25 +750,25 @@ def csv_export(spark, tables_dir) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
-def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refresh: bool, store: str | None):
-    if full_refresh and store is not None:
-        raise ValueError("a full refresh starts from empty tables: give it no store")
+def _assessment_run(spark, tables_dir, first_day: int, last_day: int, store: str | None, from_empty: bool = False):
+    """Assess the days and store what they give.  With ``from_empty`` only
+    ``store`` counts as stored, not the derived tables of the warehouse."""
     t = _tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "assessment")
-    stored_events = with_appended(t.stress_events, store, "stress_events")
-    stored_recs = with_appended(t.recommendations, store, "recommendations")
-    stored_forecasts = t.zone_forecasts
-    if full_refresh:
-        stored_events = stored_events.limit(0)
-        stored_recs = stored_recs.limit(0)
-        stored_forecasts = stored_forecasts.limit(0)
+    base = (lambda df: df.limit(0)) if from_empty else (lambda df: df)
+    stored_events = with_appended(base(t.stress_events), store, "stress_events")
+    stored_recs = with_appended(base(t.recommendations), store, "recommendations")
+    kept = VersionedTable(spark, f"{store or run_dir}/zone_forecasts")
+    stored_forecasts = kept.read()
+    if stored_forecasts is None:
+        stored_forecasts = base(t.zone_forecasts)
     result = assessment.assess(t.meter_readings, t.grid_zones, stored_events, first_day, last_day, cut=_cut(spark))
     results = write_snapshot(result.results, run_dir + "/results")
     forecasts, processed = assessment.latest_forecasts(result.forecasts, result.processed)
     forecasts = forecasts.join(result.anchors, "zone_id").withColumn(
         "created_at", F.timestamp_add("HOUR", (F.col("day") - 1) * 24, F.col("anchor"))
     )
-    write_snapshot(assessment.replace_forecasts(stored_forecasts, forecasts, processed), run_dir + "/zone_forecasts")
+    kept.replace(assessment.replace_forecasts(stored_forecasts, forecasts, processed))
     events = write_snapshot(assessment.new_events_only(result.events, stored_events), run_dir + "/stress_events_appended")
     recs = assessment.recommendation_ids(
         assessment.link_recommendations(result.recommendations, t.households)
@@ -772,18 +778,53 @@ def _assessment_run(spark, tables_dir, first_day: int, last_day: int, full_refre
     )
     recs = write_snapshot(recs, run_dir + "/recommendations_appended")
     # Events last: if a run ends in between, the next one still finds them new.
-    append_rows(recs, store, "recommendations", t.recommendations)
-    append_rows(events, store, "stress_events", t.stress_events)
+    append_rows(recs, store, "recommendations", t.recommendations, extra=("rank",))
+    append_rows(events, store, "stress_events", t.stress_events, extra=("day",))
     return results
 
 
 def daily_assessment(spark, tables_dir, day: int = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """Assess every registered zone for one day and store events and recommendations."""
-    return _assessment_run(spark, tables_dir, day, day, full_refresh=False, store=store)
+    return _assessment_run(spark, tables_dir, day, day, store)
 
 
 def assessment_backfill(
     spark, tables_dir, first_day: int = 2, last_day: int = DEFAULT_DAY, full_refresh: bool = False, store: str | None = None
 ) -> DataFrame:
     """Assess a range of days in one plan (see :mod:`gridpulse.operators.assessment`)."""
-    return _assessment_run(spark, tables_dir, first_day, last_day, full_refresh, store)
+    if full_refresh and store is not None:
+        raise ValueError("a full refresh starts from empty tables: give it no store")
+    return _assessment_run(spark, tables_dir, first_day, last_day, store, from_empty=full_refresh)
+
+
+def daily_operations(
+    spark, tables_dir, first_day: int = 2, last_day: int = DEFAULT_DAY, operator_email: str = OPERATOR_EMAIL, store: str | None = None
+) -> DataFrame:
+    """Run the decision loop over a range of days and list whom to contact.
+
+    Every day is assessed, and its forecasts, stress events and unsent
+    recommendations go to ``store`` (by default a new one).  The recommendations
+    are then read back from there with their recipients and events: one row each,
+    with ``position`` 0 for the operator and otherwise the household's rank.  Days
+    that the store has already add nothing.
+    """
+    store = store or new_run_dir(spark, "operations")
+    _assessment_run(spark, tables_dir, first_day, last_day, store, from_empty=True)
+    t = _tables(spark, tables_dir)
+    recs, events = (spark.read.parquet(f"{store}/{name}") for name in ("recommendations", "stress_events"))
+    routed = outbox.delivery_routing(recs, t.households, events, t.grid_zones, operator_email)
+    return (
+        recs.join(routed.select("rec_id", "deliverable", "reason", "recipient", "zone_name"), "rec_id")
+        .join(events.drop("created_at"), "event_id")
+        .select(
+            "zone_id", "day", F.col("rank").cast("int").alias("position"), "target_type", "household_id", "deliverable", "reason",
+            "recipient", "zone_name", "severity", "window_start", "window_end", "predicted_peak_kw",
+        )
+    )
+
+
+def readings_compact(spark, tables_dir, store: str | None = None) -> DataFrame:
+    """Rewrite the reading store with one reading per meter and time; returns its
+    rows with how many others each replaced."""
+    path = f"{store or new_run_dir(spark, 'compaction')}/meter_readings"
+    return ReadingStore(spark, path, _tables(spark, tables_dir).path("meter_readings")).compact()

@@ -3,6 +3,8 @@
 * :class:`ReadingStore`: the reading store as a base Parquet dataset plus
   appended parts committed through a manifest.  Appends never rewrite
   existing parts.
+* :class:`VersionedTable`: a table that is replaced as a whole while readers
+  keep the version they started with.
 * :func:`write_snapshot`: write a complete table to a new folder and read it
   back, cutting the lineage of the plan that built it.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.ranking import global_position
@@ -57,6 +59,46 @@ def write_snapshot(
     return df.sparkSession.read.parquet(path)
 
 
+class VersionedTable:
+    """A table on shared storage whose content is replaced in one step.
+
+    Every version is written to a folder of its own and then entered in a small
+    list of versions, which is the commit: readers see the latest entry, and a
+    job that dies before it leaves the table as it was.  Folders of earlier
+    versions stay for those still reading them.  Runs that replace the same
+    table must not overlap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest(self):
+        """The latest entry (``version, folder, through``), None for a new table."""
+        if not path_exists(self.spark, f"{self.path}/versions"):
+            return None
+        return self.spark.read.parquet(f"{self.path}/versions").orderBy(F.desc("version")).first()
+
+    def read(self) -> DataFrame | None:
+        entry = self.latest()
+        return None if entry is None else self.spark.read.parquet(f"{self.path}/{entry.folder}")
+
+    def replace(self, rows: DataFrame, through: int | None = None) -> DataFrame:
+        """Make ``rows`` the content, which may be derived from the current one.
+
+        ``through`` is a number kept with the version, such as the highest
+        ``seq`` that went into it.
+        """
+        before = self.latest()
+        folder = f"data-{uuid.uuid4().hex}"
+        written = write_snapshot(rows, f"{self.path}/{folder}")
+        entry = [(before.version + 1 if before else 1, folder, through)]
+        self.spark.createDataFrame(entry, "version long, folder string, through long").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/versions"
+        )
+        return written
+
+
 class ReadingStore:
     """Reading store: an optional read-only base dataset plus appended parts.
 
@@ -74,6 +116,11 @@ class ReadingStore:
         self.append_path = append_path.rstrip("/")
         self.base_path = base_path
 
+    @property
+    def compacted(self) -> VersionedTable:
+        """The compacted readings, which replace the base and the parts before them."""
+        return VersionedTable(self.spark, self.append_path + "_compacted")
+
     @property
     def manifest_path(self) -> str:
         """Small table of committed parts and the batch ids they hold."""
@@ -84,12 +131,12 @@ class ReadingStore:
             return None
         return self.spark.read.parquet(self.manifest_path).select("batch_id", "part", "epoch", "last_seq")
 
-    def appended_rows(self) -> DataFrame | None:
-        """Rows of committed parts (None when nothing was appended)."""
+    def appended_rows(self, after_seq: int = 0) -> DataFrame | None:
+        """Rows of committed parts numbered above ``after_seq`` (None without parts)."""
         manifest = self._manifest()
         if manifest is None or not path_exists(self.spark, self.append_path):
             return None
-        parts = [r[0] for r in manifest.select("part").distinct().collect()]
+        parts = [r[0] for r in manifest.filter(F.col("last_seq") > after_seq).select("part").distinct().collect()]
         if not parts:
             return None
         rows = self.spark.read.parquet(self.append_path)
@@ -97,9 +144,12 @@ class ReadingStore:
 
     def read(self) -> DataFrame:
         parts = []
-        if self.base_path:
+        version = self.compacted.latest()
+        if version is not None:
+            parts.append(self.compacted.read().select(STORE_COLUMNS))
+        elif self.base_path:
             parts.append(self.spark.read.parquet(self.base_path))
-        appended = self.appended_rows()
+        appended = self.appended_rows(version.through if version else 0)
         if appended is not None:
             parts.append(appended)
         if not parts:
@@ -168,6 +218,27 @@ class ReadingStore:
         entry.write.mode("overwrite").parquet(f"{self.manifest_path}/entry={part}")
 
 
+    def compact(self) -> DataFrame:
+        """Rewrite the store with one reading per meter and time.
+
+        Of rows with the same ``household_id`` and ``ts`` the one loaded last with
+        a load stands, or the one loaded last if none has a load.  Returns the
+        stored rows with ``replaced``, the number of rows each stands for besides
+        itself.
+
+        The rows are dealt by ranges of time, which serves the comparison and
+        leaves files that a query over a few days can skip.
+        """
+        same = Window.partitionBy("household_id", "ts")
+        latest = same.orderBy(F.col("load_kw").isNotNull().desc(), F.col("seq").desc())
+        rows = self.read()
+        through = rows.agg(F.max("seq")).first()[0]
+        ranked = rows.repartitionByRange("ts", "household_id").select(
+            *STORE_COLUMNS, (F.count("*").over(same) - 1).alias("replaced"), F.row_number().over(latest).alias("_rank")
+        )
+        return self.compacted.replace(ranked.filter("_rank = 1").drop("_rank"), through=through or 0)
+
+
 def with_appended(base: DataFrame, store: str | None, name: str) -> DataFrame:
     """``base`` plus the rows that earlier runs appended to ``store``."""
     path = f"{store}/{name}"
@@ -176,14 +247,15 @@ def with_appended(base: DataFrame, store: str | None, name: str) -> DataFrame:
     return base.unionByName(base.sparkSession.read.schema(base.schema).parquet(path))
 
 
-def append_rows(rows: DataFrame, store: str | None, name: str, like: DataFrame) -> None:
-    """Append ``rows`` to the table ``name`` of ``store`` with the columns of ``like``;
-    columns that ``rows`` lacks are NULL.  Without a store nothing is kept."""
+def append_rows(rows: DataFrame, store: str | None, name: str, like: DataFrame, extra: tuple[str, ...] = ()) -> None:
+    """Append ``rows`` to the table ``name`` of ``store`` with the columns of ``like``
+    and the ``extra`` ones; columns of ``like`` that ``rows`` lacks are NULL.
+    Without a store nothing is kept."""
     if store is not None:
         columns = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in like.schema
         ]
-        rows.select(columns).write.mode("append").parquet(f"{store}/{name}")
+        rows.select(*columns, *extra).write.mode("append").parquet(f"{store}/{name}")
 
 
 def table_rows(df: DataFrame) -> DataFrame:
