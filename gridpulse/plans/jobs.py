@@ -33,6 +33,7 @@ from gridpulse.operators import (
     weather,
 )
 from gridpulse.operators import forecast as fc
+from gridpulse.plans import folder_ingest
 from gridpulse.plans import ingest as ingest_plan
 from gridpulse.session import ensure_checkpoint_dir, new_run_dir
 from gridpulse.sources import csv_files
@@ -349,6 +350,25 @@ def readings_append(spark, tables_dir, store: str | None = None) -> DataFrame:
     return _ingest(spark, tables_dir, store).appended
 
 
+def upload_folder_ingest(spark, tables_dir, folder: str, store: str | None = None) -> DataFrame:
+    """Take a folder of uploaded zone, household and readings files to the stores.
+
+    ``upload_files`` is the manifest of the folder.  The new zone and household
+    tables and the added readings are kept in ``store`` (by default a new one),
+    and a later run on it goes on from them.  Returns one report row per file.
+    """
+    t = _tables(spark, tables_dir)
+    store = store or new_run_dir(spark, "uploads")
+    kept = {name: VersionedTable(spark, f"{store}/{name}") for name in ("grid_zones", "households")}
+    current = {name: table.read() for name, table in kept.items()}
+    zones, households = (t.table(name) if current[name] is None else current[name] for name in kept)
+    readings = ReadingStore(spark, f"{store}/meter_readings", t.path("meter_readings"))
+    done = folder_ingest.ingest_folder(spark, folder, t.upload_files, zones, households, readings, new_run_dir(spark, "upload_folder"))
+    kept["grid_zones"].replace(done.zones)
+    kept["households"].replace(done.households)
+    return done.report
+
+
 def clean_zones(spark, tables_dir) -> DataFrame:
     """Valid zone upload rows, the last per file and zone."""
     t = _tables(spark, tables_dir)
