@@ -14,6 +14,7 @@ from gridpulse.operators import advice as av
 from gridpulse.operators import backtest as bt
 from gridpulse.operators import cleaning as cl
 from gridpulse.operators import dimensions as dm
+from gridpulse.operators import effects as ef
 from gridpulse.operators import outbox as ob
 from gridpulse.operators import reports as rp
 from gridpulse.operators import scenarios as sc
@@ -21,6 +22,7 @@ from gridpulse.operators import forecast as fc
 from gridpulse.operators import series as se
 from gridpulse.operators import stress as st
 from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN, OPERATOR_EMAIL
+from gridpulse.sources.store import READINGS_COMPACT_SQL
 
 
 def _forecast_family(origin: int) -> dict[str, str]:
@@ -168,6 +170,8 @@ def _report_family() -> dict[str, str]:
         "event_window_peaks": rp.EVENT_WINDOW_PEAKS_SQL,
         "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
+        "nudge_effect": ef.NUDGE_EFFECT_SQL,
+        "readings_compact": READINGS_COMPACT_SQL,
         "csv_export": rp.CSV_EXPORT_SQL,
         "zone_day_weather": rp.ZONE_DAY_WEATHER_SQL,
         "zone_load_growth": rp.ZONE_LOAD_GROWTH_SQL,

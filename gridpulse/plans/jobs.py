@@ -24,6 +24,7 @@ from gridpulse.operators import (
     backtest,
     cleaning,
     dimensions,
+    effects,
     outbox,
     outlook,
     reports,
@@ -658,6 +659,13 @@ def household_load_profile(spark, tables_dir) -> DataFrame:
     return reports.household_load_profile(_tables(spark, tables_dir).meter_readings)
 
 
+def nudge_effect(spark, tables_dir) -> DataFrame:
+    """How warned households changed their load in each stored event's window,
+    compared with their neighbours."""
+    t = _tables(spark, tables_dir)
+    return effects.nudge_effect(t.stress_events, t.recommendations, t.meter_readings)
+
+
 def archetype_inference(spark, tables_dir) -> DataFrame:
     """Reported archetype of each meter, and the one its loads suggest."""
     return archetypes.archetype_inference(_cut(spark)(archetypes.meter_cells(_tables(spark, tables_dir).meter_readings)))

@@ -260,3 +260,13 @@ def append_rows(rows: DataFrame, store: str | None, name: str, like: DataFrame,
 
 def table_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("rows"))
+
+
+# Expected result of a compaction (DuckDB, session time zone UTC).
+READINGS_COMPACT_SQL = """
+SELECT seq, household_id, zone_id, archetype, ts, load_kw, temperature_c, batch_id, loaded_at, replaced
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY household_id, ts) - 1 AS replaced,
+           row_number() OVER (PARTITION BY household_id, ts ORDER BY load_kw IS NULL, seq DESC) AS n
+    FROM meter_readings
+) WHERE n = 1"""
