@@ -22,6 +22,7 @@ from gridpulse.operators import forecast as fc
 from gridpulse.operators import series as se
 from gridpulse.operators import stress as st
 from gridpulse.plans.jobs import DEFAULT_DAY, DEFAULT_ORIGIN, OPERATOR_EMAIL
+from gridpulse.sources.hourly_store import HOURLY_STORE_SQL
 from gridpulse.sources.store import READINGS_COMPACT_SQL
 
 
@@ -170,6 +171,7 @@ def _report_family() -> dict[str, str]:
         "event_window_peaks": rp.EVENT_WINDOW_PEAKS_SQL,
         "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
+        "hourly_store_refresh": HOURLY_STORE_SQL,
         "nudge_effect": ef.NUDGE_EFFECT_SQL,
         "readings_compact": READINGS_COMPACT_SQL,
         "csv_export": rp.CSV_EXPORT_SQL,

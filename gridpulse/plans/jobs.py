@@ -38,6 +38,7 @@ from gridpulse.plans import folder_ingest
 from gridpulse.plans import ingest as ingest_plan
 from gridpulse.session import ensure_checkpoint_dir, new_run_dir
 from gridpulse.sources import csv_files
+from gridpulse.sources.hourly_store import HourlyStore
 from gridpulse.sources.store import ReadingStore, VersionedTable, append_rows, with_appended, write_snapshot
 from gridpulse.sources.tables import Tables
 
@@ -81,8 +82,10 @@ def load_through_day(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
     return series.load_through_day(_tables(spark, tables_dir).meter_readings, day)
 
 
-def load_for_day(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:
+def load_for_day(spark, tables_dir, day: int = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """Hourly zone load for one zone day."""
+    if store is not None:
+        return HourlyStore(spark, f"{store}/hourly_load").hourly_by_day(day).select("zone_id", "hour", "load_kw")
     return series.load_for_day(_tables(spark, tables_dir).meter_readings, day)
 
 
@@ -131,11 +134,23 @@ def load_history(spark, tables_dir, day: int = DEFAULT_DAY, days: int = 3, store
 # -------------------------------------------------------------- forecast
 
 
-def _hourly(spark, tables_dir) -> DataFrame:
-    """The materialised hourly table (zone, day, hour), read by several branches."""
+def _hourly(spark, tables_dir, store: str | None = None) -> DataFrame:
+    """The materialised hourly table (zone, day, hour), read by several branches.
+
+    It comes from the hourly table kept in ``store``, or else from all readings."""
+    if store is not None:
+        return _cut(spark)(HourlyStore(spark, f"{store}/hourly_load").hourly_by_day().drop("anchor", "readings"))
     return _cut(spark)(series.hourly_by_day(_tables(spark, tables_dir).meter_readings))
 
 
+def hourly_store_refresh(spark, tables_dir, store: str | None = None) -> DataFrame:
+    """Bring the lasting hourly table up to date with every new load of readings;
+    returns the table.  Forecasts given the same ``store`` read it instead of the readings."""
+    hourly = HourlyStore(spark, f"{store or new_run_dir(spark, 'hourly')}/hourly_load")
+    hourly.refresh(_tables(spark, tables_dir).meter_readings)
+    return hourly.hourly_by_day().select("zone_id", "day", "hour", "anchor", "readings", "load_kw")
+
+
 def _state(spark, tables_dir, first: int, last: int | None = None, hourly: DataFrame | None = None) -> fc.ForecastState:
     hourly = _hourly(spark, tables_dir) if hourly is None else hourly
     return fc.forecast_state(hourly, first, first if last is None else last)
@@ -175,9 +190,9 @@ def forecast_horizon(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: i
     )
 
 
-def forecast(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
+def forecast(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24, store: str | None = None) -> DataFrame:
     """Day-ahead hourly forecast with bands for every zone."""
-    return fc.forecast(_state(spark, tables_dir, origin), periods)
+    return fc.forecast(_state(spark, tables_dir, origin, hourly=_hourly(spark, tables_dir, store)), periods)
 
 
 def forecast_bands(spark, tables_dir, origin: int = DEFAULT_ORIGIN, periods: int = 24) -> DataFrame:
