@@ -13,7 +13,7 @@ zone never funnels raw rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.numeric import exact_avg, exact_sum, round_half_away
@@ -56,6 +56,17 @@ def with_day(df: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
+def with_own_day(instants: DataFrame) -> DataFrame:
+    """Attach ``day`` to rows that hold every reading time of their zones.
+
+    The anchor is the earliest of them, so neither a join nor a second scan is
+    needed.  There is one row per zone and reading time, however many meters a
+    zone has.
+    """
+    anchor = F.min("ts").over(Window.partitionBy("zone_id"))
+    return instants.withColumn("day", day_number(whole_hours_between(anchor, "ts")))
+
+
 def instant_totals(readings: DataFrame) -> DataFrame:
     """Zone totals per exact reading time: ``zone_id, ts, load_kw``.
 
@@ -79,11 +90,8 @@ def hourly_by_day(readings: DataFrame) -> DataFrame:
     then has one row per day, so a day filter followed by a sum over days
     gives exactly the rows of the chosen days.
     """
-    totals = instant_totals(readings)
-    # Anchors come from the per-instant totals: same earliest time, one scan.
-    anchors = totals.groupBy("zone_id").agg(F.min("ts").alias("anchor"))
     return (
-        with_day(totals, anchors)
+        with_own_day(instant_totals(readings))
         .groupBy("zone_id", "day", hour_start("ts").alias("hour"))
         .agg(exact_sum("load_kw").alias("load_kw"), F.min("ts").alias("first_ts"))
     )
@@ -107,14 +115,15 @@ def load_for_day(readings: DataFrame, day: int) -> DataFrame:
     return _sum_over_days(hourly_by_day(readings).filter(F.col("day") == day))
 
 
-def hourly_load(readings: DataFrame, as_of, days_back: int = 30) -> DataFrame:
+def hourly_load(readings: DataFrame, as_of=None, days_back: int = 30) -> DataFrame:
     """Zone load per clock hour for readings at or after ``as_of - days_back``.
 
-    ``as_of`` is a timestamp literal or a Column (for example a scalar
-    subquery over the readings).  There is no upper bound.
+    ``as_of`` is a timestamp, by default that of the latest reading.  There is
+    no upper bound.
     """
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    start = F.timestamp_add("DAY", F.lit(-days_back), as_of_col)
+    back = lambda end: F.timestamp_add("DAY", F.lit(-days_back), end)
+    # The subquery gives the bound itself, so that it reaches the Parquet scan.
+    start = readings.select(back(F.max("ts"))).scalar() if as_of is None else back(F.lit(as_of).cast("timestamp"))
     recent = readings.filter(F.col("ts") >= start)
     return (
         instant_totals(recent)

@@ -24,7 +24,7 @@ from gridpulse.config import COOLING_ABOVE_C, HEATING_BELOW_C, LOAD_CAP_KW, WEAT
 from gridpulse.functions.numeric import exact_sum
 from gridpulse.functions.time import hour_start, is_weekend
 from gridpulse.operators import forecast as fc
-from gridpulse.operators.series import with_day
+from gridpulse.operators.series import with_own_day
 
 KEYS = ["zone_id", "origin_day"]
 CELL = [*KEYS, "cell"]
@@ -44,9 +44,8 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
         exact_sum("temperature_c").alias("degrees"),
         F.count("temperature_c").alias("measured"),
     )
-    anchors = instants.groupBy("zone_id").agg(F.min("ts").alias("anchor"))
     return (
-        with_day(instants, anchors)
+        with_own_day(instants)
         .groupBy("zone_id", "day", hour_start("ts").alias("hour"))
         .agg(
             *[exact_sum(c).alias(c) for c in ("load_kw", "usable_kw", "degrees")],

@@ -71,10 +71,7 @@ def day_index(spark, tables_dir) -> DataFrame:
 def hourly_load(spark, tables_dir, as_of=None, days_back: int = 30) -> DataFrame:
     """Zone load per clock hour over the ``days_back`` days before ``as_of``
     (default: the latest reading time)."""
-    readings = _tables(spark, tables_dir).meter_readings
-    if as_of is None:
-        as_of = series.latest_reading_time(readings)
-    return series.hourly_load(readings, as_of, days_back)
+    return series.hourly_load(_tables(spark, tables_dir).meter_readings, as_of, days_back)
 
 
 def load_through_day(spark, tables_dir, day: int = DEFAULT_DAY) -> DataFrame:

@@ -50,16 +50,16 @@ class UploadStream:
 
     def process_batch(self, manifest: DataFrame, epoch: int) -> None:
         files = manifest.filter(F.col("kind") == "readings")
-        ids = files.select("upload_id")
-        lines = self.lines.join(ids, "upload_id", "left_semi")
+        # The few ids of a batch as literals: a filter that the scan of the lines can use.
+        own = F.col("upload_id").isin([r.upload_id for r in files.select("upload_id").collect()])
         store = ReadingStore(self.spark, self.store_path, self.store_base)
         run_dir = f"{self.state_dir}/epochs/epoch={epoch}"
         result = ingest_readings(
             self.spark,
             files,
-            lines,
-            self.zone_rows.join(ids, "upload_id", "left_semi"),
-            self.household_rows.join(ids, "upload_id", "left_semi"),
+            self.lines.filter(own),
+            self.zone_rows.filter(own),
+            self.household_rows.filter(own),
             self.zones,
             store,
             run_dir + "/work",
