@@ -148,6 +148,29 @@ def active_event_suppression(zones: DataFrame, events: DataFrame, as_of) -> Data
     )
 
 
+def alert_backtest(zones: DataFrame, forecast_rows: DataFrame, day_loads: DataFrame) -> DataFrame:
+    """How day-ahead alerts matched what happened, per registered zone.
+
+    ``forecast_rows`` holds the forecasts by ``origin_day`` and ``day_loads`` the
+    hourly loads of the days after (``zone_id, day, hour, load_kw``).  A day counts
+    when it has both.  Columns: ``zone_id, days, hits, misses, false_alarms, quiet,
+    precision, recall``; a fraction without cases is NULL.
+    """
+    capacity = zone_capacity(zones)
+    key = ["zone_id", "day"]
+    day = (F.col("origin_day") + 1).cast("int").alias("day")
+    alerts = forecast_stress(forecast_rows, capacity).select("zone_id", day, F.lit(True).alias("alert"))
+    truths = observed_stress(day_loads, capacity).select(*key, F.lit(True).alias("truth"))
+    seen = day_loads.filter(F.col("load_kw").isNotNull()).select(*key).distinct()
+    scored = forecast_rows.select("zone_id", day).distinct().join(seen, key).join(alerts, key, "left").join(truths, key, "left")
+    alert, truth = F.coalesce("alert", F.lit(False)), F.coalesce("truth", F.lit(False))
+    cases = {"days": F.lit(True), "hits": alert & truth, "misses": ~alert & truth, "false_alarms": alert & ~truth, "quiet": ~alert & ~truth}
+    counts = scored.groupBy("zone_id").agg(*[F.count_if(case).alias(name) for name, case in cases.items()])
+    known = capacity.select("zone_id").join(counts, "zone_id", "left").select("zone_id", *[F.coalesce(name, F.lit(0)).cast("int").alias(name) for name in cases])
+    part = lambda other: F.col("hits") / F.nullif(F.col("hits") + F.col(other), F.lit(0))
+    return known.select("*", part("false_alarms").alias("precision"), part("misses").alias("recall"))
+
+
 # ----------------------------------------------------------------------
 # Expected-result SQL (DuckDB).  STRESS_CTE_SQL expects a CTE
 # ``loads(zone_id, k, hour, load)`` and yields ``stress`` keyed by zone and k.
@@ -229,6 +252,20 @@ SELECT zone_id, day, outcome, severity, confidence, window_start, window_end, ho
        predicted_peak_kw, capacity_kw, overage_pct
 FROM outcomes"""
 
+# Needs the same CTEs as the choice between forecast and observed stress.
+ALERT_BACKTEST_SELECT = """
+SELECT z.zone_id, CAST(count(s.k) AS INTEGER) AS days, CAST(count(*) FILTER (s.a AND s.t) AS INTEGER) AS hits,
+       CAST(count(*) FILTER (NOT s.a AND s.t) AS INTEGER) AS misses, CAST(count(*) FILTER (s.a AND NOT s.t) AS INTEGER) AS false_alarms,
+       CAST(count(*) FILTER (NOT s.a AND NOT s.t) AS INTEGER) AS quiet,
+       count(*) FILTER (s.a AND s.t) / nullif(count(*) FILTER (s.a), 0) AS precision, count(*) FILTER (s.a AND s.t) / nullif(count(*) FILTER (s.t), 0) AS recall
+FROM (SELECT DISTINCT zone_id FROM grid_zones) z LEFT JOIN (
+    SELECT f.zone_id, f.k, EXISTS (SELECT 1 FROM fc_stress x WHERE x.zone_id = f.zone_id AND x.k = f.k) AS a,
+           EXISTS (SELECT 1 FROM obs_stress x WHERE x.zone_id = f.zone_id AND x.k = f.k) AS t
+    FROM (SELECT DISTINCT zone_id, k FROM fc_loads) f
+    WHERE EXISTS (SELECT 1 FROM obs_loads o WHERE o.zone_id = f.zone_id AND o.k = f.k AND o.load IS NOT NULL)
+) s ON s.zone_id = z.zone_id
+GROUP BY z.zone_id"""
+
 
 def stress_body(loads_cte: str) -> str:
     """The stress aggregation over a named loads CTE (for nesting)."""

@@ -25,6 +25,7 @@ from gridpulse.operators import (
     cleaning,
     dimensions,
     effects,
+    meters,
     outbox,
     outlook,
     reports,
@@ -230,6 +231,14 @@ def weather_forecast(spark, tables_dir, first_day: int = 8, last_day: int = DEFA
     return weather.weather_forecast(hourly, first_day, last_day)
 
 
+def alert_backtest(spark, tables_dir, first_day: int = 3, last_day: int = DEFAULT_DAY) -> DataFrame:
+    """Hits, misses and false alarms of the day-ahead stress alerts of every registered zone."""
+    hourly, cut = _hourly(spark, tables_dir), _cut(spark)
+    rows = cut(fc.forecast(_state(spark, tables_dir, first_day - 1, last_day - 1, hourly)))
+    loads = hourly.filter(F.col("day").between(first_day, last_day)).select("zone_id", "day", "hour", "load_kw")
+    return stress.alert_backtest(_tables(spark, tables_dir).grid_zones, rows, loads)
+
+
 def active_event_suppression(spark, tables_dir, as_of=None) -> DataFrame:
     """Zones with a stored event still active at ``as_of`` (default: the
     latest reading time, i.e. now for a store that is up to date)."""
@@ -678,6 +687,22 @@ def nudge_effect(spark, tables_dir) -> DataFrame:
     return effects.nudge_effect(t.stress_events, t.recommendations, t.meter_readings)
 
 
+def household_peak_share(spark, tables_dir, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Each household's share of its zone's load in stressed hours, ranked within the zone."""
+    t = _tables(spark, tables_dir)
+    return meters.household_peak_share(t.meter_readings, t.grid_zones, first_day, last_day)
+
+
+def heat_sensitivity(spark, tables_dir) -> DataFrame:
+    """How strongly each household's load follows the temperature."""
+    return meters.heat_sensitivity(_tables(spark, tables_dir).meter_readings)
+
+
+def meter_health(spark, tables_dir) -> DataFrame:
+    """Silence, frozen values, impossible loads and conflicting corrections of every meter."""
+    return meters.meter_health(_tables(spark, tables_dir).meter_readings)
+
+
 def archetype_inference(spark, tables_dir) -> DataFrame:
     """Reported archetype of each meter, and the one its loads suggest."""
     return archetypes.archetype_inference(_cut(spark)(archetypes.meter_cells(_tables(spark, tables_dir).meter_readings)))
