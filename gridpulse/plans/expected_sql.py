@@ -17,6 +17,7 @@ from gridpulse.operators import dimensions as dm
 from gridpulse.operators import effects as ef
 from gridpulse.operators import meters as mt
 from gridpulse.operators import outbox as ob
+from gridpulse.operators import relief as rf
 from gridpulse.operators import reports as rp
 from gridpulse.operators import scenarios as sc
 from gridpulse.operators import forecast as fc
@@ -80,6 +81,7 @@ def _stress_family(day: int, first_day: int = 2, last_day: int = DEFAULT_DAY) ->
         "stress_with_fallback": fc.expected_sql(
             st.STRESS_WITH_FALLBACK_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback
         ),
+        "relief_plan": fc.expected_sql(rf.RELIEF_PLAN_SELECT, first_day - 1, last_day - 1, extra_ctes=fallback),
         "alert_backtest": fc.expected_sql(
             st.ALERT_BACKTEST_SELECT, 2, last_day - 1, extra_ctes=fallback.replace(f"BETWEEN {first_day} AND", "BETWEEN 3 AND")
         ),
@@ -176,6 +178,7 @@ def _report_family() -> dict[str, str]:
         "unregistered_zones": rp.UNREGISTERED_ZONES_SQL,
         "integrity_audit": rp.INTEGRITY_AUDIT_SQL,
         "hourly_store_refresh": HOURLY_STORE_SQL,
+        "filled_hourly_load": mt.FILLED_HOURLY_LOAD_SQL,
         "household_peak_share": mt.HOUSEHOLD_PEAK_SHARE_SQL,
         "heat_sensitivity": mt.HEAT_SENSITIVITY_SQL,
         "meter_health": mt.METER_HEALTH_SQL,

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.config import STRESS_THRESHOLD
 from gridpulse.operators import (
     admission,
     advice,
@@ -28,6 +29,7 @@ from gridpulse.operators import (
     meters,
     outbox,
     outlook,
+    relief,
     reports,
     scenarios,
     series,
@@ -231,12 +233,34 @@ def weather_forecast(spark, tables_dir, first_day: int = 8, last_day: int = DEFA
     return weather.weather_forecast(hourly, first_day, last_day)
 
 
+def _forecast_days(spark, tables_dir, first_day: int, last_day: int) -> tuple[DataFrame, DataFrame]:
+    """The day-ahead forecasts for a range of days, and the hourly loads of these days."""
+    hourly = _hourly(spark, tables_dir)
+    rows = _cut(spark)(fc.forecast(_state(spark, tables_dir, first_day - 1, last_day - 1, hourly)))
+    return rows, hourly.filter(F.col("day").between(first_day, last_day)).select("zone_id", "day", "hour", "load_kw")
+
+
 def alert_backtest(spark, tables_dir, first_day: int = 3, last_day: int = DEFAULT_DAY) -> DataFrame:
     """Hits, misses and false alarms of the day-ahead stress alerts of every registered zone."""
-    hourly, cut = _hourly(spark, tables_dir), _cut(spark)
-    rows = cut(fc.forecast(_state(spark, tables_dir, first_day - 1, last_day - 1, hourly)))
-    loads = hourly.filter(F.col("day").between(first_day, last_day)).select("zone_id", "day", "hour", "load_kw")
-    return stress.alert_backtest(_tables(spark, tables_dir).grid_zones, rows, loads)
+    return stress.alert_backtest(_tables(spark, tables_dir).grid_zones, *_forecast_days(spark, tables_dir, first_day, last_day))
+
+
+def stress_risk(spark, tables_dir, first_day: int = 3, last_day: int = DEFAULT_DAY) -> DataFrame:
+    """The probability of stress a day ahead for every registered zone and day with a forecast."""
+    zones = _tables(spark, tables_dir).grid_zones
+    return relief.stress_risk(zones, *_forecast_days(spark, tables_dir, 2, last_day), first_day)
+
+
+def relief_plan(spark, tables_dir, first_day: int = 2, last_day: int = DEFAULT_DAY, shift: float = 0.3) -> DataFrame:
+    """Whom to ask to shift load, for every zone and day with forecast stress."""
+    t = _tables(spark, tables_dir)
+    rows, _ = _forecast_days(spark, tables_dir, first_day, last_day)
+    peaks = rows.groupBy("zone_id", "origin_day").agg(F.min_by("ds", F.struct(-F.col("yhat"), "ds")).alias("peak_hour"))
+    alerts = stress.forecast_stress(rows, stress.zone_capacity(t.grid_zones)).join(peaks, ["zone_id", "origin_day"]).select(
+        "zone_id", (F.col("origin_day") + 1).cast("int").alias("day"), "peak_hour",
+        (F.col("predicted_peak_kw") - F.col("capacity_kw") * F.lit(STRESS_THRESHOLD)).alias("needed_kw"),
+    )
+    return relief.relief_plan(t.meter_readings, t.households, _cut(spark)(alerts), shift)
 
 
 def active_event_suppression(spark, tables_dir, as_of=None) -> DataFrame:
@@ -698,6 +722,11 @@ def heat_sensitivity(spark, tables_dir) -> DataFrame:
     return meters.heat_sensitivity(_tables(spark, tables_dir).meter_readings)
 
 
+def filled_hourly_load(spark, tables_dir) -> DataFrame:
+    """Hourly zone load with silent meters estimated from their own habits."""
+    return meters.filled_hourly_load(_tables(spark, tables_dir).meter_readings)
+
+
 def meter_health(spark, tables_dir) -> DataFrame:
     """Silence, frozen values, impossible loads and conflicting corrections of every meter."""
     return meters.meter_health(_tables(spark, tables_dir).meter_readings)
