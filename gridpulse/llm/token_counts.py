@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pyarrow as pa
@@ -50,11 +51,16 @@ def count_pieces(frequencies: DataFrame, spec) -> DataFrame:
     return map_batches(frequencies, pieces, "word string, n long, pieces long")
 
 
+def short_name(word: str) -> str:
+    """The word itself, or the digest of a long one."""
+    return word if len(word) <= COMMON_LENGTH else hashlib.sha256(word.encode()).hexdigest()
+
+
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 2048) -> DataFrame:
     """Token count of every document: doc_id, n_bytes, n_tokens, over_limit.
 
     Each distinct pre-token of the corpus is encoded once.  The counts of the
-    ``COMMON_WORDS`` most frequent ones (at most 32 letters each, so a few MB
+    ``COMMON_WORDS`` most frequent ones (long ones by their digest, so a few MB
     whatever the corpus) go to every task, which sums them per document; the
     frequencies of all other pre-tokens are joined to the stored counts, so no
     single word gathers many rows.
@@ -67,8 +73,9 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 20
     spec = read_spec(spark, vocabulary)
     chosen = docs.select(F.col("doc_id").cast("long"), "text")
     counted = stored(count_pieces(word_frequencies(chosen, spec), spec), "word_pieces")
-    top = counted.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    common = spark.sparkContext.broadcast({r.word: r.pieces for r in top.select("word", "pieces").collect()})
+    name = F.when(F.length("word") <= COMMON_LENGTH, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
+    top = counted.select(name, "n", "pieces").orderBy(F.desc("n"), "name").limit(COMMON_WORDS)
+    common = spark.sparkContext.broadcast({r.name: r.pieces for r in top.select("name", "pieces").collect()})
 
     def look_up(batches):
         words, known = encoder(spec.value), common.value
@@ -79,7 +86,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 20
             found = parts.get(chunk)
             if found is None:
                 inside = words.pre_tokens(chunk)
-                found = sum(known.get(w, 0) for w in inside), [w for w in inside if w not in known]
+                counts = [known.get(short_name(w)) for w in inside]
+                found = sum(n for n in counts if n), [w for w, n in zip(inside, counts) if n is None]
                 if len(parts) < words.remembered and len(chunk) < 64:
                     parts[chunk] = found
             return found

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gridpulse.llm.components import connected_components, in_block_pairs, least_reachable
 from gridpulse.llm.tables import map_groups, stored
 
-BLOCK = 8192  # vectors that a task takes from each side
+BLOCK = 8192  # vectors that a task takes from each side at most
+LEAST_BLOCK = 512  # fewer are not worth a task of their own
 TILE = 1024  # vectors per side of one product
 EXACT = 65536  # pairs compared in double precision at a time
 FOUND = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
@@ -29,6 +30,9 @@ class Quantised:
     of what the rounding left."""
 
     def __init__(self, vectors: np.ndarray):
+        # Cosines do not depend on length; powers of two change it without rounding,
+        # and keep the squares of very small and very large components in range.
+        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0))[1][:, None])
         self.vectors = vectors
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
         unit = vectors / self.norms[:, None]
@@ -44,10 +48,12 @@ def possible_pairs(a: Quantised, i: slice, b: Quantised, j: slice, threshold: fl
 
     With a = a' + e and b = b' + f, where a' and b' are the rounded vectors,
     ab differs from a'b' by a'f + eb, at most |a'||f| + |e||b|, where |b| = 1
-    and |a'| <= 1 + |e|.  The last term covers single precision.
+    and |a'| <= 1 + |e|.  The last term covers single precision, whose rounding
+    can add up over the dimensions.
     """
+    rounding = max(1e-4, a.vectors.shape[1] * 2.0**-22)
     products = (a.whole[i] @ (b.whole[j] * b.scale[j, None].astype(np.float32)).T)
-    missed = (1 + a.error[i]) * b.error[j].max() + a.error[i] + 1e-4
+    missed = (1 + a.error[i]) * b.error[j].max() + a.error[i] + rounding
     left, right = np.nonzero(products >= ((threshold - missed) / a.scale[i])[:, None].astype(np.float32))
     return left + i.start, right + j.start
 
@@ -91,6 +97,13 @@ def compare_blocks(threshold: float):
     return compare
 
 
+def block_count(nodes: int, cores: int) -> int:
+    """Enough blocks to bound a task's memory, and for small inputs to give all
+    cores a pair of blocks."""
+    busy = math.ceil(math.sqrt(4 * cores))
+    return max(math.ceil(nodes / BLOCK), min(math.ceil(nodes / LEAST_BLOCK), busy), 1)
+
+
 def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Number of links and component of every vector.
 
@@ -101,7 +114,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFr
     compared.  Repeated rows are linked with each other.  Other columns are
     ignored.
 
-    Equal vectors are one node.  Nodes are dealt into blocks of about ``BLOCK``
+    Equal vectors are one node.  Nodes are dealt into blocks of ``BLOCK`` at most
     and each pair of blocks is one group, so a task holds two blocks whatever
     the input.  Comparing all vectors exactly takes time that grows with the
     square of their number.
@@ -113,7 +126,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFr
     chosen = chosen.withColumn("embedding", F.when(usable, F.col("embedding")))
     nodes = chosen.where("embedding IS NOT NULL").groupBy("embedding").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_vec"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
-    count = math.ceil(nodes.count() / BLOCK) or 1
+    count = block_count(nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism)
     paired = in_block_pairs(nodes.select("node", "copies", "embedding", F.size("embedding").alias("length")), F.lit(count))
     compare = compare_blocks(threshold)
     found = map_groups(paired, ["first", "second", "length"], lambda key, group: compare(key[:2], group), "node long, links long, root long")

@@ -7,8 +7,16 @@ import numpy as np
 from gridpulse.llm import vector_dedup
 
 
+def test_very_small_and_very_large_vectors_are_linked(spark):
+    rows = [(i, [3.0 * size, -4.0 * size]) for i, size in enumerate((1e-300, 1e-200, 1.0, 1e200, 1e307))] + [(9, [4.0, 3.0])]
+    for few in (rows, rows[:0]):
+        found = vector_dedup.group_similar_vectors(spark.createDataFrame(few, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+        assert [(r.vec_id, r.n_links, r.component_id) for r in found] == [(i, 0 if i == 9 else 4, 9 if i == 9 else 0) for i, _ in few]
+
+
 def test_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 40)
+    monkeypatch.setattr(vector_dedup, "LEAST_BLOCK", 20)
     numbers = np.random.default_rng(2)
     centres = numbers.normal(size=(12, 16))
     vectors = [list(map(float, (c + numbers.normal(size=16) * s).astype(np.float32))) for c in centres for s in (0, 0.1, 0.2, 0.25, 0.3, 0.35, 0.4)]
