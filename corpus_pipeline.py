@@ -1,7 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed sequences.
 
 Each stage takes the documents that the one before kept and is stored before
-the next begins, so a failed run can be continued from the last stored stage.
+the next begins.  A failed run can be continued after its last stored stage: give
+``run`` the same folder again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from gridpulse.llm.exact_dedup import drop_copies
 from gridpulse.llm.language_id import keep_known_languages
 from gridpulse.llm.near_dedup import drop_near_copies
 from gridpulse.llm.packing import pack_documents
-from gridpulse.llm.tables import documents, stored
+from gridpulse.llm.tables import documents
+from gridpulse.session import new_run_dir
+from gridpulse.sources.store import VersionedTable
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,9 +56,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the corpus."""
+def run(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus, leaving out those that ``run_dir`` holds
+    already (by default a new folder)."""
+    run_dir = run_dir or new_run_dir(spark, "corpus_pipeline")
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        kept = VersionedTable(spark, f"{run_dir}/{name.replace(' ', '_')}")
+        done = kept.read()
+        docs = kept.replace(stage(spark, docs, tables_dir)) if done is None else done
     return docs
