@@ -207,7 +207,7 @@ class ReadingStore:
         """
         part = f"e{epoch}" if epoch is not None else uuid.uuid4().hex
         before = self.last_seq(part)
-        order = [F.col(c) for c in ("loaded_at", "batch_id", "household_id", "ts")]
+        order = [F.col(c) for c in ("loaded_at", "batch_id", "household_id", "ts") if c in rows.columns]
         rows = global_position(rows, order, "seq").withColumn("seq", F.col("seq") + before)
         rows = rows.select(*[c for c in STORE_COLUMNS if c in rows.columns])
         rows.write.mode("overwrite").parquet(f"{self.append_path}/part={part}")
