@@ -25,32 +25,59 @@ from gridpulse.llm.tables import bound_batches, documents, in_batches, map_batch
 
 KEY_WORDS = 8  # words of the sequences that keys are made of
 LONGEST_RUN = 4096  # windows in one packed string
-GROUP_RUNS = 2000  # runs of one key that a task compares at a time
+GROUP_RUNS = 2000  # places of one key whose runs a task compares at a time
 CHUNK_RUNS = 20_000
 NO_ID = (1 << 63) - 1  # stands for a null doc_id, so that it comes last
 RUNS = pa.schema([("key", pa.int64()), ("part", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("words", pa.binary())])
 REPEATS = pa.schema([("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("window", pa.binary())])
 
 
-def key_runs(content: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one key: first window, the one after the last, key.
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``width`` neighbouring values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values, span = pick(values[:-step], values[step:]), span + step
+    return values
+
+
+def window_keys(content: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all short sequences, and the key of every window.
 
     Different windows may share a key, as it only decides where they meet.
     """
     if len(content) < size:
-        return tuple(np.zeros((3, 0), np.int64))
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     words = np.fromiter(map(zlib.crc32, content), np.uint64, len(content))
     short = min(KEY_WORDS, size)
     total = np.full(len(words) - short + 1, short, np.uint64)
     for i in range(short):
         total += words[i : len(words) - short + 1 + i] * ORDER[i]
-    least, span, wanted = mixed(total), 1, size - short + 1
-    while span < wanted:
-        step = min(span, wanted - span)
-        least, span = np.minimum(least[:-step], least[step:]), span + step
-    cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
-    starts = np.union1d(cuts, np.arange(0, len(least), LONGEST_RUN))
-    return starts, np.append(starts[1:], len(least)), least[starts].view(np.int64)
+    hashes = mixed(total)
+    return hashes, sliding(hashes, size - short + 1, np.minimum)
+
+
+def key_places(content: list[bytes], size: int) -> np.ndarray:
+    """One key for each place where it stands, which may be several in one run.
+
+    Equal windows have their key at different places, so the windows of a key with
+    a single place are all different from any other.
+    """
+    hashes, keys = window_keys(content, size)
+    if not len(keys):
+        return keys.view(np.int64)
+    # A sequence gives the key of a window around it if it equals the greatest of their keys.
+    width = len(hashes) - len(keys) + 1
+    around = sliding(np.pad(keys, width - 1), width, np.maximum)
+    return hashes[hashes == around].view(np.int64)
+
+
+def key_runs(content: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one key: first window, the one after the last, key."""
+    _, keys = window_keys(content, size)
+    cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+    starts = np.union1d(cuts, np.arange(0, len(keys), LONGEST_RUN)).astype(np.int64)
+    return starts, np.append(starts[1:], len(keys))[: len(starts)], keys[starts].view(np.int64)
 
 
 def split_words(text: pa.Scalar) -> list[bytes]:
@@ -58,11 +85,11 @@ def split_words(text: pa.Scalar) -> list[bytes]:
 
 
 def take_keys(size: int):
-    """A function giving the keys of all runs with their number in each batch."""
+    """A function giving the keys of each batch with the number of their places."""
 
     def take(batches):
         for batch in batches:
-            keys = [key_runs(split_words(text), size)[2] for text in batch["text"]]
+            keys = [key_places(split_words(text), size) for text in batch["text"]]
             found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 

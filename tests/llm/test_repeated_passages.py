@@ -29,12 +29,14 @@ def plain_removal(docs, size):
 def test_removal_matches_looking_up_every_window(spark, monkeypatch, size, group, chunk):
     monkeypatch.setattr(repeated_passages, "GROUP_RUNS", group)
     monkeypatch.setattr(repeated_passages, "CHUNK_RUNS", chunk)
-    monkeypatch.setattr(repeated_passages, "LONGEST_RUN", 100)
+    monkeypatch.setattr(repeated_passages, "LONGEST_RUN", 100 if group == 3 else 4096)
     draw = random.Random(6)
     text = lambda n: " ".join(draw.choice(("aa", "AA", "é", "b\xa0c", "d", "字", "x\x1cy", "e,")) + str(draw.randint(0, 40)) for _ in range(n))
     shared = [text(n) for n in (19, 20, 21, 60)]
     docs = [(i, " \n".join((text(draw.randint(0, 30)), draw.choice(shared), text(draw.randint(0, 30))))) for i in range(80)]
     docs += [(200, None), (201, ""), (202, " \t"), (203, "same " * 500), (204, "same\r" * 300), (None, shared[3]), (5, docs[5][1]), (205, (shared[2] + " ") * 9)]
+    # Short phrases said over and over, each within one run of one key.
+    docs += [(300 + i, " ".join((text(i + 1).split() * 60)[: 21 + 9 * i])) for i in range(20)]
     frame = spark.createDataFrame([(i, t, "k", 1) for i, t in docs], "doc_id long, text string, key string, start int").repartition(4)
     assert sorted(map(tuple, repeated_passages.remove_repeats(frame, size).collect()), key=str) == plain_removal(docs, size)
 
