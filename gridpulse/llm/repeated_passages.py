@@ -16,7 +16,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.shingles import ORDER, mixed
@@ -26,6 +27,7 @@ from gridpulse.llm.tables import bound_batches, documents, in_batches, map_batch
 KEY_WORDS = 8  # words of the sequences that keys are made of
 LONGEST_RUN = 4096  # windows in one packed string
 GROUP_RUNS = 2000  # places of one key whose runs a task compares at a time
+SPREAD = 16  # times as many parts at each further level of frequency
 CHUNK_RUNS = 20_000
 NO_ID = (1 << 63) - 1  # stands for a null doc_id, so that it comes last
 RUNS = pa.schema([("key", pa.int64()), ("part", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("words", pa.binary())])
@@ -96,21 +98,34 @@ def take_keys(size: int):
     return take
 
 
-def pack_runs(size: int, repeated, frequent, parts: int):
+def frequent_keys(again: DataFrame, name: Column) -> list[Broadcast]:
+    """Keys with more than ``GROUP_RUNS`` places, those with ``SPREAD`` times as many, and so on."""
+    largest, bound, levels = again.agg(F.max("n")).first()[0] or 0, GROUP_RUNS, []
+    while largest > bound:
+        levels.append(build_sieve(again.where(F.col("n") > bound), name))
+        bound *= SPREAD
+    return levels
+
+
+def pack_runs(size: int, repeated: Broadcast, frequent: list[Broadcast]):
     """A function giving the runs whose key occurs again as packed strings.
 
-    The runs of a frequent key are dealt into ``parts`` parts; part 0 is that of
-    all other keys.
+    The runs of a frequent key are dealt into parts, the more the more frequent it
+    is, so that copies of one text do not all meet in one task.  Part 0 is that of all
+    other keys.
     """
 
+    def part_of(name: bytes, place: tuple[int, int, int]) -> int:
+        level = next((i for i, keys in enumerate(frequent) if not passes(keys.value, name)), len(frequent))
+        return 1 + zlib.crc32(b"%d %d %d" % place) % SPREAD**level if level else 0
+
     def rows(batch) -> Iterator[tuple]:
         for doc, text_key, text in zip(batch["doc"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
             words = split_words(text)
             for start, stop, key in zip(*(x.tolist() for x in key_runs(words, size))):
                 name = b"%d" % key
                 if passes(repeated.value, name):
-                    part = 1 + zlib.crc32(b"%d %d" % (text_key, start)) % parts if passes(frequent.value, name) else 0
-                    yield key, part, doc, text_key, start, b" ".join(words[start : stop + size - 1])
+                    yield key, part_of(name, (doc, text_key, start)), doc, text_key, start, b" ".join(words[start : stop + size - 1])
 
     def pack(batches):
         for batch in batches:
@@ -207,10 +222,8 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
     """
     keys = map_batches(docs.select("text"), take_keys(size), "key long, n long")
     again = stored(keys.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "repeated_keys")
-    largest = again.agg(F.max("n")).first()[0] or 0
     name = F.col("key").cast("string")
-    repeated, frequent = build_sieve(again, name), build_sieve(again.where(F.col("n") > GROUP_RUNS), name)
-    pack = pack_runs(size, repeated, frequent, -(-largest // GROUP_RUNS) or 1)
+    pack = pack_runs(size, build_sieve(again, name), frequent_keys(again, name))
     runs = map_batches(docs, pack, "key long, part long, doc long, text_key long, start long, words binary")
     runs = runs.repartition("key", "part").sortWithinPartitions("key", "part")
     found = stored(map_batches(runs, compare_runs(size), "doc long, text_key long, start long, stop long, window binary"), "repeated_windows")

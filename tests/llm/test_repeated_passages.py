@@ -28,6 +28,7 @@ def plain_removal(docs, size):
 @pytest.mark.parametrize(("size", "group", "chunk"), [(20, 2000, 20_000), (20, 3, 5), (3, 4, 50), (1, 10, 7)])
 def test_removal_matches_looking_up_every_window(spark, monkeypatch, size, group, chunk):
     monkeypatch.setattr(repeated_passages, "GROUP_RUNS", group)
+    monkeypatch.setattr(repeated_passages, "SPREAD", 3)
     monkeypatch.setattr(repeated_passages, "CHUNK_RUNS", chunk)
     monkeypatch.setattr(repeated_passages, "LONGEST_RUN", 100 if group == 3 else 4096)
     draw = random.Random(6)
@@ -41,5 +42,16 @@ def test_removal_matches_looking_up_every_window(spark, monkeypatch, size, group
     assert sorted(map(tuple, repeated_passages.remove_repeats(frame, size).collect()), key=str) == plain_removal(docs, size)
 
 
+def test_copies_of_one_text_are_dealt_over_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_RUNS", 10)
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.range(200).selectExpr("id AS doc", "7L AS text_key", f"'{text}' AS text")
+    keys = spark.createDataFrame([(k, 200) for k in set(repeated_passages.key_places(text.encode().split(), 20).tolist())], "key long, n long")
+    name = keys["key"].cast("string")
+    pack = repeated_passages.pack_runs(20, repeated_passages.build_sieve(keys, name), repeated_passages.frequent_keys(keys, name))
+    runs = repeated_passages.map_batches(docs, pack, "key long, part long, doc long, text_key long, start long, words binary")
+    assert all(r["count"] < 20 for r in runs.groupBy("key", "part").count().collect())
+
+
 def test_empty_table(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
