@@ -14,6 +14,7 @@ from gridpulse.operators.stress import zone_capacity
 BAND = 0.05  # width of the bands of forecast peak over threshold
 NEAR_BANDS = 2  # neighbouring bands on each side that count too, with less weight
 PRIOR_DAYS = 2.0
+RELIEF_BANDS = 8  # bands of household relief for each doubling
 
 
 def stress_risk(zones: DataFrame, forecast_rows: DataFrame, day_loads: DataFrame, first_day: int) -> DataFrame:
@@ -79,13 +80,23 @@ def relief_plan(readings: DataFrame, households: DataFrame, alerts: DataFrame, s
     relief = before.groupBy("zone_id", "day", "household_id", "peak_hour", "needed_kw").agg(
         (F.lit(shift) * exact_sum("kw") / F.nullif(F.sum("n"), F.lit(0))).alias("relief_kw")
     ).filter("relief_kw > 0")
-    best = Window.partitionBy("zone_id", "day").orderBy(F.col("relief_kw").desc(), "household_id")
-    so_far = best.rowsBetween(Window.unboundedPreceding, 0)
-    planned = relief.withColumns({"rank": F.row_number().over(best), "total_kw": F.sum("relief_kw").over(so_far)})
+    # One zone may have very many candidates.  Totals therefore run over bands of similar
+    # relief first, and households are only ordered within the bands that are needed.
     key = ["zone_id", "day"]
+    banded = relief.withColumn("band", F.floor(F.log2("relief_kw") * RELIEF_BANDS))
+    above = Window.partitionBy(*key).orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = banded.groupBy(*key, "band").agg(F.count("*").alias("n"), exact_sum("relief_kw").alias("kw")).select(
+        *key, "band", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"), F.coalesce(F.sum("kw").over(above), F.lit(0.0)).alias("kw_above")
+    )
+    best = Window.partitionBy(*key, "band").orderBy(F.col("relief_kw").desc(), "household_id")
+    so_far = best.rowsBetween(Window.unboundedPreceding, 0)
+    planned = banded.join(bands, [*key, "band"]).filter((F.col("n_above") == 0) | (F.col("kw_above") < F.col("needed_kw"))).withColumns({
+        "rank": (F.col("n_above") + F.row_number().over(best)).cast("int"),
+        "total_kw": F.col("kw_above") + F.sum("relief_kw").over(so_far),
+    })
     order = [*key, "rank", "household_id", "peak_hour", "needed_kw", "relief_kw", "total_kw"]
     chosen = planned.filter((F.col("rank") == 1) | (F.col("total_kw") - F.col("relief_kw") < F.col("needed_kw"))).select(order)
-    nobody = alerts.join(planned.select(*key).distinct(), key, "left_anti").select(
+    nobody = alerts.join(bands.select(*key).distinct(), key, "left_anti").select(
         *key, F.lit(0).alias("rank"), F.lit(None).cast("string").alias("household_id"), "peak_hour", "needed_kw",
         F.lit(0.0).alias("relief_kw"), F.lit(0.0).alias("total_kw"),
     )

@@ -89,8 +89,7 @@ class HourlyStore:
         if firsts is None:
             sums = self.spark.createDataFrame([], "zone_id string, ts timestamp, readings long, micro long, fine long")
         else:
-            parts = [r.part for r in firsts.select("part").distinct().collect()]
-            sums = self.spark.read.parquet(f"{self.path}/sums").filter(F.col("part").isin(parts)).drop("part")
+            sums = self.spark.read.parquet(f"{self.path}/sums").join(firsts.select("part").distinct(), "part", "left_semi").drop("part")
         if day is not None:
             sums = within_bounds(sums, zone_day_bounds(anchors.select("zone_id", F.lit(day).alias("day")), anchors))
         days = with_day(sums, anchors)

@@ -136,11 +136,10 @@ class ReadingStore:
         manifest = self._manifest()
         if manifest is None or not path_exists(self.spark, self.append_path):
             return None
-        parts = [r[0] for r in manifest.filter(F.col("last_seq") > after_seq).select("part").distinct().collect()]
-        if not parts:
+        parts = manifest.filter(F.col("last_seq") > after_seq).select("part").distinct()
+        if parts.isEmpty():
             return None
-        rows = self.spark.read.parquet(self.append_path)
-        return rows.filter(F.col("part").isin(parts)).drop("part")
+        return self.spark.read.parquet(self.append_path).join(parts, "part", "left_semi").drop("part")
 
     def read(self) -> DataFrame:
         parts = []
@@ -164,16 +163,14 @@ class ReadingStore:
 
         Appended batches are looked up in the manifest (for a streaming
         epoch, only earlier epochs count).  The base dataset is probed only
-        for the candidate ids: an ``IN`` filter that Parquet prunes by
-        row-group statistics, instead of listing every batch id of the whole
-        store.  The candidates are the uploads of one run, so they are few.
+        between the least and greatest candidate, a filter that Parquet prunes
+        by row-group statistics.
         """
-        ids = [r[0] for r in candidates.select("batch_id").distinct().collect() if r[0] is not None]
+        least, greatest = candidates.agg(F.min("batch_id"), F.max("batch_id")).first()
         found = []
-        if self.base_path and ids:
-            found.append(
-                self.spark.read.parquet(self.base_path).select("batch_id").filter(F.col("batch_id").isin(ids))
-            )
+        if self.base_path and least is not None:
+            base = self.spark.read.parquet(self.base_path).select("batch_id")
+            found.append(base.filter(F.col("batch_id").between(least, greatest)))
         manifest = self._manifest()
         if manifest is not None:
             if before_epoch is not None:
@@ -217,7 +214,6 @@ class ReadingStore:
         )
         entry.write.mode("overwrite").parquet(f"{self.manifest_path}/entry={part}")
 
-
     def compact(self) -> DataFrame:
         """Rewrite the store with one reading per meter and time.
 
