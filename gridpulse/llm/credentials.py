@@ -14,8 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.tables import documents, stored
-from gridpulse.session import new_run_dir
+from gridpulse.llm.tables import documents, new_folder, stored
 
 
 @dataclass(frozen=True)
@@ -135,7 +134,7 @@ def find_secrets(versions: DataFrame, ledger: str | None = None, rules: tuple[Se
     the findings of an empty one: none.  Repeated rows each get the findings.
     """
     spark = versions.sparkSession
-    ledger = ledger or new_run_dir(spark, "secret_ledger")
+    ledger = ledger or new_folder(spark, "secret_ledger")
     content = F.coalesce("text", F.lit(""))
     blob_id = F.sha2(content, 256)
     scan_new_contents(versions.select(blob_id.alias("blob_id"), content.alias("text")), ledger, rules)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,6 +17,7 @@ import gridpulse
 from gridpulse.session import new_run_dir
 
 BATCH_BYTES = 4 << 20
+_passing: ContextVar[list[str] | None] = ContextVar("passing_folders", default=None)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,13 +25,38 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder of the shared storage for an intermediate table."""
+    folder = new_run_dir(spark, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(folder)
+    return folder
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that operators make inside the block at its end.
+
+    Results are read from them, so whatever is to last must be written by then.
+    """
+    folders: list[str] = []
+    outer = _passing.set(folders)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a fresh run folder of the shared storage and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it was running, not
     the steps before, and Spark plans what follows with the table's real size.
     """
-    folder = new_run_dir(df.sparkSession, name)
+    folder = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
