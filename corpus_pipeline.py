@@ -1,8 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed sequences.
 
 Each stage takes the documents that the one before kept and is stored before
-the next begins.  A failed run can be continued after its last stored stage: give
-``run`` the same folder again.
+the next begins; what it wrote on the way is deleted then.  A failed run can be
+continued after its last stored stage: give ``run`` the same folder again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from gridpulse.llm.exact_dedup import drop_copies
 from gridpulse.llm.language_id import keep_known_languages
 from gridpulse.llm.near_dedup import drop_near_copies
 from gridpulse.llm.packing import pack_documents
-from gridpulse.llm.tables import documents
+from gridpulse.llm.tables import documents, passing_tables
 from gridpulse.session import new_run_dir
 from gridpulse.sources.store import VersionedTable
 
@@ -64,5 +64,8 @@ def run(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> Dat
     for name, stage in STAGES:
         kept = VersionedTable(spark, f"{run_dir}/{name.replace(' ', '_')}")
         done = kept.read()
-        docs = kept.replace(stage(spark, docs, tables_dir)) if done is None else done
+        if done is None:
+            with passing_tables(spark):
+                done = kept.replace(stage(spark, docs, tables_dir))
+        docs = done
     return docs
