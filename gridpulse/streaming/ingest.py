@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.plans.ingest import ingest_readings
-from gridpulse.sources.store import ReadingStore
+from gridpulse.sources.store import ReadingStore, write_snapshot
 
 
 class UploadStream:
@@ -49,11 +49,12 @@ class UploadStream:
         return self.state_dir + "/store"
 
     def process_batch(self, manifest: DataFrame, epoch: int) -> None:
-        files = manifest.filter(F.col("kind") == "readings")
+        run_dir = f"{self.state_dir}/epochs/epoch={epoch}"
+        # Every step below asks for the manifest rows, so the arrived files are opened once.
+        files = write_snapshot(manifest.filter(F.col("kind") == "readings").repartition(1), run_dir + "/files", replace=True)
         # The few ids of a batch as literals: a filter that the scan of the lines can use.
         own = F.col("upload_id").isin([r.upload_id for r in files.select("upload_id").collect()])
         store = ReadingStore(self.spark, self.store_path, self.store_base)
-        run_dir = f"{self.state_dir}/epochs/epoch={epoch}"
         result = ingest_readings(
             self.spark,
             files,

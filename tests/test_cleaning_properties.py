@@ -84,3 +84,9 @@ def test_rules_match_plain_python(spark, generated):
     got = {r.line_id: r.reason for r in cleaning.judge_reading_lines(df, admitted).collect()}
     want = expected([(r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[7]) for r in rows])
     assert got == want
+
+
+def test_repeats_are_found_with_one_sort_of_the_lines(spark):
+    lines = spark.createDataFrame([(1, 1, 1, "h1", "z1", None, "2026-06-01 00:00:00", "1.5", None)], LINES)
+    plan = cleaning.judge_reading_lines(lines, lines.select("upload_id"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[upload_id#\w+ ASC NULLS FIRST, household_id", plan)) == 1
